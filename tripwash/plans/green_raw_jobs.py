@@ -19,7 +19,7 @@ from tripwash.plans.green_clean import (DISTANCE_BIN_LABELS, DROPOFF, FLAG_CODES
                                         TOTAL_BIN_LABELS)
 from tripwash.operators.stats import within
 from tripwash.plans.periods import period_bounds
-from tripwash.sources.schemas import (GREEN_MEASURES, PAYMENT_TYPES, RATE_TYPES, TOTAL_PARTS,
+from tripwash.sources.schemas import (GREEN_MEASURES, GREEN_RAW_SCHEMA, PAYMENT_TYPES, RATE_TYPES, TOTAL_PARTS,
                                       TRIP_TYPES, VENDORS)
 from tripwash.sources.tables import green_raw, read_table
 
@@ -578,3 +578,115 @@ def green_raw_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     names normalised and both timestamps parsed strictly: a malformed
     timestamp fails the job instead of becoming null."""
     return _parsed(spark, base_dir)
+
+
+# ---------------------------------------------------------------- reference SQL for profiles and repairs
+
+_RAW_COLUMNS = [f.name for f in GREEN_RAW_SCHEMA.fields]
+
+
+def _as_text_pairs_sql(columns: list[str]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value FROM green_trips" for c in columns)
+
+
+SCHEMA_PROFILE_SQL = """SELECT c.column_name,
+  CASE c.data_type WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'double' WHEN 'BIGINT' THEN 'bigint'
+    WHEN 'INTEGER' THEN 'int' ELSE lower(c.data_type) END AS data_type, n.non_null, n.row_count
+FROM information_schema.columns c JOIN (""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS non_null, count(*) AS row_count FROM green_trips"
+    for c in _RAW_COLUMNS) + """) n ON c.column_name = n.column_name
+WHERE c.table_name = 'green_trips'"""
+
+
+def _corr_sql(a: str, b: str) -> str:
+    n, sxx, syy, sxy = (f"regr_{f}({b}, {a})" for f in ("count", "sxx", "syy", "sxy"))
+    r = "1.0" if a == b else f"greatest(-1.0, least(1.0, {sxy} / sqrt({sxx} * {syy})))"
+    return (f"SELECT '{a}' AS column_a, '{b}' AS column_b, CASE WHEN {n} >= 2 AND {sxx} > 0 "
+            f"AND {syy} > 0 THEN {r} END AS r FROM green_trips")
+
+
+CORRELATION_SQL = " UNION ALL ".join(_corr_sql(a, b) for a in GREEN_MEASURES for b in GREEN_MEASURES)
+
+COLUMN_MODES_SQL = f"""WITH c AS (SELECT column_name, value, count(*) AS count FROM ({_as_text_pairs_sql(_RAW_COLUMNS)})
+  WHERE value IS NOT NULL GROUP BY ALL)
+SELECT column_name, value, count FROM c
+WHERE count = (SELECT max(count) FROM c AS c2 WHERE c2.column_name = c.column_name)"""
+
+NULL_SHARES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, avg(CASE WHEN {c} IS NULL THEN 1.0 ELSE 0.0 END) AS null_fraction, "
+    f"100.0 * avg(CASE WHEN {c} IS NULL THEN 1.0 ELSE 0.0 END) AS null_percent FROM green_trips"
+    for c in _RAW_COLUMNS)
+
+LOW_CARDINALITY_SQL = f"""WITH d AS (SELECT DISTINCT column_name, value FROM ({_as_text_pairs_sql(_RAW_COLUMNS)})),
+k AS (SELECT column_name FROM d GROUP BY 1 HAVING count(*) < 10)
+SELECT column_name, value FROM d WHERE column_name IN (SELECT column_name FROM k)"""
+
+
+def _class_sql(c: str, k: int) -> str:
+    return f"""SELECT '{c}' AS column_name, CAST(i AS INTEGER) AS class_index, e.lower, e.upper,
+  (SELECT count(*) FROM green_trips WHERE {c} > e.lower AND {c} <= e.upper) AS count
+FROM (SELECT i, lo + i * ((hi - lo + 1) / {k}) AS lower, lo + (i + 1) * ((hi - lo + 1) / {k}) AS upper
+  FROM (SELECT min({c}) lo, max({c}) hi FROM green_trips), range(0, {k - 1}) t(i)) e"""
+
+
+CLASS_FREQUENCY_SQL = _class_sql("fare_amount", 5) + " UNION ALL " + _class_sql("trip_distance", 7)
+
+
+def _histogram_sql(c: str, k: int) -> str:
+    edges = " + ".join(f"CAST({c} >= lo + {j} * w AS INTEGER)" for j in range(1, k))
+    return f"""SELECT '{c}' AS column_name, CAST(i AS INTEGER) AS bin, lo + i * w AS lower, lo + (i + 1) * w AS upper,
+  (SELECT count(*) FROM (SELECT {edges} AS b FROM green_trips WHERE {c} IS NOT NULL) WHERE b = i) AS count
+FROM (SELECT lo, (hi - lo) / {k} AS w FROM (SELECT CASE WHEN a = z THEN a - 0.5 ELSE a END lo,
+  CASE WHEN a = z THEN z + 0.5 ELSE z END hi FROM (SELECT min({c}) a, max({c}) z FROM green_trips))),
+  range(0, {k}) t(i)"""
+
+
+HISTOGRAM_SQL = _histogram_sql("fare_amount", 5) + " UNION ALL " + _histogram_sql("trip_distance", 7)
+
+
+def _excluding_sql(c: str, excluded_sql: str, k: int) -> str:
+    return f"""SELECT '{c}' AS column_name, ex AS excluded, {k} AS k,
+  CASE WHEN sd IS NOT NULL THEN mu - {k} * sd END AS lower, CASE WHEN sd IS NOT NULL THEN mu + {k} * sd END AS upper,
+  (SELECT count(*) FROM green_trips WHERE sd > 0 AND {c} <> ex AND ({c} < mu - {k} * sd OR {c} > mu + {k} * sd))
+    AS outliers
+FROM (SELECT ex, (SELECT avg({c}) FROM green_trips WHERE {c} <> ex) mu,
+  (SELECT stddev_samp({c}) FROM green_trips WHERE {c} <> ex) sd FROM (SELECT {excluded_sql} AS ex))"""
+
+
+SIGMA_EXCLUDING_SQL = (_excluding_sql("mta_tax", "(SELECT median(mta_tax) FROM green_trips)", 4)
+                       + " UNION ALL " + _excluding_sql("tolls_amount", "0.0", 3))
+
+INLIER_MEDIAN_PASSENGERS_SQL = """WITH b AS (SELECT avg(passenger_count) mu, stddev_samp(passenger_count) sd
+  FROM green_trips),
+m AS (SELECT median(passenger_count) AS med FROM green_trips, b
+  WHERE passenger_count > mu - 4 * sd AND passenger_count < mu + 4 * sd)
+SELECT g.* REPLACE (CASE WHEN sd > 0 AND (passenger_count < mu - 4 * sd OR passenger_count > mu + 4 * sd)
+  THEN med ELSE passenger_count END AS passenger_count) FROM green_trips g, b, m"""
+
+OFF_MEDIAN_TAX_SQL = """WITH m AS (SELECT median(mta_tax) med FROM green_trips),
+s AS (SELECT avg(mta_tax) mu, stddev_samp(mta_tax) sd, count(mta_tax) n FROM green_trips, m WHERE mta_tax <> med)
+SELECT g.* REPLACE (CASE WHEN n >= 2 AND sd > 0 AND (mta_tax < mu - 4 * sd OR mta_tax > mu + 4 * sd)
+  THEN med ELSE mta_tax END AS mta_tax) FROM green_trips g, m, s"""
+
+GROUP_MEDIAN_EXTRA_SQL = """WITH s AS (SELECT rate_type, payment_type, avg(extra) mu, stddev_samp(extra) sd,
+  median(extra) med FROM green_trips WHERE rate_type IS NOT NULL AND payment_type IS NOT NULL GROUP BY ALL)
+SELECT g.* REPLACE (CASE WHEN s.sd > 0 AND (g.extra < s.mu - 3 * s.sd OR g.extra > s.mu + 3 * s.sd)
+  THEN s.med ELSE g.extra END AS extra)
+FROM green_trips g LEFT JOIN s ON g.rate_type = s.rate_type AND g.payment_type = s.payment_type"""
+
+GROUP_TRIMMED_TIP_SQL = """WITH b AS (SELECT avg(tip_amount) mu, stddev_samp(tip_amount) sd FROM green_trips),
+gm AS (SELECT payment_type, round_even(avg(tip_amount) * 10, 0) / 10 AS fill FROM green_trips, b
+  WHERE payment_type IS NOT NULL AND tip_amount BETWEEN mu - 3 * sd AND mu + 3 * sd GROUP BY payment_type)
+SELECT g.* REPLACE (CASE WHEN g.tip_amount IS NULL OR (sd > 0 AND (g.tip_amount < mu - 3 * sd
+  OR g.tip_amount > mu + 3 * sd)) THEN gm.fill ELSE g.tip_amount END AS tip_amount)
+FROM green_trips g CROSS JOIN b LEFT JOIN gm ON g.payment_type = gm.payment_type"""
+
+REFITTED_FARE_SQL = """WITH l1 AS (SELECT regr_slope(fare_amount, trip_distance) a1,
+  regr_intercept(fare_amount, trip_distance) b1 FROM green_trips),
+f AS (SELECT g.*, coalesce((a1 * trip_distance + b1) <> 0 AND abs(fare_amount - (a1 * trip_distance + b1))
+  / (a1 * trip_distance + b1) > 0.8, false) AS flag FROM green_trips g, l1),
+l2 AS (SELECT regr_slope(fare_amount, trip_distance) a2, regr_intercept(fare_amount, trip_distance) b2
+  FROM f WHERE NOT flag)
+SELECT f.* EXCLUDE (flag) REPLACE (CASE WHEN flag THEN round_even((a2 * trip_distance + b2) * 100, 0) / 100
+  ELSE fare_amount END AS fare_amount) FROM f, l2"""

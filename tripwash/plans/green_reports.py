@@ -286,3 +286,12 @@ def decoded_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 DECODED_LABELS_SQL = f"""SELECT trip_index, {_PAYMENT_CASE_SQL} AS payment_type,
   CASE WHEN trip_type_dispatch = 1 THEN 'Dispatch' WHEN trip_type_street_hail = 1 THEN 'Street Hail'
   ELSE 'Unknown' END AS trip_type FROM green_trips_clean"""
+
+DASHBOARD_PANELS_SQL = f"""SELECT 'top_routes' AS panel, route AS label, CAST(trip_count AS DOUBLE) AS value
+FROM ({TOP_ROUTES_SQL})
+UNION ALL SELECT 'avg_tip_by_passengers', CAST(passenger_count AS VARCHAR), average_tip FROM ({TIP_BY_PARTY_SIZE_SQL})
+UNION ALL SELECT 'avg_total_by_passengers', CAST(passenger_count AS VARCHAR), average_fare
+FROM ({TOTAL_BY_PARTY_SIZE_SQL})
+UNION ALL SELECT 'trips_by_weekday', day_of_week, CAST(trip_count AS DOUBLE) FROM ({TRIPS_BY_WEEKDAY_SQL})
+UNION ALL SELECT 'avg_distance_by_day_type', CASE WHEN dayofweek(lpep_pickup_datetime) IN (0, 6) THEN 'Weekend'
+  ELSE 'Weekday' END, avg(trip_distance) FROM green_trips_clean GROUP BY 2"""

@@ -107,3 +107,15 @@ def green_publish_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     names = (f"green_trips_{suffix}", f"green_lookup_{suffix}")
     publish_if_absent(spark, trips, lookup, *names, root)
     return publish_if_absent(spark, trips, lookup, *names, root)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+RAW_GREEN_SQL = "SELECT * FROM green_trips"
+RAW_YELLOW_SQL = "SELECT * FROM yellow_trips"
+CACHE_ROWS_SQL = "SELECT * FROM zone_coordinates"
+CLEAN_AS_TEXT_SQL = "SELECT * REPLACE (CAST(to_json(date_range) AS VARCHAR) AS date_range) FROM green_trips_clean"
+ROW_INDEX_SQL = ('SELECT trip_index, row_number() OVER (ORDER BY trip_index) - 1 AS "index" '
+                 "FROM green_trips_clean")
+MONTH_PARTITIONED_SQL = """SELECT *, CAST(year(lpep_pickup_datetime) AS INTEGER) AS pickup_year,
+  CAST(month(lpep_pickup_datetime) AS INTEGER) AS pickup_month FROM green_trips_clean"""

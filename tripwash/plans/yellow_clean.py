@@ -182,3 +182,37 @@ def yellow_clean_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     files.write_parquet_if_absent(encoded, f"{run_dir}/trips")
     files.write_csv(lookup, f"{run_dir}/label_lookup")
     return spark.read.parquet(f"{run_dir}/trips")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_TEXT = ["vendor", "pu_location", "do_location", "rate_type", "store_and_fwd_flag", "payment_type"]
+
+_FREQUENCY_DICTIONARY_SQL = """WITH y AS (SELECT * REPLACE (""" + ", ".join(
+    f"coalesce({c}, 'Unknown') AS {c}" for c in _TEXT) + """) FROM yellow_trips),
+d AS (SELECT column_name, value, CAST(row_number() OVER (PARTITION BY column_name
+  ORDER BY count(*) DESC, value) - 1 AS DOUBLE) AS code FROM (""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value FROM y" for c in _TEXT) + """) GROUP BY column_name, value)"""
+
+FREQUENCY_CODES_SQL = _FREQUENCY_DICTIONARY_SQL + " SELECT y.* REPLACE (" + ", ".join(
+    f"d_{c}.code AS {c}" for c in _TEXT) + ") FROM y " + " ".join(
+    f"LEFT JOIN d d_{c} ON d_{c}.column_name = '{c}' AND d_{c}.value = y.{c}" for c in _TEXT)
+
+FREQUENCY_LOOKUP_SQL = (_FREQUENCY_DICTIONARY_SQL + " SELECT column_name, value AS original_value, "
+                        "code AS label_after_encoding FROM d")
+
+_DISTINCT_KEYS_SQL = """(SELECT DISTINCT tpep_pickup_datetime, pu_location, tpep_dropoff_datetime, do_location,
+  trip_distance FROM yellow_trips)"""
+
+TRIPS_BY_DAY_SQL = f"""SELECT CAST(day(tpep_pickup_datetime) AS INTEGER) AS day_of_month, count(*) AS trip_count
+FROM {_DISTINCT_KEYS_SQL} GROUP BY 1"""
+
+DISTANCE_BY_DAY_TYPE_SQL = f"""SELECT CASE WHEN dayofweek(tpep_pickup_datetime) IN (0, 6) THEN 'Weekend'
+  ELSE 'Weekday' END AS is_weekend, avg(coalesce(trip_distance, 0.0)) AS avg_trip_distance
+FROM {_DISTINCT_KEYS_SQL} GROUP BY 1"""
+
+WEEKEND_ROUTES_SQL = f"""SELECT pu, dl AS do_location, count(*) AS trip_count FROM (
+  SELECT coalesce(CASE WHEN contains(pu_location, 'Unknown') THEN 'Unknown' ELSE pu_location END, 'Unknown') pu,
+    coalesce(CASE WHEN contains(do_location, 'Unknown') THEN 'Unknown' ELSE do_location END, 'Unknown') dl,
+    tpep_pickup_datetime FROM {_DISTINCT_KEYS_SQL})
+WHERE dayofweek(tpep_pickup_datetime) IN (0, 6) AND pu <> 'Unknown' AND dl <> 'Unknown' GROUP BY ALL"""

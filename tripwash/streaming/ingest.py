@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tripwash.functions.dates import in_window, month_window
 from tripwash.operators import clean
 from tripwash.plans.green_clean import DROPOFF, PICKUP
+from tripwash.plans.green_raw_jobs import IN_PERIOD_ROWS_SQL, PARSED_TIMESTAMPS_SQL
 from tripwash.plans.periods import dominant_month
 from tripwash.session import fresh_work_dir
 from tripwash.sources.schemas import GREEN_RAW_SCHEMA
@@ -104,3 +105,11 @@ def streaming_daily_trip_counts(spark: SparkSession, base_dir: str) -> DataFrame
     query = start_daily_counts(stream, f"{run_dir}/increments", f"{run_dir}/checkpoint")
     query.awaitTermination()
     return daily_counts_table(spark, f"{run_dir}/increments")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+DISTINCT_IN_PERIOD_SQL = "SELECT DISTINCT * FROM (" + IN_PERIOD_ROWS_SQL + ")"
+
+DAILY_DISTINCT_TRIPS_SQL = ("SELECT CAST(lpep_pickup_datetime AS DATE) AS pickup_date, count(*) AS trip_count "
+                            "FROM (SELECT DISTINCT * FROM (" + PARSED_TIMESTAMPS_SQL + ")) GROUP BY 1")
