@@ -115,3 +115,24 @@ def test_streaming_daily_counts_are_exact(spark, sf):
 
 def test_test_data_folder_comes_from_the_environment():
     assert os.environ["TEST_DATA_DIR"]
+
+
+def test_shared_fit_passes_equal_the_step_by_step_chain(cleaning):
+    """The repair stage fits in shared passes; running the single-step
+    operators one after another must give the same table."""
+    from tests.compare import assert_same_rows
+    from tripwash.operators import clean, impute, outliers
+    from tripwash.sources.schemas import TOTAL_PARTS
+    run, _ = cleaning
+    base = run.base()
+    df = impute.impute_group_median(base, "extra", ["payment_type", "rate_type"], 0.0)
+    df, _ = impute.impute_mode(df, ["payment_type", "passenger_count", "store_and_fwd_flag"])
+    df, _ = outliers.repair_inlier_median(df, "passenger_count", 4)
+    df, _ = outliers.repair_off_median(df, "mta_tax", 4)
+    df, _ = outliers.repair_group_median(df, "extra", ["rate_type", "payment_type"], 3)
+    df, _, _ = outliers.repair_group_trimmed_mean(df, "tip_amount", "payment_type", 3, 1)
+    df, _ = outliers.repair_nonzero_mode(df, "tolls_amount", 3)
+    df, _ = outliers.repair_trimmed_mean(df, "trip_distance", 5, 2)
+    df, _ = outliers.repair_regression(df, "trip_distance", "fare_amount", 0.8, 2)
+    step_by_step = clean.recompute_total(df, "total_amount", TOTAL_PARTS)
+    assert_same_rows(run.repaired().collect(), step_by_step.collect(), digits=9)

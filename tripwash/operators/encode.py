@@ -9,16 +9,22 @@ from pyspark.sql import functions as F
 
 from tripwash.functions.columns import col, quoted
 from tripwash.operators.indexing import add_row_index
-from tripwash.operators.stats import join_small, one_row
+from tripwash.operators.stats import MAX_BROADCAST_GROUPS, bounded_rows, join_small, one_row
 
 AuditRow = tuple[str, str, str]
 
 
 # ---------------------------------------------------------------- bins
 
+def fit_ranges(df: DataFrame, columns: list[str]) -> dict[str, tuple[float | None, float | None]]:
+    """Minimum and maximum of several columns in one pass."""
+    row = one_row(df.agg(*[F.min(col(c)).alias(f"lo{i}") for i, c in enumerate(columns)],
+                         *[F.max(col(c)).alias(f"hi{i}") for i, c in enumerate(columns)]))
+    return {c: (row[f"lo{i}"], row[f"hi{i}"]) for i, c in enumerate(columns)}
+
+
 def fit_range(df: DataFrame, column: str) -> tuple[float | None, float | None]:
-    row = one_row(df.agg(F.min(col(column)).alias("lo"), F.max(col(column)).alias("hi")))
-    return row["lo"], row["hi"]
+    return fit_ranges(df, [column])[column]
 
 
 def equal_width_bin(x: Column, lo: float | None, hi: float | None, bins: int) -> Column:
@@ -90,13 +96,21 @@ def one_hot_decode(labels: list[tuple[str, str]], default: str = "Unknown") -> C
 def shared_dictionary(df: DataFrame, columns: list[str], name: str = "value",
                       code: str = "code") -> DataFrame:
     """Sorted dictionary of the distinct non-null values of several columns
-    together; ``code`` is the 0-based position (ranked without a
-    single-partition window)."""
+    together; ``code`` is the 0-based position in code-point order.
+
+    A dictionary of proven small size is ranked on the driver; a larger one
+    is ranked with the distributed row index, never in a single task.
+    """
     values = None
     for c in columns:
         part = df.select(col(c).alias(name))
         values = part if values is None else values.unionByName(part)
     distinct = values.where(F.col(name).isNotNull()).distinct()
+    rows = bounded_rows(distinct, MAX_BROADCAST_GROUPS)
+    if rows is not None:
+        ordered = sorted(r[name] for r in rows)
+        return df.sparkSession.createDataFrame(
+            [(v, i) for i, v in enumerate(ordered)], f"`{name}` string, `{code}` int")
     return add_row_index(distinct, [name], code).select(name, F.col(code).cast("int").alias(code))
 
 
@@ -114,14 +128,29 @@ def shared_label_encode(df: DataFrame, columns: list[str], suffix: str = "_label
 def frequency_dictionary(df: DataFrame, columns: list[str]) -> DataFrame:
     """``(column_name, original_value, label_after_encoding)``: per column,
     values ranked by row count descending, ties by text ascending; the code
-    is rank - 1 as a double.  Ranks come from a distributed row index over
-    (column, -count, value) minus each column's first index."""
+    is rank - 1 as a double.
+
+    Value counts come from one grouped aggregate over all the columns.  A
+    dictionary of proven small size is ranked on the driver; a larger one
+    gets ranks from a distributed row index over (column, -count, value)
+    minus each column's first index.
+    """
     pairs = df.select([col(c).alias(c) for c in columns]).unpivot(
         [], [quoted(c) for c in columns], "column_name", "original_value")
     counts = (pairs.where(F.col("original_value").isNotNull())
-              .groupBy("column_name", "original_value").count()
-              .withColumn("__neg", -F.col("count")))
-    ranked = add_row_index(counts, ["column_name", "__neg", "original_value"], "__idx")
+              .groupBy("column_name", "original_value").count())
+    schema = "column_name string, original_value string, label_after_encoding double"
+    rows = bounded_rows(counts, MAX_BROADCAST_GROUPS)
+    if rows is not None:
+        ranked = sorted(rows, key=lambda r: (r["column_name"], -r["count"], r["original_value"]))
+        out, position, current = [], 0, None
+        for r in ranked:
+            position = 0 if r["column_name"] != current else position + 1
+            current = r["column_name"]
+            out.append((r["column_name"], r["original_value"], float(position)))
+        return df.sparkSession.createDataFrame(out, schema)
+    ranked = add_row_index(counts.withColumn("__neg", -F.col("count")),
+                           ["column_name", "__neg", "original_value"], "__idx")
     firsts = ranked.groupBy("column_name").agg(F.min("__idx").alias("__first"))
     return (join_small(ranked, firsts, ["column_name"], "inner")
             .select("column_name", "original_value",

@@ -19,7 +19,7 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, St
 from tripwash.functions.columns import col, quoted
 from tripwash.functions.numbers import round_half_even, round_half_even_value
 from tripwash.operators.stats import (Bounds, bounds_from, join_small, moment_aggs, one_row,
-                                      outside, strictly_within, within)
+                                      outside, small_table, strictly_within, within)
 
 
 def _replace(df: DataFrame, column: str, expr: Column) -> DataFrame:
@@ -86,7 +86,7 @@ def group_sigma_stats(df: DataFrame, column: str, keys: list[str]) -> DataFrame:
                  F.median(x).alias("__median"), F.count(F.lit(1)).alias("__rows")))
 
 
-def _group_outside(x: Column, k: float) -> Column:
+def group_outside(x: Column, k: float) -> Column:
     s = F.col("__std")
     return (s > F.lit(0.0)) & ((x < F.col("__mean") - F.lit(k) * s) | (x > F.col("__mean") + F.lit(k) * s))
 
@@ -94,9 +94,9 @@ def _group_outside(x: Column, k: float) -> Column:
 def detect_sigma_by_group(df: DataFrame, column: str, keys: list[str], k: float = 3.0) -> DataFrame:
     """Outliers of ``column`` judged within each group; only groups with
     outliers, with their share of all the group's rows."""
-    stats = group_sigma_stats(df, column, keys)
+    stats, _ = small_table(group_sigma_stats(df, column, keys))
     joined = join_small(df.select(*[col(c) for c in keys + [column]]), stats, keys, "inner")
-    flagged = F.coalesce(_group_outside(col(column), k), F.lit(False))
+    flagged = F.coalesce(group_outside(col(column), k), F.lit(False))
     per_group = joined.groupBy(*keys).agg(F.count_if(flagged).alias("outliers"),
                                           F.count(F.lit(1)).alias("rows"))
     return (per_group.where(F.col("outliers") > 0)
@@ -115,19 +115,27 @@ class Line:
         return F.lit(self.slope) * x + F.lit(self.intercept)
 
 
+def line_aggs(x: Column, y: Column, prefix: str = "l") -> list[Column]:
+    """Aggregates from which :func:`line_from` builds a least-squares line."""
+    return [F.regr_count(y, x).alias(f"{prefix}_n"), F.regr_sxx(y, x).alias(f"{prefix}_sxx"),
+            F.regr_sxy(y, x).alias(f"{prefix}_sxy"), F.regr_avgx(y, x).alias(f"{prefix}_mx"),
+            F.regr_avgy(y, x).alias(f"{prefix}_my")]
+
+
+def line_from(row, prefix: str = "l") -> Line:
+    n = int(row[f"{prefix}_n"] or 0)
+    sxx = row[f"{prefix}_sxx"]
+    if n < 2 or not sxx:
+        return Line(n, None, None)
+    slope = row[f"{prefix}_sxy"] / sxx
+    return Line(n, slope, row[f"{prefix}_my"] - slope * row[f"{prefix}_mx"])
+
+
 def fit_linear(df: DataFrame, x: str, y: str, where: Column | None = None) -> Line:
     """Ordinary least squares ``y = slope * x + intercept`` over rows where
     both are present; null coefficients for n < 2 or constant ``x``."""
     data = df if where is None else df.where(where)
-    yy, xx = col(y), col(x)
-    row = one_row(data.agg(F.regr_count(yy, xx).alias("n"), F.regr_sxx(yy, xx).alias("sxx"),
-                           F.regr_sxy(yy, xx).alias("sxy"), F.regr_avgx(yy, xx).alias("mx"),
-                           F.regr_avgy(yy, xx).alias("my")))
-    n = int(row["n"] or 0)
-    if n < 2 or not row["sxx"]:
-        return Line(n, None, None)
-    slope = row["sxy"] / row["sxx"]
-    return Line(n, slope, row["my"] - slope * row["mx"])
+    return line_from(one_row(data.agg(*line_aggs(col(x), col(y)))))
 
 
 def regression_flag(x: Column, y: Column, line: Line, threshold: float = 0.8) -> Column:
@@ -173,10 +181,10 @@ def repair_group_median(df: DataFrame, column: str, keys: list[str],
                         k: float) -> tuple[DataFrame, DataFrame]:
     """Values outside their own group's k-sigma bounds become the group's
     median (outliers included in it).  Bounds never cross groups."""
-    stats = group_sigma_stats(df, column, keys)
+    stats, _ = small_table(group_sigma_stats(df, column, keys))
     joined = join_small(df, stats, keys, "left")
     x = col(column)
-    fixed = F.when(F.coalesce(_group_outside(x, k), F.lit(False)), F.col("__median")).otherwise(x)
+    fixed = F.when(F.coalesce(group_outside(x, k), F.lit(False)), F.col("__median")).otherwise(x)
     out = joined.select([fixed.alias(c) if c == column else joined[quoted(c)] for c in df.columns])
     return out, stats
 
@@ -192,6 +200,7 @@ def repair_group_trimmed_mean(df: DataFrame, column: str, group: str, k: float,
              .agg(F.avg(F.when(within(x, b), x)).alias("__raw_mean"))
              .where(F.col("__raw_mean").isNotNull())
              .select(group, round_half_even(F.col("__raw_mean"), digits).alias("__group_mean")))
+    means, _ = small_table(means)
     joined = join_small(df, means, [group], "left")
     fixed = F.when(x.isNull() | outside(x, b), F.col("__group_mean")).otherwise(x)
     out = joined.select([fixed.alias(c) if c == column else joined[quoted(c)] for c in df.columns])

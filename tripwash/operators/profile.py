@@ -102,27 +102,27 @@ def describe_categorical(df: DataFrame, columns: list[str]) -> DataFrame:
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson r of every ordered pair over rows where both are present.
 
-    Only the upper triangle is aggregated (one pass); the lower triangle is
-    its mirror, the diagonal is exactly 1 where defined, and r is clamped to
-    [-1, 1].  Null when fewer than two pairs exist or a side is constant.
+    The upper triangle of pairs is laid out long -- each row yields one
+    ``(pair, x, y)`` entry per pair -- and aggregated with one grouped
+    co-moment aggregate, so the plan stays small and code-generated however
+    many columns there are.  The lower triangle mirrors it, the diagonal is
+    exactly 1 where defined, and r is clamped to [-1, 1].  Null when fewer
+    than two pairs exist or a side is constant.
     """
-    aggs = []
-    for i, a in enumerate(columns):
-        for j in range(i, len(columns)):
-            b = columns[j]
-            aggs += [F.regr_count(col(b), col(a)).alias(f"n_{i}_{j}"),
-                     F.regr_sxx(col(b), col(a)).alias(f"sxx_{i}_{j}"),
-                     F.regr_syy(col(b), col(a)).alias(f"syy_{i}_{j}"),
-                     F.regr_sxy(col(b), col(a)).alias(f"sxy_{i}_{j}")]
-    row = one_row(df.agg(*aggs))
+    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
+    entries = F.array(*[F.struct(F.lit(k).alias("p"), col(columns[i]).alias("x"),
+                                 col(columns[j]).alias("y")) for k, (i, j) in enumerate(pairs)])
+    stats = (df.select(F.inline(entries)).groupBy("p")
+             .agg(F.regr_count("y", "x").alias("n"), F.regr_sxx("y", "x").alias("sxx"),
+                  F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy")))
+    by_pair = {pairs[r["p"]]: r for r in stats.collect()}
     rows = []
     for i, a in enumerate(columns):
         for j, b in enumerate(columns):
-            p, q = min(i, j), max(i, j)
-            n, sxx, syy, sxy = (row[f"{s}_{p}_{q}"] for s in ("n", "sxx", "syy", "sxy"))
+            st = by_pair.get((min(i, j), max(i, j)))
             r = None
-            if n and n >= 2 and sxx and syy and sxx > 0 and syy > 0:
-                r = 1.0 if i == j else max(-1.0, min(1.0, sxy / (sxx * syy) ** 0.5))
+            if st is not None and st["n"] >= 2 and st["sxx"] and st["syy"] and st["sxx"] > 0 and st["syy"] > 0:
+                r = 1.0 if i == j else max(-1.0, min(1.0, st["sxy"] / (st["sxx"] * st["syy"]) ** 0.5))
             rows.append((a, b, r))
     return _long_form(df.sparkSession, rows, StructType([
         StructField("column_a", StringType()), StructField("column_b", StringType()),

@@ -85,6 +85,24 @@ def bounded_rows(df: DataFrame, max_rows: int) -> list[Row] | None:
     return rows if len(rows) <= max_rows else None
 
 
+def small_table(df: DataFrame, max_rows: int = MAX_BROADCAST_GROUPS) -> tuple[DataFrame, bool]:
+    """Materialise a table expected to be small (group statistics,
+    dictionaries) as a local relation when it has at most ``max_rows``
+    rows; returns ``(table, is_local)``.  A local table is computed once,
+    however often it is joined or read afterwards."""
+    rows = bounded_rows(df, max_rows)
+    if rows is None:
+        return df, False
+    return df.sparkSession.createDataFrame(rows, df.schema), True
+
+
+def join_table(df: DataFrame, table: DataFrame, is_local: bool, on: list[str],
+               how: str = "left") -> DataFrame:
+    """Join a table returned by :func:`small_table`: broadcast when it was
+    materialised locally, a plain (shuffle) join otherwise."""
+    return df.join(F.broadcast(table) if is_local else table, on, how)
+
+
 def join_small(df: DataFrame, small: DataFrame, on: list[str], how: str = "left",
                max_rows: int = MAX_BROADCAST_GROUPS) -> DataFrame:
     """Join a table expected to be small (group statistics, dictionaries).
@@ -92,10 +110,8 @@ def join_small(df: DataFrame, small: DataFrame, on: list[str], how: str = "left"
     Its size is checked first: when it has at most ``max_rows`` rows it is
     collected once and broadcast as a local relation, so the large side is
     never shuffled and the small side is not recomputed.  A larger table is
-    joined with a regular shuffle join instead of being broadcast blindly.
+    joined with a regular shuffle join instead of being broadcast blindly
+    (adaptive execution then splits a skewed key).
     """
-    rows = bounded_rows(small, max_rows)
-    if rows is None:
-        return df.join(small, on, how)
-    local = df.sparkSession.createDataFrame(rows, small.schema)
-    return df.join(F.broadcast(local), on, how)
+    table, local = small_table(small, max_rows)
+    return df.join(F.broadcast(table) if local else table, on, how)

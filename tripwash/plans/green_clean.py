@@ -25,7 +25,7 @@ the columns it needs.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +33,10 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tripwash.functions.columns import col
 from tripwash.functions.dates import iso_week, iso_week_range
+from tripwash.functions.numbers import round_half_even, round_half_even_value
 from tripwash.operators import clean, encode, enrich, impute, outliers
-from tripwash.operators.indexing import add_row_index
+from tripwash.operators.stats import (bounds_from, join_table, moment_aggs, one_row, outside,
+                                      small_table, strictly_within, within)
 from tripwash.plans.periods import period_bounds
 from tripwash.session import fresh_work_dir
 from tripwash.sources import files
@@ -96,61 +98,139 @@ class GreenCleaning:
     def base(self) -> DataFrame:
         """Dedup, abs, spelling fixes, parsing, month filter, constant fills."""
         def compute() -> DataFrame:
+            # the period comes from the raw pickups: repeats cannot move the
+            # dominant month, and this avoids a second deduplication shuffle
+            start, end = period_bounds(clean.parse_timestamps(self.raw.select(PICKUP), [PICKUP]),
+                                       PICKUP, self.period)
             df = clean.dedup_rows(self.raw)
             df = clean.abs_measures(df)
             df = clean.replace_values(df, "payment_type", {"Uknown": "Unknown"})
             df = clean.parse_timestamps(df, [PICKUP, DROPOFF])
-            start, end = period_bounds(df, PICKUP, self.period)
             df = clean.keep_period(df, PICKUP, start, end)
             df = clean.replace_values(df, "passenger_count", {333.0: 3.0})
             return impute.fill_constant(df, {"congestion_surcharge": 0.0, "ehail_fee": 0.0})
         return self._stage("base", compute)
 
     def repaired(self) -> DataFrame:
-        """Imputation and outlier repair, each fitted on the previous output."""
+        """Imputation and the seven outlier repairs.
+
+        Each step is fitted on the output of the steps before it, exactly as
+        if they ran one after another.  Because every repair touches its own
+        column, the fits share passes: a fit only waits for the steps that
+        change its inputs (the fills, and for the fare line the repaired
+        distance), so the stage needs four global and three grouped
+        aggregate jobs, then one projection.
+        """
         def compute() -> DataFrame:
-            df = impute.impute_group_median(self.base(), "extra", GROUP_KEYS, 0.0)
-            df, fitted_modes = impute.impute_mode(
-                df, ["payment_type", "passenger_count", "store_and_fwd_flag"])
-            self._record("impute_mode", {k: v for k, v in fitted_modes.items()
-                                         if isinstance(v, float)})
-            df, p = outliers.repair_inlier_median(df, "passenger_count", 4)
-            self._record("repair_passenger_count", p)
-            df, p = outliers.repair_off_median(df, "mta_tax", 4)
-            self._record("repair_mta_tax", p)
-            df, stats = outliers.repair_group_median(df, "extra", ["rate_type", "payment_type"], 3)
-            self._record_groups("repair_extra", stats, ["rate_type", "payment_type"])
-            df, means, b = outliers.repair_group_trimmed_mean(df, "tip_amount", "payment_type", 3, 1)
-            self._record_groups("repair_tip_amount", means, ["payment_type"])
-            self._record("repair_tip_amount", {"mean": b.mean, "std": b.std,
-                                               "lower": b.lower, "upper": b.upper})
-            df, p = outliers.repair_nonzero_mode(df, "tolls_amount", 3)
-            self._record("repair_tolls_amount", p)
-            df, p = outliers.repair_trimmed_mean(df, "trip_distance", 5, 2)
-            self._record("repair_trip_distance", p)
-            df, p = outliers.repair_regression(df, "trip_distance", "fare_amount", 0.8, 2)
-            self._record("repair_fare_amount", {f"first_{k}": v for k, v in p["first"].items()})
-            self._record("repair_fare_amount", {f"second_{k}": v for k, v in p["second"].items()})
-            return clean.recompute_total(df, "total_amount", TOTAL_PARTS)
+            return self._repair(self.base())
         return self._stage("repaired", compute)
 
+    def _repair(self, base: DataFrame) -> DataFrame:
+        pc, tax, extra = col("passenger_count"), col("mta_tax"), col("extra")
+        tip, toll, dist, fare = (col("tip_amount"), col("tolls_amount"), col("trip_distance"),
+                                 col("fare_amount"))
+        mode_cols = ["payment_type", "passenger_count", "store_and_fwd_flag"]
+        nonzero_toll = F.when(toll != F.lit(0.0), toll)
+
+        # Pass A, on the base: modes, and the statistics of columns that no
+        # earlier step changes (tax median; tip, distance and toll moments).
+        a = one_row(base.agg(
+            *[F.mode(col(c), deterministic=True).alias(f"mode_{i}") for i, c in enumerate(mode_cols)],
+            F.median(tax).alias("tax_median"),
+            *moment_aggs(tip, "tip"), *moment_aggs(dist, "dist"), *moment_aggs(nonzero_toll, "toll"),
+            F.mode(nonzero_toll, deterministic=True).alias("toll_mode")))
+        medians, medians_local = small_table(impute.group_medians(base, "extra", GROUP_KEYS,
+                                                                  "__extra_median"))
+        modes = {c: a[f"mode_{i}"] for i, c in enumerate(mode_cols)}
+        tip_b, dist_b, toll_b = (bounds_from(a, "tip", 3), bounds_from(a, "dist", 5),
+                                 bounds_from(a, "toll", 3))
+        tax_median, toll_mode = a["tax_median"], a["toll_mode"]
+        self._record("impute_mode", {k: v for k, v in modes.items() if isinstance(v, float)})
+        self._record_groups("impute_extra_median", medians, GROUP_KEYS)
+
+        # Fills: group-median extra (else 0), then modes.
+        filled = join_table(base, medians, medians_local, GROUP_KEYS, "left")
+        filled = filled.select([F.coalesce(extra, F.col("__extra_median"), F.lit(0.0)).alias(c)
+                                if c == "extra" else col(c) for c in base.columns])
+        filled = filled.fillna({c: v for c, v in modes.items() if v is not None})
+
+        # Pass B, on the filled rows: passenger and off-median tax moments,
+        # the distance inlier mean; per group: extra statistics, tip means.
+        off_median_tax = F.when(tax != F.lit(tax_median), tax)
+        b = one_row(filled.agg(*moment_aggs(pc, "pc"), *moment_aggs(off_median_tax, "tax"),
+                               F.avg(F.when(within(dist, dist_b), dist)).alias("dist_mean")))
+        pc_b, tax_b = bounds_from(b, "pc", 4), bounds_from(b, "tax", 4)
+        dist_fill = round_half_even_value(b["dist_mean"], 2)
+        extra_stats, extra_local = small_table(outliers.group_sigma_stats(
+            filled, "extra", ["rate_type", "payment_type"]))
+        tip_means, tips_local = small_table(
+            filled.where(col("payment_type").isNotNull()).groupBy("payment_type")
+            .agg(F.avg(F.when(within(tip, tip_b), tip)).alias("__raw"))
+            .where(F.col("__raw").isNotNull())
+            .select("payment_type", round_half_even(F.col("__raw"), 1).alias("__tip_mean")))
+        self._record_groups("repair_extra", extra_stats, ["rate_type", "payment_type"])
+        self._record_groups("repair_tip_amount", tip_means, ["payment_type"])
+
+        # Pass C: passenger inlier median; first fare line on repaired distance.
+        dist_fixed = F.when(outside(dist, dist_b), F.lit(dist_fill)).otherwise(dist) if dist_b.active else dist
+        c = one_row(filled.agg(F.median(F.when(strictly_within(pc, pc_b), pc)).alias("pc_median"),
+                               *outliers.line_aggs(dist_fixed, fare, "l1")))
+        first = outliers.line_from(c, "l1")
+        flagged = outliers.regression_flag(dist_fixed, fare, first, 0.8)
+        # Pass D: the second line, without the rows the first one flags.
+        second = outliers.line_from(one_row(filled.where(~flagged).agg(
+            *outliers.line_aggs(dist_fixed, fare, "l2"))), "l2")
+
+        for step, bounds, extra_params in [
+                ("repair_passenger_count", pc_b, {"replacement": c["pc_median"]}),
+                ("repair_mta_tax", tax_b, {"replacement": tax_median}),
+                ("repair_tip_amount", tip_b, {}),
+                ("repair_tolls_amount", toll_b, {"replacement": toll_mode}),
+                ("repair_trip_distance", dist_b, {"replacement": dist_fill})]:
+            self._record(step, {"n": bounds.n, "mean": bounds.mean, "std": bounds.std,
+                                "lower": bounds.lower, "upper": bounds.upper, **extra_params})
+        self._record("repair_fare_amount", {f"first_{k}": v for k, v in asdict(first).items()})
+        self._record("repair_fare_amount", {f"second_{k}": v for k, v in asdict(second).items()})
+
+        # Apply every repair in one projection over two broadcast lookups.
+        joined = join_table(join_table(filled, extra_stats, extra_local, ["rate_type", "payment_type"]),
+                            tip_means, tips_local, ["payment_type"])
+        fixes = {
+            "passenger_count": (F.when(outside(pc, pc_b), F.lit(c["pc_median"])).otherwise(pc)
+                                if pc_b.active else pc),
+            "mta_tax": (F.when(outside(tax, tax_b), F.lit(tax_median)).otherwise(tax)
+                        if tax_b.active and tax_b.n >= 2 else tax),
+            "extra": F.when(F.coalesce(outliers.group_outside(extra, 3), F.lit(False)),
+                            F.col("__median")).otherwise(extra),
+            "tip_amount": F.when(tip.isNull() | outside(tip, tip_b), F.col("__tip_mean")).otherwise(tip),
+            "tolls_amount": (F.when((toll != F.lit(0.0)) & outside(toll, toll_b), F.lit(toll_mode))
+                             .otherwise(toll) if toll_b.active else toll),
+            "trip_distance": dist_fixed,
+            "fare_amount": F.when(flagged, round_half_even(second.predict(dist_fixed), 2)).otherwise(fare),
+        }
+        repaired = joined.select([fixes[c].alias(c) if c in fixes else col(c) for c in base.columns])
+        return clean.recompute_total(repaired, "total_amount", TOTAL_PARTS)
+
     def encoded(self) -> DataFrame:
         """Bins, calendar features, flag codes, one-hot columns, location
         codes and the row key."""
         def compute() -> DataFrame:
-            df, _, rng = encode.equal_width_bins(self.repaired(), "trip_distance", DISTANCE_BIN_LABELS)
-            self._record("bins_trip_distance", {"min": rng[0], "max": rng[1]})
-            df, _, rng = encode.equal_width_bins(df, "total_amount", TOTAL_BIN_LABELS)
-            self._record("bins_total_amount", {"min": rng[0], "max": rng[1]})
+            # The row key is taken first, straight off the repaired stage's
+            # files: partition index and position are then stable even if a
+            # task is retried.
+            df = self.repaired()
+            df = df.select(F.monotonically_increasing_id().alias("trip_index"), *df.columns)
+            ranges = encode.fit_ranges(df, ["trip_distance", "total_amount"])
+            for column, labels in [("trip_distance", DISTANCE_BIN_LABELS), ("total_amount", TOTAL_BIN_LABELS)]:
+                lo, hi = ranges[column]
+                df = df.withColumn(f"{column}_range", encode.equal_width_bin(col(column), lo, hi, len(labels)))
+                self._record(f"bins_{column}", {"min": lo, "max": hi})
             df = df.withColumns({"week_number": iso_week(col(PICKUP)),
                                  "date_range": iso_week_range(col(PICKUP))})
             df, _ = encode.map_encode(df, "store_and_fwd_flag", FLAG_CODES)
             for column, categories in ONE_HOT.items():
                 df = encode.one_hot(df, column, categories)
-            df = encode.shared_label_encode(df, ["pu_location", "do_location"])
-            keyed = add_row_index(df, [PICKUP, DROPOFF, "pu_location", "do_location",
-                                       *GREEN_MEASURES], "trip_index")
-            return keyed.select("trip_index", *[c for c in df.columns])
+            return encode.shared_label_encode(df, ["pu_location", "do_location"])
         return self._stage("encoded", compute)
 
     def grown_gazetteer(self) -> DataFrame:
@@ -162,7 +242,8 @@ class GreenCleaning:
         return self._stage("gazetteer", compute)
 
     def trips(self) -> DataFrame:
-        """The final 45-column table (row key plus the 44 cleaned columns)."""
+        """The final 45-column table (a unique row key plus the 44 cleaned
+    columns)."""
         def compute() -> DataFrame:
             return enrich.geocode(self.encoded(), self.grown_gazetteer(), {
                 "pu_location": ("pu_latitude", "pu_longitude"),
@@ -249,9 +330,6 @@ def fit_parameters(spark: SparkSession, base_dir: str) -> DataFrame:
     plus the per-group medians and inlier means; saved beside the run."""
     cleaning = green_cleaning(spark, base_dir)
     cleaning.run(stop_after="encoded")
-    base = cleaning.base()
-    cleaning._record_groups("impute_extra_median",
-                            impute.group_medians(base, "extra", GROUP_KEYS, "median"), GROUP_KEYS)
     params = cleaning.parameter_table()
     params.write.mode("overwrite").parquet(f"{cleaning.run_dir}/parameters")
     return spark.read.parquet(f"{cleaning.run_dir}/parameters")
