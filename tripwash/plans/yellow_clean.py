@@ -176,9 +176,12 @@ def label_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 def yellow_clean_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean, derive features, frequency-encode, and save the encoded table
     (parquet, unless present) and its lookup (CSV) side by side."""
-    cleaned = yellow_basic_clean(spark, base_dir)
-    encoded, lookup = frequency_encode(cleaned)
     run_dir = fresh_work_dir(spark, "yellow_clean")
+    # The cleaned stage is written once, so the dictionary pass and the
+    # encoding pass read it instead of repeating the key deduplication.
+    cleaned = files.reuse_stage_output(spark, f"{run_dir}/cleaned",
+                                       lambda: yellow_basic_clean(spark, base_dir))
+    encoded, lookup = frequency_encode(cleaned)
     files.write_parquet_if_absent(encoded, f"{run_dir}/trips")
     files.write_csv(lookup, f"{run_dir}/label_lookup")
     return spark.read.parquet(f"{run_dir}/trips")
