@@ -273,3 +273,29 @@ def test_month_overwrite_replaces_only_written_months(spark, scratch):
 def test_missing_table_location_is_reported(spark):
     with pytest.raises(AnalysisException):
         spark.read.parquet("/nonexistent/folder/for/tripwash").count()
+
+
+@pytest.fixture
+def no_broadcast(monkeypatch):
+    """Force the paths taken when group tables and dictionaries are too
+    large to collect: shuffle joins and distributed ranking."""
+    from tripwash.operators import stats
+    monkeypatch.setattr(stats, "MAX_BROADCAST_GROUPS", 0)
+
+
+def test_large_dictionary_path_ranks_the_same(spark, no_broadcast):
+    values = ["b", "a", "b", "c", "a", "b", None, "é", "É"]
+    df = impute.fill_string_unknown(spark.createDataFrame([(v, v) for v in values], "s string, t string"))
+    got = {(r.column_name, r.original_value): r.label_after_encoding
+           for r in encode.frequency_dictionary(df, ["s", "t"]).collect()}
+    assert got[("s", "b")] == 0.0 and got[("s", "a")] == 1.0 and got[("t", "É")] == 4.0
+    codes = encode.shared_dictionary(spark.createDataFrame([("z", "a"), ("m", None)], "p string, q string"),
+                                     ["p", "q"]).collect()
+    assert sorted((r.value, r.code) for r in codes) == [("a", 0), ("m", 1), ("z", 2)]
+
+
+def test_large_group_table_path_repairs_the_same(spark, no_broadcast):
+    rows = [("A", "x", 1.0)] * 30 + [("A", "x", 50.0), (None, "x", 50.0)]
+    df = spark.createDataFrame(rows, "rate_type string, payment_type string, extra double")
+    out, _ = outliers.repair_group_median(df, "extra", ["rate_type", "payment_type"], 3)
+    assert sorted(r.extra for r in out.collect()) == [1.0] * 31 + [50.0]

@@ -34,8 +34,16 @@ def dedup_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def negative_rows(df: DataFrame, measures: list[str]) -> DataFrame:
-    """Rows where any measure is below 0 (null and -0.0 are not negative)."""
-    return df.where(F.least(*[col(m) for m in measures]) < F.lit(0.0))
+    """Rows where any measure is below 0 (null and -0.0 are not negative).
+
+    Written as a disjunction of plain comparisons so the scan can push it
+    down and skip row groups whose minimums are all non-negative.
+    """
+    cond = None
+    for m in measures:
+        term = col(m) < F.lit(0.0)
+        cond = term if cond is None else cond | term
+    return df.where(cond)
 
 
 def abs_measures(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

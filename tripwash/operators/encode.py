@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripwash.functions.columns import col, quoted
 from tripwash.operators.indexing import add_row_index
-from tripwash.operators.stats import MAX_BROADCAST_GROUPS, bounded_rows, join_small, one_row
+from tripwash.operators.stats import bounded_rows, broadcast_limit, join_small, one_row
 
 AuditRow = tuple[str, str, str]
 
@@ -106,7 +106,7 @@ def shared_dictionary(df: DataFrame, columns: list[str], name: str = "value",
         part = df.select(col(c).alias(name))
         values = part if values is None else values.unionByName(part)
     distinct = values.where(F.col(name).isNotNull()).distinct()
-    rows = bounded_rows(distinct, MAX_BROADCAST_GROUPS)
+    rows = bounded_rows(distinct, broadcast_limit())
     if rows is not None:
         ordered = sorted(r[name] for r in rows)
         return df.sparkSession.createDataFrame(
@@ -140,7 +140,7 @@ def frequency_dictionary(df: DataFrame, columns: list[str]) -> DataFrame:
     counts = (pairs.where(F.col("original_value").isNotNull())
               .groupBy("column_name", "original_value").count())
     schema = "column_name string, original_value string, label_after_encoding double"
-    rows = bounded_rows(counts, MAX_BROADCAST_GROUPS)
+    rows = bounded_rows(counts, broadcast_limit())
     if rows is not None:
         ranked = sorted(rows, key=lambda r: (r["column_name"], -r["count"], r["original_value"]))
         out, position, current = [], 0, None

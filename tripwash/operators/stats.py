@@ -85,12 +85,17 @@ def bounded_rows(df: DataFrame, max_rows: int) -> list[Row] | None:
     return rows if len(rows) <= max_rows else None
 
 
-def small_table(df: DataFrame, max_rows: int = MAX_BROADCAST_GROUPS) -> tuple[DataFrame, bool]:
+def broadcast_limit(max_rows: int | None = None) -> int:
+    """The row bound for collecting and broadcasting a small table."""
+    return MAX_BROADCAST_GROUPS if max_rows is None else max_rows
+
+
+def small_table(df: DataFrame, max_rows: int | None = None) -> tuple[DataFrame, bool]:
     """Materialise a table expected to be small (group statistics,
     dictionaries) as a local relation when it has at most ``max_rows``
     rows; returns ``(table, is_local)``.  A local table is computed once,
     however often it is joined or read afterwards."""
-    rows = bounded_rows(df, max_rows)
+    rows = bounded_rows(df, broadcast_limit(max_rows))
     if rows is None:
         return df, False
     return df.sparkSession.createDataFrame(rows, df.schema), True
@@ -104,7 +109,7 @@ def join_table(df: DataFrame, table: DataFrame, is_local: bool, on: list[str],
 
 
 def join_small(df: DataFrame, small: DataFrame, on: list[str], how: str = "left",
-               max_rows: int = MAX_BROADCAST_GROUPS) -> DataFrame:
+               max_rows: int | None = None) -> DataFrame:
     """Join a table expected to be small (group statistics, dictionaries).
 
     Its size is checked first: when it has at most ``max_rows`` rows it is

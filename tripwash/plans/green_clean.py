@@ -11,10 +11,10 @@ The job runs in stages, each written as parquet under the run folder:
 ``base``      dedup, abs, spelling fixes, parsing, month filter, constant fills
 ``repaired``  group-median and mode imputation, the seven outlier repairs,
               recomputed total
-``encoded``   bins, ISO week and its dates, flag map, one-hot columns,
-              shared location codes, row key
-``trips``     coordinates from the gazetteer (whose grown version is written
-              beside it), the final table, its CSV copy and the audit lookup
+``gazetteer`` the grown location gazetteer, a new version beside the run
+``trips``     row key, bins, ISO week and its dates, flag map, one-hot
+              columns, shared location codes and coordinates: the final
+              table; then its CSV copy and the audit lookup
 
 A stage whose output is complete (Spark's ``_SUCCESS`` marker) is read back
 instead of recomputed, so a stopped run resumes where it stopped.  Writing
@@ -59,7 +59,7 @@ ONE_HOT = {"payment_type": CLEAN_PAYMENT_TYPES, "rate_type": RATE_TYPES,
 
 GROUP_KEYS = ["payment_type", "rate_type"]
 
-STAGES = ("base", "repaired", "encoded", "trips")
+STAGES = ("base", "repaired", "gazetteer_version", "trips")
 
 PARAMETER_SCHEMA = StructType([
     StructField("step", StringType()), StructField("parameter", StringType()),
@@ -212,28 +212,26 @@ class GreenCleaning:
         return clean.recompute_total(repaired, "total_amount", TOTAL_PARTS)
 
     def encoded(self) -> DataFrame:
-        """Bins, calendar features, flag codes, one-hot columns, location
-        codes and the row key."""
-        def compute() -> DataFrame:
-            # The row key is taken first, straight off the repaired stage's
-            # files: partition index and position are then stable even if a
-            # task is retried.
-            df = self.repaired()
-            df = df.select(F.monotonically_increasing_id().alias("trip_index"), *df.columns)
-            ranges = encode.fit_ranges(df, ["trip_distance", "total_amount"])
-            for column, labels in [("trip_distance", DISTANCE_BIN_LABELS), ("total_amount", TOTAL_BIN_LABELS)]:
-                lo, hi = ranges[column]
-                df = df.withColumn(f"{column}_range", encode.equal_width_bin(col(column), lo, hi, len(labels)))
-                self._record(f"bins_{column}", {"min": lo, "max": hi})
-            df = df.withColumns({"week_number": iso_week(col(PICKUP)),
-                                 "date_range": iso_week_range(col(PICKUP))})
-            df, _ = encode.map_encode(df, "store_and_fwd_flag", FLAG_CODES)
-            for column, categories in ONE_HOT.items():
-                df = encode.one_hot(df, column, categories)
-            return encode.shared_label_encode(df, ["pu_location", "do_location"])
-        return self._stage("encoded", compute)
-
-    def grown_gazetteer(self) -> DataFrame:
+        """Row key, bins, calendar features, flag codes, one-hot columns and
+        location codes over the repaired stage (not stored on its own)."""
+        # The row key is taken first, straight off the repaired stage's
+        # files: partition index and position are then stable even if a
+        # task is retried.
+        df = self.repaired()
+        df = df.select(F.monotonically_increasing_id().alias("trip_index"), *df.columns)
+        ranges = encode.fit_ranges(df, ["trip_distance", "total_amount"])
+        for column, labels in [("trip_distance", DISTANCE_BIN_LABELS), ("total_amount", TOTAL_BIN_LABELS)]:
+            lo, hi = ranges[column]
+            df = df.withColumn(f"{column}_range", encode.equal_width_bin(col(column), lo, hi, len(labels)))
+            self._record(f"bins_{column}", {"min": lo, "max": hi})
+        df = df.withColumns({"week_number": iso_week(col(PICKUP)),
+                             "date_range": iso_week_range(col(PICKUP))})
+        df, _ = encode.map_encode(df, "store_and_fwd_flag", FLAG_CODES)
+        for column, categories in ONE_HOT.items():
+            df = encode.one_hot(df, column, categories)
+        return encode.shared_label_encode(df, ["pu_location", "do_location"])
+
+    def gazetteer_version(self) -> DataFrame:
         """The next gazetteer version, written beside the run; the version
         being read is never overwritten."""
         def compute() -> DataFrame:
@@ -245,7 +243,7 @@ class GreenCleaning:
         """The final 45-column table (a unique row key plus the 44 cleaned
     columns)."""
         def compute() -> DataFrame:
-            return enrich.geocode(self.encoded(), self.grown_gazetteer(), {
+            return enrich.geocode(self.encoded(), self.gazetteer_version(), {
                 "pu_location": ("pu_latitude", "pu_longitude"),
                 "do_location": ("do_latitude", "do_longitude")})
         return self._stage("trips", compute)
@@ -329,7 +327,7 @@ def fit_parameters(spark: SparkSession, base_dir: str) -> DataFrame:
     modes, bounds, replacement values, both regression lines and bin ranges,
     plus the per-group medians and inlier means; saved beside the run."""
     cleaning = green_cleaning(spark, base_dir)
-    cleaning.run(stop_after="encoded")
+    cleaning.run(save_csv=False)
     params = cleaning.parameter_table()
     params.write.mode("overwrite").parquet(f"{cleaning.run_dir}/parameters")
     return spark.read.parquet(f"{cleaning.run_dir}/parameters")
