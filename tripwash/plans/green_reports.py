@@ -295,3 +295,31 @@ FROM ({TOTAL_BY_PARTY_SIZE_SQL})
 UNION ALL SELECT 'trips_by_weekday', day_of_week, CAST(trip_count AS DOUBLE) FROM ({TRIPS_BY_WEEKDAY_SQL})
 UNION ALL SELECT 'avg_distance_by_day_type', CASE WHEN dayofweek(lpep_pickup_datetime) IN (0, 6) THEN 'Weekend'
   ELSE 'Weekday' END, avg(trip_distance) FROM green_trips_clean GROUP BY 2"""
+
+
+def zone_trip_summary_report(df: DataFrame) -> DataFrame:
+    """Per pickup zone: trips, share of all trips, and mean fare, tip,
+    distance and total.  One grouped aggregate with map-side partial
+    aggregation, so a zone holding a large share of the trips costs no more
+    than any other; the table total is one scalar read off the per-zone
+    result."""
+    per_zone = df.groupBy("pu_location").agg(
+        F.count(F.lit(1)).alias("trips"), F.avg("fare_amount").alias("avg_fare"),
+        F.avg("tip_amount").alias("avg_tip"), F.avg("trip_distance").alias("avg_distance"),
+        F.avg("total_amount").alias("avg_total"))
+    total = per_zone.agg(F.sum("trips")).first()[0] or 0
+    return per_zone.select(
+        "pu_location", "trips",
+        (F.lit(100.0) * F.col("trips") / F.lit(total)).alias("trip_share_percent"),
+        "avg_fare", "avg_tip", "avg_distance", "avg_total")
+
+
+def zone_trip_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trip volume and mean money and distance per pickup zone."""
+    return zone_trip_summary_report(green_clean(spark, base_dir))
+
+
+ZONE_TRIP_SUMMARY_SQL = """SELECT pu_location, count(*) AS trips,
+  100.0 * count(*) / sum(count(*)) OVER () AS trip_share_percent, avg(fare_amount) AS avg_fare,
+  avg(tip_amount) AS avg_tip, avg(trip_distance) AS avg_distance, avg(total_amount) AS avg_total
+FROM green_trips_clean GROUP BY pu_location"""

@@ -14,7 +14,8 @@ from tripwash.plans.green_clean import DROPOFF, PICKUP
 from tripwash.plans.periods import period_bounds
 from tripwash.session import fresh_work_dir
 from tripwash.sources.schemas import GREEN_MEASURES, TOTAL_PARTS
-from tripwash.sources.tables import green_raw
+from tripwash.plans.yellow_clean import TRIP_KEY
+from tripwash.sources.tables import green_raw, yellow_raw
 
 
 def _parsed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -87,3 +88,60 @@ def green_reject_split(spark: SparkSession, base_dir: str) -> DataFrame:
     target = fresh_work_dir(spark, "quarantine")
     reject_split(df, PICKUP, start, end).write.parquet(target)
     return spark.read.parquet(target)
+
+
+YELLOW_TEXT_COLUMNS = ["vendor", "pu_location", "do_location", "rate_type", "store_and_fwd_flag", "payment_type"]
+YELLOW_NULL_CHECKS = ["vendor", "tpep_dropoff_datetime", "passenger_count", "trip_distance", "pu_location",
+                      "do_location", "payment_type", "fare_amount", "tip_amount", "total_amount",
+                      "congestion_surcharge"]
+
+
+def yellow_data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Defect counts of the raw yellow trips: exact repeats and trip-key
+    repeats over all rows, then, over distinct rows, nulls per column,
+    zero-passenger trips, same pickup and dropoff place, pickups outside
+    the dominant month, dropoff before pickup, and text mentioning
+    'unknown' in any case."""
+    df = yellow_raw(spark, base_dir)
+    pickup = "tpep_pickup_datetime"
+    start, end = period_bounds(df, pickup)
+    distinct = df.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__copies"))
+    n_keys = df.groupBy(*[col(c) for c in TRIP_KEY]).count().count()
+    unknown_text = None
+    for c in YELLOW_TEXT_COLUMNS:
+        term = F.lower(col(c)).contains("unknown")
+        unknown_text = term if unknown_text is None else unknown_text | term
+    checks = {
+        **{f"null_{c}": col(c).isNull() for c in YELLOW_NULL_CHECKS},
+        "zero_passengers": col("passenger_count") == 0,
+        "same_location": col("pu_location") == col("do_location"),
+        "out_of_period": ~F.coalesce(in_window(col(pickup), start, end), F.lit(False)),
+        "dropoff_before_pickup": col("tpep_dropoff_datetime") < col(pickup),
+        "unknown_text": unknown_text,
+    }
+    wide = distinct.agg(
+        F.sum("__copies").alias("rows"),
+        (F.sum("__copies") - F.count(F.lit(1))).alias("exact_duplicates"),
+        *[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in checks.items()])
+    wide = wide.withColumn("key_duplicates", F.col("rows") - F.lit(n_keys))
+    names = ["rows", "exact_duplicates", "key_duplicates", *checks]
+    return wide.unpivot([], names, "check", "row_count").select(
+        "check", F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"))
+
+
+_Y_DISTINCT = "(SELECT DISTINCT * FROM yellow_trips)"
+
+YELLOW_DEFECT_COUNTS_SQL = " UNION ALL ".join(
+    [f"SELECT 'rows' AS check, count(*) AS row_count FROM yellow_trips",
+     f"SELECT 'exact_duplicates', (SELECT count(*) FROM yellow_trips) - (SELECT count(*) FROM {_Y_DISTINCT})",
+     """SELECT 'key_duplicates', (SELECT count(*) FROM yellow_trips) - (SELECT count(*) FROM (SELECT DISTINCT
+  tpep_pickup_datetime, pu_location, tpep_dropoff_datetime, do_location, trip_distance FROM yellow_trips))"""]
+    + [f"SELECT 'null_{c}', count(*) FROM {_Y_DISTINCT} WHERE {c} IS NULL" for c in YELLOW_NULL_CHECKS]
+    + [f"SELECT 'zero_passengers', count(*) FROM {_Y_DISTINCT} WHERE passenger_count = 0",
+       f"SELECT 'same_location', count(*) FROM {_Y_DISTINCT} WHERE pu_location = do_location",
+       f"""SELECT 'out_of_period', count(*) FROM {_Y_DISTINCT}, (SELECT date_trunc('month', tpep_pickup_datetime) s
+  FROM yellow_trips WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) p
+  WHERE NOT coalesce(tpep_pickup_datetime >= s AND tpep_pickup_datetime < s + INTERVAL 1 MONTH, false)""",
+       f"SELECT 'dropoff_before_pickup', count(*) FROM {_Y_DISTINCT} WHERE tpep_dropoff_datetime < tpep_pickup_datetime",
+       f"SELECT 'unknown_text', count(*) FROM {_Y_DISTINCT} WHERE "
+       + " OR ".join(f"coalesce(contains(lower({c}), 'unknown'), false)" for c in YELLOW_TEXT_COLUMNS)])
