@@ -136,3 +136,19 @@ def test_shared_fit_passes_equal_the_step_by_step_chain(cleaning):
     df, _ = outliers.repair_regression(df, "trip_distance", "fare_amount", 0.8, 2)
     step_by_step = clean.recompute_total(df, "total_amount", TOTAL_PARTS)
     assert_same_rows(run.repaired().collect(), step_by_step.collect(), digits=9)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_outlier_audit_equals_the_separate_detectors(spark, data_root, folder):
+    from tripwash.operators import outliers
+    from tripwash.sources.tables import green_raw
+    base = f"{data_root}/{folder}"
+    df = green_raw(spark, base)
+    expected = {r.column_name: r.outliers for r in outliers.detect_sigma(
+        df, {"passenger_count": 4, "tip_amount": 3, "trip_distance": 5}).collect()}
+    expected.update({r.column_name: r.outliers for r in outliers.detect_sigma_excluding(
+        df, {"mta_tax": ("median", 4), "tolls_amount": (0.0, 3)}).collect()})
+    expected["extra"] = sum(r.outliers for r in outliers.detect_sigma_by_group(
+        df, "extra", ["rate_type", "payment_type"], 3).collect())
+    expected["fare_amount"] = outliers.detect_regression(df, "trip_distance", "fare_amount", 0.8).first().outliers
+    assert dict(quality.outlier_audit(spark, base).collect()) == expected

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tripwash.functions.columns import col
 from tripwash.session import ensure_checkpoint_dir
@@ -38,12 +37,15 @@ def add_row_index(df: DataFrame, order: list[str], name: str = "index",
               .withColumn("__part", F.spark_partition_id())
               .withColumn("__pos", F.monotonically_increasing_id()))
     placed = placed.checkpoint(eager=True)
-    sizes = placed.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
-    # one row per partition: a global window here is over n_parts rows only
-    offsets = sizes.select(
-        "__part",
-        (F.sum("__size").over(Window.orderBy("__part")) - F.col("__size")).alias("__offset"))
-    local = spark.createDataFrame(offsets.collect(), offsets.schema)
+    # one small row per partition: its start offset is the running total
+    # of the sizes before it
+    sizes = sorted((r["__part"], r["__size"]) for r in
+                   placed.groupBy("__part").agg(F.count(F.lit(1)).alias("__size")).collect())
+    offsets, running = [], 0
+    for part, size in sizes:
+        offsets.append((part, running))
+        running += size
+    local = spark.createDataFrame(offsets, "__part int, __offset long")
     first_pos = F.shiftleft(F.col("__part").cast("long"), _POSITION_BITS)
     return (placed.join(F.broadcast(local), "__part")
             .withColumn(name, (F.col("__offset") + F.col("__pos") - first_pos).cast("long"))

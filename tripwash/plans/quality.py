@@ -10,6 +10,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tripwash.functions.columns import col
 from tripwash.functions.dates import in_window
 from tripwash.operators import clean, outliers
+from tripwash.operators.stats import bounds_from, join_table, moment_aggs, one_row, outside, small_table
 from tripwash.plans.green_clean import DROPOFF, PICKUP
 from tripwash.plans.periods import period_bounds
 from tripwash.session import fresh_work_dir
@@ -53,19 +54,52 @@ def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
         "check", F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"))
 
 
+def outlier_counts(df: DataFrame) -> list[tuple[str, int]]:
+    """Outliers found by each detector of the green cleaning, every detector
+    judging the same input.  The detectors share passes: moments, the tax
+    median and the fare line (one aggregate) plus the per-group extra
+    statistics (one grouped aggregate); then every count and the off-median
+    tax moments (one aggregate); then the tax count."""
+    pc, tip, dist, tax, toll, extra, fare = (col(c) for c in (
+        "passenger_count", "tip_amount", "trip_distance", "mta_tax", "tolls_amount", "extra",
+        "fare_amount"))
+    nonzero_toll = F.when(toll != F.lit(0.0), toll)
+    first = one_row(df.agg(*moment_aggs(pc, "pc"), *moment_aggs(tip, "tip"), *moment_aggs(dist, "dist"),
+                           *moment_aggs(nonzero_toll, "toll"), F.median(tax).alias("tax_median"),
+                           *outliers.line_aggs(dist, fare, "l")))
+    pc_b, tip_b, dist_b, toll_b = (bounds_from(first, "pc", 4), bounds_from(first, "tip", 3),
+                                   bounds_from(first, "dist", 5), bounds_from(first, "toll", 3))
+    tax_median = first["tax_median"]
+    line = outliers.line_from(first, "l")
+    keys = ["rate_type", "payment_type"]
+    stats, is_local = small_table(outliers.group_sigma_stats(df, "extra", keys))
+    joined = join_table(df, stats, is_local, keys, "left")
+    off_median_tax = F.when(tax != F.lit(tax_median), tax) if tax_median is not None else tax
+    second = one_row(joined.agg(
+        F.count_if(outside(pc, pc_b)).alias("passenger_count"),
+        F.count_if(outside(tip, tip_b)).alias("tip_amount"),
+        F.count_if(outside(dist, dist_b)).alias("trip_distance"),
+        F.count_if((toll != F.lit(0.0)) & outside(toll, toll_b)).alias("tolls_amount"),
+        F.count_if(F.coalesce(outliers.group_outside(extra, 3), F.lit(False))).alias("extra"),
+        F.count_if(outliers.regression_flag(dist, fare, line, 0.8)).alias("fare_amount"),
+        *moment_aggs(off_median_tax, "tax")))
+    tax_b = bounds_from(second, "tax", 4)
+    tax_count = 0
+    if tax_median is not None and tax_b.active:
+        tax_count = int(one_row(df.agg(F.count_if((tax != F.lit(tax_median)) & outside(tax, tax_b))
+                                       .alias("o")))["o"])
+    counts = {name: int(second[name]) for name in
+              ["passenger_count", "tip_amount", "trip_distance", "tolls_amount", "extra", "fare_amount"]}
+    counts["mta_tax"] = tax_count
+    order = ["passenger_count", "tip_amount", "trip_distance", "mta_tax", "tolls_amount", "extra",
+             "fare_amount"]
+    return [(name, counts[name]) for name in order]
+
+
 def outlier_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Outliers found by each detector of the cleaning, all on the same input."""
-    df = green_raw(spark, base_dir)
-    rows = [(r["column_name"], r["outliers"]) for r in outliers.detect_sigma(
-        df, {"passenger_count": 4, "tip_amount": 3, "trip_distance": 5}).collect()]
-    rows += [(r["column_name"], r["outliers"]) for r in outliers.detect_sigma_excluding(
-        df, {"mta_tax": ("median", 4), "tolls_amount": (0.0, 3)}).collect()]
-    grouped = outliers.detect_sigma_by_group(df, "extra", ["rate_type", "payment_type"], 3)
-    rows.append(("extra", int(grouped.agg(F.coalesce(F.sum("outliers"), F.lit(0))).first()[0])))
-    fare = outliers.detect_regression(df, "trip_distance", "fare_amount", 0.8).first()
-    rows.append(("fare_amount", int(fare["outliers"])))
-    return spark.createDataFrame(rows, StructType([StructField("detector", StringType()),
-                                                   StructField("outliers", LongType())]))
+    return spark.createDataFrame(outlier_counts(green_raw(spark, base_dir)), StructType([
+        StructField("detector", StringType()), StructField("outliers", LongType())]))
 
 
 def reject_split(df: DataFrame, ts: str, start, end) -> DataFrame:
