@@ -15,6 +15,7 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, St
 
 from tripwash.functions.columns import as_text, col, quoted
 from tripwash.operators.stats import join_small, one_row
+from tripwash.session import ensure_checkpoint_dir
 
 # A column is "low cardinality" below this many distinct values.
 LOW_CARDINALITY_LIMIT = 10
@@ -112,7 +113,8 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
     entries = F.array(*[F.struct(F.lit(k).alias("p"), col(columns[i]).alias("x"),
                                  col(columns[j]).alias("y")) for k, (i, j) in enumerate(pairs)])
-    stats = (df.select(F.inline(entries)).groupBy("p")
+    stats = (df.select(F.inline(entries)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+             .groupBy("p")
              .agg(F.regr_count("y", "x").alias("n"), F.regr_sxx("y", "x").alias("sxx"),
                   F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy")))
     by_pair = {pairs[r["p"]]: r for r in stats.collect()}
@@ -154,8 +156,14 @@ def skewness_profile(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def column_modes(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Every most-frequent non-null value of every column (ties kept)."""
-    counts = _text_pairs(df, columns).groupBy("column_name", "value").count()
+    """Every most-frequent non-null value of every column (ties kept).
+
+    The value counts (one row per distinct column value, far fewer than the
+    rows) are checkpointed to the shared checkpoint folder once, then read
+    twice: for each column's top count, and to keep the values reaching it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = _text_pairs(df, columns).groupBy("column_name", "value").count().checkpoint(eager=True)
     top = counts.groupBy("column_name").agg(F.max("count").alias("top_count"))
     return (join_small(counts, top, ["column_name"], "inner")
             .where(F.col("count") == F.col("top_count"))
