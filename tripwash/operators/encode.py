@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tripwash.functions.columns import col, quoted
 from tripwash.operators.indexing import add_row_index
-from tripwash.operators.stats import bounded_rows, broadcast_limit, join_small, one_row
+from tripwash.operators.stats import (bounded_rows, broadcast_limit, join_small, join_table, one_row,
+                                      small_table)
 
 AuditRow = tuple[str, str, str]
 
@@ -95,6 +96,12 @@ def one_hot_decode(labels: list[tuple[str, str]], default: str = "Unknown") -> C
 
 def shared_dictionary(df: DataFrame, columns: list[str], name: str = "value",
                       code: str = "code") -> DataFrame:
+    """See :func:`shared_dictionary_table`; returns the table only."""
+    return shared_dictionary_table(df, columns, name, code)[0]
+
+
+def shared_dictionary_table(df: DataFrame, columns: list[str], name: str = "value",
+                            code: str = "code") -> tuple[DataFrame, bool]:
     """Sorted dictionary of the distinct non-null values of several columns
     together; ``code`` is the 0-based position in code-point order.
 
@@ -110,22 +117,27 @@ def shared_dictionary(df: DataFrame, columns: list[str], name: str = "value",
     if rows is not None:
         ordered = sorted(r[name] for r in rows)
         return df.sparkSession.createDataFrame(
-            [(v, i) for i, v in enumerate(ordered)], f"`{name}` string, `{code}` int")
-    return add_row_index(distinct, [name], code).select(name, F.col(code).cast("int").alias(code))
+            [(v, i) for i, v in enumerate(ordered)], f"`{name}` string, `{code}` int"), True
+    return add_row_index(distinct, [name], code).select(name, F.col(code).cast("int").alias(code)), False
 
 
 def shared_label_encode(df: DataFrame, columns: list[str], suffix: str = "_labels") -> DataFrame:
     """Append ``<column>_labels`` for each column, codes from one dictionary
     shared by all the columns (equal text gets equal codes everywhere)."""
-    dictionary = shared_dictionary(df, columns)
+    dictionary, is_local = shared_dictionary_table(df, columns)
     out = df
     for c in columns:
         codes = dictionary.select(F.col("value").alias(c), F.col("code").alias(c + suffix))
-        out = join_small(out, codes, [c], "left")
+        out = join_table(out, codes, is_local, [c], "left")
     return out.select([col(c) for c in df.columns] + [col(c + suffix) for c in columns])
 
 
 def frequency_dictionary(df: DataFrame, columns: list[str]) -> DataFrame:
+    """See :func:`frequency_dictionary_table`; returns the table only."""
+    return frequency_dictionary_table(df, columns)[0]
+
+
+def frequency_dictionary_table(df: DataFrame, columns: list[str]) -> tuple[DataFrame, bool]:
     """``(column_name, original_value, label_after_encoding)``: per column,
     values ranked by row count descending, ties by text ascending; the code
     is rank - 1 as a double.
@@ -148,20 +160,25 @@ def frequency_dictionary(df: DataFrame, columns: list[str]) -> DataFrame:
             position = 0 if r["column_name"] != current else position + 1
             current = r["column_name"]
             out.append((r["column_name"], r["original_value"], float(position)))
-        return df.sparkSession.createDataFrame(out, schema)
+        return df.sparkSession.createDataFrame(out, schema), True
     ranked = add_row_index(counts.withColumn("__neg", -F.col("count")),
                            ["column_name", "__neg", "original_value"], "__idx")
     firsts = ranked.groupBy("column_name").agg(F.min("__idx").alias("__first"))
     return (join_small(ranked, firsts, ["column_name"], "inner")
             .select("column_name", "original_value",
-                    (F.col("__idx") - F.col("__first")).cast("double").alias("label_after_encoding")))
+                    (F.col("__idx") - F.col("__first")).cast("double").alias("label_after_encoding"))), False
 
 
-def apply_dictionary(df: DataFrame, dictionary: DataFrame, columns: list[str]) -> DataFrame:
-    """Replace each listed column by its code from a frequency dictionary."""
+def apply_dictionary(df: DataFrame, dictionary: DataFrame, columns: list[str],
+                     is_local: bool | None = None) -> DataFrame:
+    """Replace each listed column by its code from a frequency dictionary;
+    ``is_local`` says the dictionary is already a collected local table
+    (None: check its size here)."""
+    if is_local is None:
+        dictionary, is_local = small_table(dictionary)
     out = df
     for c in columns:
         codes = dictionary.where(F.col("column_name") == F.lit(c)).select(
             F.col("original_value").alias(c), F.col("label_after_encoding").alias(f"__code_{c}"))
-        out = join_small(out, codes, [c], "left")
+        out = join_table(out, codes, is_local, [c], "left")
     return out.select([F.col(f"__code_{c}").alias(c) if c in columns else col(c) for c in df.columns])

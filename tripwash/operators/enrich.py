@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripwash.functions.columns import col, quoted
 from tripwash.functions.text import mentions_unknown
-from tripwash.operators.stats import join_small
+from tripwash.operators.stats import join_small, join_table, small_table
 
 # Sentinel coordinates: an unknown place, and a lookup that found nothing.
 UNKNOWN_PLACE = (360.0, 360.0)
@@ -77,13 +77,13 @@ def geocode(trips: DataFrame, gazetteer: DataFrame,
     gazetteer is reduced to one row per location first, so the joins never
     add or drop trips.
     """
-    cache = one_per_location(gazetteer)
+    cache, is_local = small_table(one_per_location(gazetteer))
     out = trips
     added = []
     for loc, (lat_name, lon_name) in targets.items():
         coords = cache.select(F.col("location").alias(loc), F.col("latitude").alias(f"__lat_{loc}"),
                               F.col("longitude").alias(f"__lon_{loc}"))
-        out = join_small(out, coords, [loc], "left")
+        out = join_table(out, coords, is_local, [loc], "left")
         lat, lon = _fallback(col(loc), F.col(f"__lat_{loc}"), F.col(f"__lon_{loc}"))
         added += [lat.alias(lat_name), lon.alias(lon_name)]
     return out.select([col(c) for c in trips.columns] + added)

@@ -142,6 +142,7 @@ class GreenCleaning:
         medians, medians_local = small_table(impute.group_medians(base, "extra", GROUP_KEYS,
                                                                   "__extra_median"))
         modes = {c: a[f"mode_{i}"] for i, c in enumerate(mode_cols)}
+        self.fitted_modes = modes
         tip_b, dist_b, toll_b = (bounds_from(a, "tip", 3), bounds_from(a, "dist", 5),
                                  bounds_from(a, "toll", 3))
         tax_median, toll_mode = a["tax_median"], a["toll_mode"]
@@ -251,7 +252,7 @@ class GreenCleaning:
     def audit_lookup(self) -> DataFrame:
         """The 17-row audit table: constant fills, mode fills, bin labels
         and flag codes."""
-        return audit_lookup_from(self.base())
+        return audit_lookup_from(self.base(), getattr(self, "fitted_modes", None))
 
     def parameter_table(self) -> DataFrame:
         return self.spark.createDataFrame(self.parameters, PARAMETER_SCHEMA)
@@ -270,10 +271,12 @@ class GreenCleaning:
         return out
 
 
-def audit_lookup_from(base: DataFrame) -> DataFrame:
+def audit_lookup_from(base: DataFrame, fitted: dict | None = None) -> DataFrame:
     """Audit rows for the fills, bins and codes the cleaning applies; the
-    modes are those of ``base`` (deduplicated, corrected, in the month)."""
-    fitted = impute.modes(base, ["payment_type", "passenger_count", "store_and_fwd_flag"])
+    modes are those of ``base`` (deduplicated, corrected, in the month),
+    fitted here unless given."""
+    if fitted is None:
+        fitted = impute.modes(base, ["payment_type", "passenger_count", "store_and_fwd_flag"])
 
     def text(v) -> str | None:
         return None if v is None else str(v)

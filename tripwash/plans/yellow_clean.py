@@ -155,8 +155,8 @@ def frequency_encode(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     frequency code; returns the encoded table and the code lookup."""
     df = impute.fill_string_unknown(df)
     text_cols = string_columns(df)
-    dictionary = encode.frequency_dictionary(df, text_cols)
-    return encode.apply_dictionary(df, dictionary, text_cols), dictionary
+    dictionary, is_local = encode.frequency_dictionary_table(df, text_cols)
+    return encode.apply_dictionary(df, dictionary, text_cols, is_local), dictionary
 
 
 def frequency_label_encode(spark: SparkSession, base_dir: str) -> DataFrame:
