@@ -120,28 +120,29 @@ def top_weekend_routes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def yellow_reports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The six yellow answers in one long table (report, label, value),
-    computed from one persisted copy of the basically cleaned trips and
-    saved together."""
-    cleaned = yellow_basic_clean(spark, base_dir).persist()
-    try:
-        parts = []
-        for name, report in YELLOW_REPORTS.items():
-            out = report(cleaned)
-            label_cols = [c for c in out.columns if c not in _VALUE_COLUMNS]
-            value_col = [c for c in out.columns if c in _VALUE_COLUMNS][0]
-            label = (F.concat_ws(" to ", *[F.col(c).cast("string") for c in label_cols])
-                     if label_cols else F.lit(""))
-            parts.append(out.select(F.lit(name).alias("report"), label.alias("label"),
-                                    F.col(value_col).cast("double").alias("value")))
-        result = parts[0]
-        for p in parts[1:]:
-            result = result.unionByName(p)
-        target = fresh_work_dir(spark, "yellow_reports")
-        result.write.parquet(target)
-    finally:
-        cleaned.unpersist()
-    return spark.read.parquet(target)
+    """The six yellow answers in one long table (report, label, value).
+
+    The basically cleaned trips are written once as a parquet stage, so the
+    six reports read it (only the columns each needs) instead of repeating
+    the key deduplication; the answers are saved together and read back.
+    """
+    run_dir = fresh_work_dir(spark, "yellow_reports")
+    cleaned = files.reuse_stage_output(spark, f"{run_dir}/cleaned",
+                                       lambda: yellow_basic_clean(spark, base_dir))
+    parts = []
+    for name, report in YELLOW_REPORTS.items():
+        out = report(cleaned)
+        label_cols = [c for c in out.columns if c not in _VALUE_COLUMNS]
+        value_col = [c for c in out.columns if c in _VALUE_COLUMNS][0]
+        label = (F.concat_ws(" to ", *[F.col(c).cast("string") for c in label_cols])
+                 if label_cols else F.lit(""))
+        parts.append(out.select(F.lit(name).alias("report"), label.alias("label"),
+                                F.col(value_col).cast("double").alias("value")))
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    result.write.parquet(f"{run_dir}/answers")
+    return spark.read.parquet(f"{run_dir}/answers")
 
 
 _VALUE_COLUMNS = {"avg_fare_amount", "avg_trip_distance", "trip_count", "avg_total_amount",
