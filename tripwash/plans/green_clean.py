@@ -24,7 +24,6 @@ the columns it needs.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +39,7 @@ from tripwash.operators.stats import (bounds_from, join_table, moment_aggs, one_
 from tripwash.plans.periods import period_bounds
 from tripwash.session import fresh_work_dir
 from tripwash.sources import files
-from tripwash.sources.schemas import (AUDIT_LOOKUP_SCHEMA, CLEAN_PAYMENT_TYPES, GREEN_MEASURES,
+from tripwash.sources.schemas import (AUDIT_LOOKUP_SCHEMA, CLEAN_PAYMENT_TYPES,
                                       RATE_TYPES, TOTAL_PARTS, TRIP_TYPES, VENDORS)
 from tripwash.sources.tables import green_raw, read_table
 

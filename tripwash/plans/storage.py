@@ -89,7 +89,7 @@ def publish_if_absent(spark: SparkSession, trips: DataFrame, lookup: DataFrame |
     lookup into catalog tables, each only if absent; returns the trips
     table as it stands."""
     if not spark.catalog.tableExists(trips_table):
-        indexed = add_row_index(trips, ["trip_index"] if "trip_index" in trips.columns else trips.columns[:1])
+        indexed = add_row_index(trips, ["trip_index"], "index")
         files.save_table_if_absent(indexed.select("index", *trips.columns), trips_table,
                                    f"{root}/{trips_table}")
     if lookup is not None:
