@@ -152,3 +152,10 @@ def test_outlier_audit_equals_the_separate_detectors(spark, data_root, folder):
         df, "extra", ["rate_type", "payment_type"], 3).collect())
     expected["fare_amount"] = outliers.detect_regression(df, "trip_distance", "fare_amount", 0.8).first().outliers
     assert dict(quality.outlier_audit(spark, base).collect()) == expected
+
+
+def test_stage_row_counts_match_the_cleaned_table(spark, sf, cleaning):
+    _, trips = cleaning
+    counts = {r.step: r for r in quality.green_stage_row_counts(spark, sf).collect()}
+    assert counts["repairs_and_encoding"].rows_out == trips.count()
+    assert counts["dedup_rows"].rows_out == counts["keep_period"].rows_in

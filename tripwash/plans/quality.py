@@ -179,3 +179,39 @@ YELLOW_DEFECT_COUNTS_SQL = " UNION ALL ".join(
        f"SELECT 'dropoff_before_pickup', count(*) FROM {_Y_DISTINCT} WHERE tpep_dropoff_datetime < tpep_pickup_datetime",
        f"SELECT 'unknown_text', count(*) FROM {_Y_DISTINCT} WHERE "
        + " OR ".join(f"coalesce(contains(lower({c}), 'unknown'), false)" for c in YELLOW_TEXT_COLUMNS)])
+
+
+def stage_row_counts(df: DataFrame, ts: str, start, end) -> DataFrame:
+    """Rows entering and leaving each row-dropping step of the green
+    cleaning, from one grouped pass over the distinct rows: the exact-repeat
+    removal, then the month filter.  Later steps repair values and keep
+    every row, so the cleaned table has the month filter's output count."""
+    counted = df.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__copies"))
+    in_period = F.coalesce(in_window(col(ts), start, end), F.lit(False))
+    row = one_row(counted.agg(F.sum("__copies").alias("raw"), F.count(F.lit(1)).alias("distinct"),
+                              F.count_if(in_period).alias("kept")))
+    raw, distinct, kept = (int(row[k] or 0) for k in ("raw", "distinct", "kept"))
+    rows = [("dedup_rows", raw, distinct, raw - distinct),
+            ("keep_period", distinct, kept, distinct - kept),
+            ("repairs_and_encoding", kept, kept, 0)]
+    return df.sparkSession.createDataFrame(rows, "step string, rows_in bigint, rows_out bigint, dropped bigint")
+
+
+def green_stage_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row accounting of the green cleaning's steps for the raw month."""
+    df = _parsed(spark, base_dir)
+    start, end = period_bounds(df, PICKUP)
+    return stage_row_counts(df, PICKUP, start, end)
+
+
+GREEN_STAGE_ROW_COUNTS_SQL = """WITH p AS (SELECT * REPLACE (
+  strptime(lpep_pickup_datetime, '%Y-%m-%d %H:%M:%S') AS lpep_pickup_datetime,
+  strptime(lpep_dropoff_datetime, '%Y-%m-%d %H:%M:%S') AS lpep_dropoff_datetime) FROM green_trips),
+per AS (SELECT date_trunc('month', lpep_pickup_datetime) s FROM p WHERE lpep_pickup_datetime IS NOT NULL
+  GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1),
+c AS (SELECT (SELECT count(*) FROM p) AS raw, (SELECT count(*) FROM (SELECT DISTINCT * FROM p)) AS dist,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM p), per WHERE lpep_pickup_datetime >= s
+     AND lpep_pickup_datetime < s + INTERVAL 1 MONTH) AS kept)
+SELECT 'dedup_rows' AS step, raw AS rows_in, dist AS rows_out, raw - dist AS dropped FROM c
+UNION ALL SELECT 'keep_period', dist, kept, dist - kept FROM c
+UNION ALL SELECT 'repairs_and_encoding', kept, kept, 0 FROM c"""
