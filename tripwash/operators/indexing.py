@@ -6,9 +6,11 @@ partition.  Instead the table is range-partitioned on the order key and
 sorted within partitions; one small job counts rows per partition, the
 per-partition start offsets (one number per partition) are broadcast, and
 each row's number is its partition's offset plus its position inside the
-partition.  The partitioned copy is checkpointed to the shared checkpoint
-folder first, so both passes see the same partitioning and a lost executor
-cannot reshuffle rows between them.
+partition.  The partitioned copy, with each row's partition and position,
+is first written as parquet under the shared folder (columnar and
+compressed, which matters when numbering a whole table), so both passes
+read the same placement and a lost executor cannot reshuffle rows between
+them.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwash.functions.columns import col
-from tripwash.session import ensure_checkpoint_dir
+from tripwash.session import fresh_work_dir
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
@@ -30,13 +32,14 @@ def add_row_index(df: DataFrame, order: list[str], name: str = "index",
     unique order for a repeatable numbering.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [col(c) for c in order]
     placed = (df.repartitionByRange(n_parts, *order_cols).sortWithinPartitions(*order_cols)
               .withColumn("__part", F.spark_partition_id())
               .withColumn("__pos", F.monotonically_increasing_id()))
-    placed = placed.checkpoint(eager=True)
+    target = fresh_work_dir(spark, "row_index")
+    placed.write.parquet(target)
+    placed = spark.read.parquet(target)
     # one small row per partition: its start offset is the running total
     # of the sizes before it
     sizes = sorted((r["__part"], r["__size"]) for r in
