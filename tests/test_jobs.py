@@ -159,3 +159,25 @@ def test_stage_row_counts_match_the_cleaned_table(spark, sf, cleaning):
     counts = {r.step: r for r in quality.green_stage_row_counts(spark, sf).collect()}
     assert counts["repairs_and_encoding"].rows_out == trips.count()
     assert counts["dedup_rows"].rows_out == counts["keep_period"].rows_in
+
+
+def test_hot_copies_are_collapsed_before_the_stateful_check(spark, sf, scratch):
+    raw = spark.read.parquet(f"{sf}/green_trips.parquet")
+    in_month = raw.where(F.col("lpep_pickup_datetime").startswith("2029-12"))
+    hot = in_month.limit(1)
+    source = f"{scratch}/hot_arrivals"
+
+    def copies(df, n):
+        return df.select("*", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("k")).drop("k")
+
+    in_month.limit(200).unionByName(copies(hot, 300)).write.parquet(f"{source}/a")
+    copies(hot, 50).write.parquet(f"{source}/b")
+    out, ck = f"{scratch}/hot_out", f"{scratch}/hot_ck"
+    q = ingest.start_trip_ingest(ingest.trip_stream(spark, source + "/*", max_files_per_trigger=1),
+                                 (2029, 12), out, ck)
+    q.awaitTermination()
+    staged = spark.read.parquet(f"{ck}/batch_distinct")
+    per_batch = staged.groupBy("batch_id", *[c for c in staged.columns if c != "batch_id"]).count()
+    assert per_batch.where("count > 1").count() == 0
+    result = spark.read.parquet(out)
+    assert result.count() == result.distinct().count() == in_month.limit(200).unionByName(hot).distinct().count()

@@ -11,12 +11,21 @@ is written twice.
 
 No watermark is used on purpose: a late row must still be counted, so the
 repeat check has to remember every row it has seen.
+
+Streaming deduplication sends every copy of a row to the state partition
+of that row, with no map-side combine.  So that a hot group of copies
+(which may be a large share of a micro-batch) never lands on one task, the
+jobs first collapse copies within each micro-batch with a batch
+``dropDuplicates`` (partial aggregation before the shuffle) into a staging
+table, one idempotent partition per batch; the stateful cross-batch check
+then sees at most one copy per batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tripwash.functions.dates import in_window, month_window
 from tripwash.operators import clean
@@ -24,6 +33,7 @@ from tripwash.plans.green_clean import DROPOFF, PICKUP
 from tripwash.plans.green_raw_jobs import IN_PERIOD_ROWS_SQL, PARSED_TIMESTAMPS_SQL
 from tripwash.plans.periods import dominant_month
 from tripwash.session import fresh_work_dir
+from tripwash.sources import fs
 from tripwash.sources.schemas import GREEN_RAW_SCHEMA
 from tripwash.sources.tables import normalize_names
 
@@ -40,18 +50,61 @@ def trip_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
     return clean.parse_timestamps(raw, [PICKUP, DROPOFF])
 
 
+def _write_batch_distinct(stage_dir: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Rewriting this batch's own partition makes a replay idempotent.
+        (batch.dropDuplicates().withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(stage_dir))
+    return write
+
+
+def start_batch_distinct(stream: DataFrame, stage_dir: str, checkpoint_dir: str,
+                         available_now: bool = True):
+    """Collapse exact copies within each micro-batch into ``stage_dir``."""
+    writer = (stream.writeStream.foreachBatch(_write_batch_distinct(stage_dir))
+              .option("checkpointLocation", checkpoint_dir))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def staged_stream(spark: SparkSession, stage_dir: str, schema) -> DataFrame:
+    """The per-batch distinct rows as a stream (the batch column dropped)."""
+    staged = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
+    return spark.readStream.schema(staged).parquet(stage_dir).drop("batch_id")
+
+
 def start_trip_ingest(stream: DataFrame, period: tuple[int, int], output_dir: str,
                       checkpoint_dir: str, available_now: bool = True):
     """Keep the month's trips, drop repeats across the stream and append
-    new rows to a parquet table (exactly-once file sink)."""
+    new rows to a parquet table (exactly-once file sink).
+
+    Runs as two queries: per-batch distinct rows into a staging table under
+    ``checkpoint_dir``, then the stateful cross-batch repeat check over the
+    staged rows.  Returns the second query after the first finished (with
+    ``available_now``) or started.
+    """
+    spark = stream.sparkSession
     start, end = month_window(*period)
-    kept = stream.where(in_window(F.col(PICKUP), start, end)).dropDuplicates()
+    schema = stream.schema
+    stage_dir = f"{checkpoint_dir}/batch_distinct"
+    first = start_batch_distinct(stream.where(in_window(F.col(PICKUP), start, end)), stage_dir,
+                                 f"{checkpoint_dir}/batch_distinct_progress", available_now)
+    if available_now:
+        first.awaitTermination()
+        if not _has_files(spark, stage_dir):
+            return first
+    kept = staged_stream(spark, stage_dir, schema).dropDuplicates()
     writer = (kept.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint_dir))
+              .option("checkpointLocation", f"{checkpoint_dir}/ingest_progress"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start(output_dir)
 
 
+def _has_files(spark: SparkSession, path: str) -> bool:
+    return fs.exists(spark, path)
+
+
 def _write_increments(output_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         # Rewriting this batch's own partition makes a replay after a
@@ -67,10 +120,20 @@ def _write_increments(output_dir: str):
 def start_daily_counts(stream: DataFrame, increments_dir: str, checkpoint_dir: str,
                        available_now: bool = True):
     """Count distinct trips per pickup date as rows arrive; each micro-batch
-    appends per-date increments of its newly seen rows."""
-    fresh = stream.dropDuplicates()
+    appends per-date increments of its newly seen rows (after the same
+    per-batch collapse of copies as :func:`start_trip_ingest`)."""
+    spark = stream.sparkSession
+    schema = stream.schema
+    stage_dir = f"{checkpoint_dir}/batch_distinct"
+    first = start_batch_distinct(stream, stage_dir, f"{checkpoint_dir}/batch_distinct_progress",
+                                 available_now)
+    if available_now:
+        first.awaitTermination()
+        if not _has_files(spark, stage_dir):
+            return first
+    fresh = staged_stream(spark, stage_dir, schema).dropDuplicates()
     writer = (fresh.writeStream.foreachBatch(_write_increments(increments_dir))
-              .option("checkpointLocation", checkpoint_dir))
+              .option("checkpointLocation", f"{checkpoint_dir}/count_progress"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
