@@ -580,7 +580,7 @@ def green_raw_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return _parsed(spark, base_dir)
 
 
-# ---------------------------------------------------------------- reference SQL for profiles and repairs
+# ---------------------------------------------------------------- SQL statements of profile and repair results
 
 _RAW_COLUMNS = [f.name for f in GREEN_RAW_SCHEMA.fields]
 

@@ -109,7 +109,7 @@ def green_publish_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish_if_absent(spark, trips, lookup, *names, root)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the results
 
 RAW_GREEN_SQL = "SELECT * FROM green_trips"
 RAW_YELLOW_SQL = "SELECT * FROM yellow_trips"

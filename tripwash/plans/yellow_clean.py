@@ -188,7 +188,7 @@ def yellow_clean_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run_dir}/trips")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the results
 
 _TEXT = ["vendor", "pu_location", "do_location", "rate_type", "store_and_fwd_flag", "payment_type"]
 

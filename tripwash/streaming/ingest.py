@@ -170,7 +170,7 @@ def streaming_daily_trip_counts(spark: SparkSession, base_dir: str) -> DataFrame
     return daily_counts_table(spark, f"{run_dir}/increments")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the results
 
 DISTINCT_IN_PERIOD_SQL = "SELECT DISTINCT * FROM (" + IN_PERIOD_ROWS_SQL + ")"
 
