@@ -323,3 +323,31 @@ ZONE_TRIP_SUMMARY_SQL = """SELECT pu_location, count(*) AS trips,
   100.0 * count(*) / sum(count(*)) OVER () AS trip_share_percent, avg(fare_amount) AS avg_fare,
   avg(tip_amount) AS avg_tip, avg(trip_distance) AS avg_distance, avg(total_amount) AS avg_total
 FROM green_trips_clean GROUP BY pu_location"""
+
+
+def tip_share_by_hour_report(df: DataFrame) -> DataFrame:
+    """Per pickup hour and payment type: trips, mean tip, mean fare, and the
+    tip as a percentage of the fare (summed tips over summed fares of the
+    rows with a positive fare and a known tip, so a zero fare never divides;
+    null where no such row).  One grouped aggregate with map-side partial
+    aggregation over at most 24 x 5 groups, so a busy hour costs no shuffle
+    beyond its partial sums."""
+    priced = (F.col("fare_amount") > F.lit(0.0)) & F.col("tip_amount").isNotNull()
+    tips = F.sum(F.when(priced, F.col("tip_amount")))
+    fares = F.sum(F.when(priced, F.col("fare_amount")))
+    return (df.groupBy(F.hour(PICKUP).alias("pickup_hour"), decoded_payment().alias("payment_type"))
+            .agg(F.count(F.lit(1)).alias("trips"), F.avg("tip_amount").alias("avg_tip"),
+                 F.avg("fare_amount").alias("avg_fare"),
+                 (F.lit(100.0) * tips / fares).alias("tip_share_percent")))
+
+
+def tip_share_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of the fare riders tip, by hour of day, card and cash apart."""
+    return tip_share_by_hour_report(green_clean(spark, base_dir))
+
+
+TIP_SHARE_BY_HOUR_SQL = """SELECT hour(lpep_pickup_datetime) AS pickup_hour, """ + _PAYMENT_CASE_SQL + """ AS payment_type,
+  count(*) AS trips, avg(tip_amount) AS avg_tip, avg(fare_amount) AS avg_fare,
+  100.0 * sum(CASE WHEN fare_amount > 0 AND tip_amount IS NOT NULL THEN tip_amount END)
+        / sum(CASE WHEN fare_amount > 0 AND tip_amount IS NOT NULL THEN fare_amount END) AS tip_share_percent
+FROM green_trips_clean GROUP BY 1, 2"""
