@@ -11,7 +11,7 @@ from tripwash.functions.dates import iso_week, iso_week_range, is_weekend_label,
 from tripwash.functions.numbers import round_half_even
 from tripwash.operators import clean, encode, enrich, impute, outliers, profile
 from tripwash.operators.indexing import add_row_index
-from tripwash.plans.green_reports import longest_trips_report
+from tripwash.plans.green_reports import longest_trips_report, tip_share_by_hour_report
 from tripwash.sources import files
 from tripwash.sources.tables import normalize_names
 
@@ -299,3 +299,25 @@ def test_large_group_table_path_repairs_the_same(spark, no_broadcast):
     df = spark.createDataFrame(rows, "rate_type string, payment_type string, extra double")
     out, _ = outliers.repair_group_median(df, "extra", ["rate_type", "payment_type"], 3)
     assert sorted(r.extra for r in out.collect()) == [1.0] * 31 + [50.0]
+
+
+def test_tip_share_skips_free_rides_and_unknown_tips(spark):
+    t = dt.datetime
+    cols = ("lpep_pickup_datetime timestamp, fare_amount double, tip_amount double, "
+            "payment_type_cash int, payment_type_credit_card int, payment_type_no_charge int, "
+            "payment_type_dispute int")
+    df = spark.createDataFrame([
+        (t(2029, 12, 1, 8, 5), 10.0, 2.0, 0, 1, 0, 0),
+        (t(2029, 12, 1, 8, 40), 30.0, 4.0, 0, 1, 0, 0),
+        (t(2029, 12, 2, 8, 0), 0.0, 5.0, 0, 1, 0, 0),
+        (t(2029, 12, 2, 8, 1), 20.0, None, 0, 1, 0, 0),
+        (t(2029, 12, 1, 8, 10), 0.0, 0.0, 1, 0, 0, 0),
+        (None, 10.0, 1.0, None, None, None, None),
+    ], cols)
+    got = {(r.pickup_hour, r.payment_type): r for r in tip_share_by_hour_report(df).collect()}
+    card = got[(8, "Credit Card")]
+    assert card.trips == 4 and card.tip_share_percent == pytest.approx(15.0)
+    assert card.avg_tip == pytest.approx(11.0 / 3) and card.avg_fare == pytest.approx(15.0)
+    assert got[(8, "Cash")].tip_share_percent is None
+    assert got[(None, "Unknown")].tip_share_percent == pytest.approx(10.0)
+    assert len(got) == 3
