@@ -29,7 +29,8 @@ WIDTH = 5
 PERCENT = 75
 GROUPS = 32
 FANOUT = 8
-NAMES_PER_RANGE = 1_000_000
+NAMES_PER_RANGE = 4_000_000
+LEAST_RANGES = 16
 FAMILY_PART = 2_000
 COMMON = 255
 
@@ -114,10 +115,16 @@ def _shared_shingles(df: DataFrame, text: str, ranges: int) -> DataFrame:
         prints, sizes, counts = joined("prints", np.int64), joined("sizes", np.int32), joined("counts", np.int32)
         names = _lengthen(joined("names", np.uint8))
         sets, first, codes = np.unique(prints, return_index=True, return_inverse=True)
-        owner = np.repeat(codes, counts)
+        owner = np.repeat(codes.astype(np.int32), counts)
+        order = np.argsort(names)
+        names = names[order]
+        again = np.zeros(len(names) + 1, bool)
+        again[1:-1] = names[1:] == names[:-1]
+        again = again[1:] | again[:-1]
+        names, owner = names[again], owner[order[again]]
         order = np.lexsort((owner, names))
         names, owner = names[order], owner[order]
-        new = np.ones(len(names), bool)
+        new = np.ones(len(names), bool)  # a set sent by two slices counts once
         new[1:] = (names[1:] != names[:-1]) | (owner[1:] != owner[:-1])
         names, owner = names[new], owner[new]
         _, code, spread = np.unique(names, return_inverse=True, return_counts=True)
@@ -298,7 +305,7 @@ def similar_documents(df: DataFrame, text: str = "text", key: str = "doc_id") ->
     """
     docs = written(_describe(df, text, key), "shingle_sizes")
     total = docs.agg(F.sum("n_shingles")).first()[0] or 0
-    sets = written(_linkable(_shared_shingles(df, text, max(1, -(-total // NAMES_PER_RANGE)))), "linkable_sets")
+    sets = written(_linkable(_shared_shingles(df, text, max(LEAST_RANGES, -(-total // NAMES_PER_RANGE)))), "linkable_sets")
     components = connected_components(_links(sets)).withColumnRenamed("component", "family")
     placed = (docs.join(components, F.col("print") == F.col("node"), "left")
               .withColumn("family", F.coalesce("family", "print")))
