@@ -11,6 +11,9 @@ distance from their starts:
    matched.  They are named by the full length, sorted in turn, and equal
    neighbours are repeats.
 
+Texts of which an exact copy stands elsewhere need no search; only the first
+of them is named, for others to be compared with.
+
 Names travel between workers as packed arrays, dealt by ranges of names.
 """
 
@@ -57,6 +60,12 @@ class _Block:
         self.bounds = bounds
         self.id = row["block"]
 
+    def whole(self, texts: list[int]) -> np.ndarray:
+        """Mask of the bytes of some texts."""
+        chosen = np.zeros(len(self.bounds) - 1, bool)
+        chosen[texts] = True
+        return np.repeat(chosen, np.diff(self.bounds))
+
     def limits(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and end of the text around each position."""
         text = np.searchsorted(self.bounds, positions, "right") - 1
@@ -65,19 +74,34 @@ class _Block:
 
 def _blocks(df: DataFrame, text: str, key: str) -> DataFrame:
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", compression_level=6)
         number = TaskContext.get().partitionId() << 33
         for batch in slices(batches, text):
             texts = Texts(batch.column(text))
+            prints = [hashlib.md5(texts.data[start:end]).digest()
+                      for start, end in zip(texts.bounds[:-1].tolist(), texts.bounds[1:].tolist())]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([number]), pa.array([batch.column(key).to_pylist()], pa.list_(batch.column(key).type)),
                  pa.array([texts.bounds.astype(np.int64).tobytes()]), pa.array([len(texts.data)]),
-                 pa.array([pa.compress(texts.data.tobytes(), "zstd", asbytes=True)], pa.binary())],
-                ["block", "keys", "bounds", "n_bytes", "data"])
+                 pa.array([prints], pa.list_(pa.binary())),
+                 pa.array([codec.compress(texts.data.tobytes(), asbytes=True)], pa.binary())],
+                ["block", "keys", "bounds", "n_bytes", "prints", "data"])
             number += 1
 
     kind = df.schema[key].dataType.simpleString()
     return df.select(key, text).mapInArrow(
-        store, f"block long, keys array<{kind}>, bounds binary, n_bytes long, data binary")
+        store, f"block long, keys array<{kind}>, bounds binary, n_bytes long, prints array<binary>, data binary")
+
+
+def _copies(blocks: DataFrame) -> DataFrame:
+    """(block, copied, later): the numbers of the texts in a block that have
+    an exact copy somewhere, and of those that are not the first of them."""
+    texts = blocks.select("block", F.posexplode("prints").alias("text", "print"))
+    first = (texts.groupBy("print").agg(F.count("*").alias("n"), F.min(F.struct("block", "text")).alias("first"))
+             .where("n > 1"))
+    later = F.when(F.struct("block", "text") != F.col("first"), F.col("text"))
+    return (texts.join(first, "print").groupBy("block")
+            .agg(F.collect_list("text").alias("copied"), F.collect_list(later).alias("later")))
 
 
 def _deal(block: int, positions: np.ndarray, names: np.ndarray, ranges: int, width: int) -> Iterator[dict]:
@@ -171,7 +195,7 @@ def remove_repeats(df: DataFrame, text: str = "text", key: str = "doc_id", lengt
                 inside = np.arange(len(block.data)) - np.repeat(block.bounds[:-1], sizes)
                 at = np.flatnonzero(chosen[inside % modulus] & (inside + core <= np.repeat(sizes, sizes)))
                 names = Fingerprints(block.data).of(at, at + core)
-                yield pa.RecordBatch.from_pylist(list(_deal(block.id, at, names, sampled_ranges, 6)), _DEALT)
+                yield pa.RecordBatch.from_pylist(list(_deal(block.id, at, names, sampled_ranges, short)), _DEALT)
 
     def deal_remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,7 +207,7 @@ def remove_repeats(df: DataFrame, text: str = "text", key: str = "doc_id", lengt
                 change = np.zeros(len(block.data) + 1, np.int32)
                 np.add.at(change, first[some], 1)
                 np.subtract.at(change, last[some] + 1, 1)
-                at = np.flatnonzero(np.cumsum(change[:-1]))
+                at = np.flatnonzero((np.cumsum(change[:-1]) > 0) & ~block.whole(row["later"] or []))
                 names = Fingerprints(block.data).of(at, at + length)
                 yield pa.RecordBatch.from_pylist(list(_deal(block.id, at, names, remaining_ranges, 8)), _DEALT)
 
@@ -195,6 +219,7 @@ def remove_repeats(df: DataFrame, text: str = "text", key: str = "doc_id", lengt
                 np.add.at(change, found, 1)
                 np.subtract.at(change, found + length, 1)
                 gone = np.cumsum(change[:-1]) > 0
+                gone |= block.whole([k for k in row["copied"] or [] if block.bounds[k + 1] - block.bounds[k] >= length])
                 rows = []
                 for start, end in zip(block.bounds[:-1].tolist(), block.bounds[1:].tolist()):
                     lost = gone[start:end]
@@ -207,14 +232,20 @@ def remove_repeats(df: DataFrame, text: str = "text", key: str = "doc_id", lengt
                         zip(*rows), [pa.int64()] * 3 + [pa.string(), pa.binary()]))],
                     [key, "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    sampled_ranges = ranges_for(total * len(residues) / modulus)
+    n_sampled = total * len(residues) / modulus
+    sampled_ranges = ranges_for(n_sampled)
+    # a chance match of samples costs some work in the second pass, not a wrong
+    # result, so their names need only eight bits more than it takes to count them
+    short = min(8, max(5, (int(n_sampled).bit_length() + 15) // 8))
     packed = "part int, block long, positions binary, names binary"
-    sampled = written(_repeated(blocks.mapInArrow(deal_sampled, packed), 6), "repeated_samples")
+    sampled = written(_repeated(blocks.mapInArrow(deal_sampled, packed), short), "repeated_samples")
     matched = sampled.agg(F.sum("n_found")).first()[0] or 0
     remaining_ranges = ranges_for(min(total, 2 * matched * modulus / len(residues)))
-    repeated = _repeated(blocks.join(sampled, "block").mapInArrow(deal_remaining, packed), 8)
+    copies = written(_copies(blocks), "copied_texts")
+    search = sampled.join(copies, "block", "left")
+    repeated = _repeated(blocks.drop("prints").join(search, "block").mapInArrow(deal_remaining, packed), 8)
     kind = df.schema[key].dataType.simpleString()
-    return blocks.join(repeated, "block", "left").mapInArrow(
+    return blocks.drop("prints").join(repeated.join(copies, "block", "full"), "block", "left").mapInArrow(
         remove, f"`{key}` {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
 
