@@ -22,8 +22,3 @@ def round_half_even_value(x: float | None, digits: int) -> float | None:
         return None
     scale = float(10 ** digits)
     return round(x * scale) / scale
-
-
-def safe_ratio(numerator: Column, denominator: Column) -> Column:
-    """Division that yields null instead of failing on a zero divisor."""
-    return F.try_divide(numerator, denominator)

@@ -43,10 +43,10 @@ def gazetteer_misses(trips: DataFrame, gazetteer: DataFrame, columns: list[str])
         gazetteer.select("location"), "location", "left_anti")
 
 
-def _fallback(location: Column, lat: Column, lon: Column) -> tuple[Column, Column]:
-    unknown = mentions_unknown(location)
-    return (F.when(unknown, F.lit(UNKNOWN_PLACE[0])).otherwise(F.coalesce(lat, F.lit(UNRESOLVED[0]))),
-            F.when(unknown, F.lit(UNKNOWN_PLACE[1])).otherwise(F.coalesce(lon, F.lit(UNRESOLVED[1]))))
+def _sentinel(location: Column, axis: int) -> Column:
+    """What a place without coordinates gets: one value when its name
+    mentions 'unknown', another when a lookup found nothing."""
+    return F.when(mentions_unknown(location), F.lit(UNKNOWN_PLACE[axis])).otherwise(F.lit(UNRESOLVED[axis]))
 
 
 def resolve_misses(misses: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -54,8 +54,10 @@ def resolve_misses(misses: DataFrame, candidates: DataFrame) -> DataFrame:
     name mentions 'unknown'; else the resolver's answer; else (0, 0),
     recording the failed lookup."""
     joined = join_small(misses, one_per_location(candidates), ["location"], "left")
-    lat, lon = _fallback(F.col("location"), F.col("latitude"), F.col("longitude"))
-    return joined.select("location", lat.alias("latitude"), lon.alias("longitude"))
+    place, known = F.col("location"), ~F.coalesce(mentions_unknown(F.col("location")), F.lit(False))
+    return joined.select("location", *[
+        F.coalesce(F.when(known, F.col(name)), _sentinel(place, axis)).alias(name)
+        for axis, name in enumerate(("latitude", "longitude"))])
 
 
 def grow_gazetteer(gazetteer: DataFrame, trips: DataFrame, candidates: DataFrame,
@@ -84,6 +86,6 @@ def geocode(trips: DataFrame, gazetteer: DataFrame,
         coords = cache.select(F.col("location").alias(loc), F.col("latitude").alias(f"__lat_{loc}"),
                               F.col("longitude").alias(f"__lon_{loc}"))
         out = join_table(out, coords, is_local, [loc], "left")
-        lat, lon = _fallback(col(loc), F.col(f"__lat_{loc}"), F.col(f"__lon_{loc}"))
-        added += [lat.alias(lat_name), lon.alias(lon_name)]
+        added += [F.coalesce(F.col(f"__lat_{loc}"), _sentinel(col(loc), 0)).alias(lat_name),
+                  F.coalesce(F.col(f"__lon_{loc}"), _sentinel(col(loc), 1)).alias(lon_name)]
     return out.select([col(c) for c in trips.columns] + added)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType)
 
-from tripwash.functions.columns import as_text, col, quoted
+from tripwash.functions.columns import as_text, col, double_columns, quoted
 from tripwash.operators.stats import join_small, one_row
 from tripwash.session import ensure_checkpoint_dir
 
@@ -26,8 +26,11 @@ def _long_form(spark: SparkSession, rows: list[tuple], schema: StructType) -> Da
 
 
 def _text_pairs(df: DataFrame, columns: list[str], keep_nulls: bool = False) -> DataFrame:
-    """Unpivot ``columns`` into ``(column_name, value)`` with values as text."""
-    pairs = df.select([as_text(col(c)).alias(c) for c in columns]).unpivot(
+    """Unpivot ``columns`` into ``(column_name, value)`` with values as text;
+    -0.0 counts as 0.0."""
+    doubles = set(double_columns(df))
+    pairs = df.select([as_text(F.when(col(c) == 0, F.lit(0.0)).otherwise(col(c)) if c in doubles else col(c)).alias(c)
+                       for c in columns]).unpivot(
         [], [quoted(c) for c in columns], "column_name", "value")
     return pairs if keep_nulls else pairs.where(F.col("value").isNotNull())
 

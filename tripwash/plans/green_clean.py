@@ -31,12 +31,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tripwash.functions.columns import col
-from tripwash.functions.dates import iso_week, iso_week_range
+from tripwash.functions.dates import iso_week, iso_week_range, month_window
 from tripwash.functions.numbers import round_half_even, round_half_even_value
 from tripwash.operators import clean, encode, enrich, impute, outliers
 from tripwash.operators.stats import (bounds_from, join_table, moment_aggs, one_row, outside,
                                       small_table, strictly_within, within)
-from tripwash.plans.periods import period_bounds
+from tripwash.plans.periods import DEFAULT_PERIOD
 from tripwash.session import fresh_work_dir
 from tripwash.sources import files
 from tripwash.sources.schemas import (AUDIT_LOOKUP_SCHEMA, CLEAN_PAYMENT_TYPES,
@@ -74,7 +74,7 @@ class GreenCleaning:
     gazetteer: DataFrame
     candidates: DataFrame
     run_dir: str
-    period: tuple[int, int] | None = None
+    period: tuple[int, int] = DEFAULT_PERIOD
     parameters: list[tuple] = field(default_factory=list)
 
     # ------------------------------------------------------------ helpers
@@ -97,10 +97,7 @@ class GreenCleaning:
     def base(self) -> DataFrame:
         """Dedup, abs, spelling fixes, parsing, month filter, constant fills."""
         def compute() -> DataFrame:
-            # the period comes from the raw pickups: repeats cannot move the
-            # dominant month, and this avoids a second deduplication shuffle
-            start, end = period_bounds(clean.parse_timestamps(self.raw.select(PICKUP), [PICKUP]),
-                                       PICKUP, self.period)
+            start, end = month_window(*self.period)
             df = clean.dedup_rows(self.raw)
             df = clean.abs_measures(df)
             df = clean.replace_values(df, "payment_type", {"Uknown": "Unknown"})
@@ -291,7 +288,7 @@ def audit_lookup_from(base: DataFrame, fitted: dict | None = None) -> DataFrame:
 
 
 def green_cleaning(spark: SparkSession, base_dir: str, run_dir: str | None = None,
-                   period: tuple[int, int] | None = None) -> GreenCleaning:
+                   period: tuple[int, int] = DEFAULT_PERIOD) -> GreenCleaning:
     """Set up a cleaning run over the tables of ``base_dir``."""
     return GreenCleaning(
         spark=spark, raw=green_raw(spark, base_dir),

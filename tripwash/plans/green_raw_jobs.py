@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tripwash.functions.columns import col, double_columns
-from tripwash.functions.dates import iso_week, iso_week_range
+from tripwash.functions.dates import iso_week, iso_week_range, month_window
 from tripwash.operators import clean, encode, impute, outliers, profile
 from tripwash.plans.green_clean import (DISTANCE_BIN_LABELS, DROPOFF, FLAG_CODES, GROUP_KEYS, PICKUP,
                                         TOTAL_BIN_LABELS)
 from tripwash.operators.stats import within
-from tripwash.plans.periods import period_bounds
+from tripwash.plans.periods import DEFAULT_PERIOD
 from tripwash.sources.schemas import (GREEN_MEASURES, GREEN_RAW_SCHEMA, PAYMENT_TYPES, RATE_TYPES, TOTAL_PARTS,
                                       TRIP_TYPES, VENDORS)
-from tripwash.sources.tables import green_raw, read_table
+from tripwash.sources.tables import green_raw, read_parquet, read_table, table_path
 
 GREEN_TEXT_COLUMNS = ["vendor", PICKUP, DROPOFF, "store_and_fwd_flag", "rate_type", "pu_location",
                       "do_location", "payment_type", "trip_type"]
@@ -87,19 +87,16 @@ PARSED_TIMESTAMPS_SQL = """SELECT * REPLACE (
   strptime(lpep_dropoff_datetime, '%Y-%m-%d %H:%M:%S') AS lpep_dropoff_datetime)
 FROM green_trips"""
 
-# The cleaned month is the one holding most pickups.
+# The month that is cleaned unless another one is named.
 _PERIOD_CTE = """parsed AS (""" + PARSED_TIMESTAMPS_SQL + """),
 period AS (
-  SELECT date_trunc('month', lpep_pickup_datetime) AS start_ts,
-         date_trunc('month', lpep_pickup_datetime) + INTERVAL 1 MONTH AS end_ts
-  FROM parsed WHERE lpep_pickup_datetime IS NOT NULL
-  GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)"""
+  SELECT TIMESTAMP '2029-12-01' AS start_ts, TIMESTAMP '2030-01-01' AS end_ts)"""
 
 
-def keep_period(spark: SparkSession, base_dir: str) -> DataFrame:
+def keep_period(spark: SparkSession, base_dir: str, period: tuple[int, int] = DEFAULT_PERIOD) -> DataFrame:
     """Trips picked up inside the cleaned month."""
     df = _parsed(spark, base_dir)
-    start, end = period_bounds(df, PICKUP)
+    start, end = month_window(*period)
     return clean.keep_period(df, PICKUP, start, end)
 
 
@@ -108,10 +105,11 @@ SELECT parsed.* FROM parsed, period
 WHERE lpep_pickup_datetime >= start_ts AND lpep_pickup_datetime < end_ts"""
 
 
-def out_of_period_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+def out_of_period_rows(spark: SparkSession, base_dir: str,
+                       period: tuple[int, int] = DEFAULT_PERIOD) -> DataFrame:
     """Trips picked up outside the cleaned month, or without a pickup."""
     df = _parsed(spark, base_dir)
-    start, end = period_bounds(df, PICKUP)
+    start, end = month_window(*period)
     return clean.out_of_period_rows(df, PICKUP, start, end)
 
 
@@ -384,8 +382,8 @@ FROM green_trips g, b, md"""
 # ---------------------------------------------------------------- profiles
 
 def schema_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Column names, types and non-null counts of the raw file."""
-    return profile.schema_profile(read_table(spark, base_dir, "green_trips"))
+    """Column names, types and non-null counts of the raw file, as stored."""
+    return profile.schema_profile(read_parquet(spark, table_path(base_dir, "green_trips")))
 
 
 def describe_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -587,7 +585,8 @@ _RAW_COLUMNS = [f.name for f in GREEN_RAW_SCHEMA.fields]
 
 def _as_text_pairs_sql(columns: list[str]) -> str:
     return " UNION ALL ".join(
-        f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value FROM green_trips" for c in columns)
+        f"SELECT '{c}' AS column_name, CAST({c}{' + 0.0' if c in GREEN_MEASURES else ''} AS VARCHAR) AS value "
+        "FROM green_trips" for c in columns)
 
 
 SCHEMA_PROFILE_SQL = """SELECT c.column_name,

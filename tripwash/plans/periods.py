@@ -1,30 +1,6 @@
-"""The calendar month a monthly trip file is cleaned against."""
+"""The calendar month that the monthly jobs clean and report."""
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tripwash.functions.columns import col
-from tripwash.functions.dates import month_window
-
-
-def dominant_month(df: DataFrame, ts: str) -> tuple[int, int]:
-    """The (year, month) holding most timestamps: a monthly delivery is
-    named after the month most of its pickups fall in, while a few stray
-    rows lie in adjacent days or other years."""
-    row = (df.where(col(ts).isNotNull())
-           .groupBy(F.year(col(ts)).alias("y"), F.month(col(ts)).alias("m")).count()
-           .orderBy(F.desc("count"), "y", "m").first())
-    if row is None:
-        raise ValueError(f"no timestamps in {ts} to infer the period from")
-    return int(row["y"]), int(row["m"])
-
-
-def period_bounds(df: DataFrame, ts: str,
-                  period: tuple[int, int] | None = None) -> tuple[dt.datetime, dt.datetime]:
-    """``[start, end)`` of ``period``, inferred from the data when None."""
-    year, month = period or dominant_month(df, ts)
-    return month_window(year, month)
+# (year, month); every job that filters by month takes another one as ``period``
+DEFAULT_PERIOD = (2029, 12)

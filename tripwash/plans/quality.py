@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tripwash.functions.columns import col
-from tripwash.functions.dates import in_window
+from tripwash.functions.dates import in_window, month_window
 from tripwash.operators import clean, outliers
 from tripwash.operators.stats import bounds_from, join_table, moment_aggs, one_row, outside, small_table
 from tripwash.plans.green_clean import DROPOFF, PICKUP
-from tripwash.plans.periods import period_bounds
+from tripwash.plans.periods import DEFAULT_PERIOD
 from tripwash.session import fresh_work_dir
 from tripwash.sources.schemas import GREEN_MEASURES, TOTAL_PARTS
 from tripwash.plans.yellow_clean import TRIP_KEY
@@ -23,11 +23,12 @@ def _parsed(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean.parse_timestamps(green_raw(spark, base_dir), [PICKUP, DROPOFF])
 
 
-def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def data_quality_report(spark: SparkSession, base_dir: str,
+                        period: tuple[int, int] = DEFAULT_PERIOD) -> DataFrame:
     """Counts of every known defect in one pass over the distinct rows
     (each carrying its number of copies)."""
     df = _parsed(spark, base_dir)
-    start, end = period_bounds(df, PICKUP)
+    start, end = month_window(*period)
     distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
     parts = None
     for p in TOTAL_PARTS:
@@ -107,18 +108,20 @@ def reject_split(df: DataFrame, ts: str, start, end) -> DataFrame:
     once as 'duplicate' with its surplus copies, each distinct row outside
     the period once as 'out_of_period'."""
     counted = df.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__copies"))
-    dup = counted.where(F.col("__copies") > 1).select(
-        *df.columns, F.lit("duplicate").alias("reason"), (F.col("__copies") - 1).alias("copies"))
-    out = counted.where(~F.coalesce(in_window(col(ts), start, end), F.lit(False))).select(
-        *df.columns, F.lit("out_of_period").alias("reason"), F.lit(1).cast("bigint").alias("copies"))
-    return dup.unionByName(out)
+    repeated = F.when(F.col("__copies") > 1, F.struct(F.lit("duplicate").alias("reason"),
+                                                      (F.col("__copies") - 1).alias("copies")))
+    outside_month = F.when(~F.coalesce(in_window(col(ts), start, end), F.lit(False)),
+                           F.struct(F.lit("out_of_period").alias("reason"), F.lit(1).cast("bigint").alias("copies")))
+    return (counted.withColumn("__why", F.explode(F.array_compact(F.array(repeated, outside_month))))
+            .select(*[col(c) for c in df.columns], "__why.reason", "__why.copies"))
 
 
-def green_reject_split(spark: SparkSession, base_dir: str) -> DataFrame:
+def green_reject_split(spark: SparkSession, base_dir: str,
+                       period: tuple[int, int] = DEFAULT_PERIOD) -> DataFrame:
     """The quarantined rows, written to a quarantine table beside the
     cleaned output and read back."""
     df = _parsed(spark, base_dir)
-    start, end = period_bounds(df, PICKUP)
+    start, end = month_window(*period)
     target = fresh_work_dir(spark, "quarantine")
     reject_split(df, PICKUP, start, end).write.parquet(target)
     return spark.read.parquet(target)
@@ -130,7 +133,8 @@ YELLOW_NULL_CHECKS = ["vendor", "tpep_dropoff_datetime", "passenger_count", "tri
                       "congestion_surcharge"]
 
 
-def yellow_data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def yellow_data_quality_report(spark: SparkSession, base_dir: str,
+                               period: tuple[int, int] = DEFAULT_PERIOD) -> DataFrame:
     """Defect counts of the raw yellow trips: exact repeats and trip-key
     repeats over all rows, then, over distinct rows, nulls per column,
     zero-passenger trips, same pickup and dropoff place, pickups outside
@@ -138,7 +142,7 @@ def yellow_data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     'unknown' in any case."""
     df = yellow_raw(spark, base_dir)
     pickup = "tpep_pickup_datetime"
-    start, end = period_bounds(df, pickup)
+    start, end = month_window(*period)
     distinct = df.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__copies"))
     n_keys = df.groupBy(*[col(c) for c in TRIP_KEY]).count().count()
     unknown_text = None
@@ -173,8 +177,7 @@ YELLOW_DEFECT_COUNTS_SQL = " UNION ALL ".join(
     + [f"SELECT 'null_{c}', count(*) FROM {_Y_DISTINCT} WHERE {c} IS NULL" for c in YELLOW_NULL_CHECKS]
     + [f"SELECT 'zero_passengers', count(*) FROM {_Y_DISTINCT} WHERE passenger_count = 0",
        f"SELECT 'same_location', count(*) FROM {_Y_DISTINCT} WHERE pu_location = do_location",
-       f"""SELECT 'out_of_period', count(*) FROM {_Y_DISTINCT}, (SELECT date_trunc('month', tpep_pickup_datetime) s
-  FROM yellow_trips WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) p
+       f"""SELECT 'out_of_period', count(*) FROM {_Y_DISTINCT}, (SELECT TIMESTAMP '2029-12-01' s) p
   WHERE NOT coalesce(tpep_pickup_datetime >= s AND tpep_pickup_datetime < s + INTERVAL 1 MONTH, false)""",
        f"SELECT 'dropoff_before_pickup', count(*) FROM {_Y_DISTINCT} WHERE tpep_dropoff_datetime < tpep_pickup_datetime",
        f"SELECT 'unknown_text', count(*) FROM {_Y_DISTINCT} WHERE "
@@ -197,18 +200,18 @@ def stage_row_counts(df: DataFrame, ts: str, start, end) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, "step string, rows_in bigint, rows_out bigint, dropped bigint")
 
 
-def green_stage_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def green_stage_row_counts(spark: SparkSession, base_dir: str,
+                           period: tuple[int, int] = DEFAULT_PERIOD) -> DataFrame:
     """Row accounting of the green cleaning's steps for the raw month."""
     df = _parsed(spark, base_dir)
-    start, end = period_bounds(df, PICKUP)
+    start, end = month_window(*period)
     return stage_row_counts(df, PICKUP, start, end)
 
 
 GREEN_STAGE_ROW_COUNTS_SQL = """WITH p AS (SELECT * REPLACE (
   strptime(lpep_pickup_datetime, '%Y-%m-%d %H:%M:%S') AS lpep_pickup_datetime,
   strptime(lpep_dropoff_datetime, '%Y-%m-%d %H:%M:%S') AS lpep_dropoff_datetime) FROM green_trips),
-per AS (SELECT date_trunc('month', lpep_pickup_datetime) s FROM p WHERE lpep_pickup_datetime IS NOT NULL
-  GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1),
+per AS (SELECT TIMESTAMP '2029-12-01' s),
 c AS (SELECT (SELECT count(*) FROM p) AS raw, (SELECT count(*) FROM (SELECT DISTINCT * FROM p)) AS dist,
   (SELECT count(*) FROM (SELECT DISTINCT * FROM p), per WHERE lpep_pickup_datetime >= s
      AND lpep_pickup_datetime < s + INTERVAL 1 MONTH) AS kept)

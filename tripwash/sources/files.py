@@ -11,7 +11,9 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from tripwash.functions.columns import quoted
 from tripwash.sources import fs
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
+# spaces around a text belong to it, in both directions
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def csv_ready(df: DataFrame) -> DataFrame:

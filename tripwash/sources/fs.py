@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and those above it, unless it exists."""
+    fs, p = _resolve(spark, path)
+    fs.mkdirs(p)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a fully committed Spark write."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")

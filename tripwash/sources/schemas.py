@@ -34,11 +34,6 @@ GREEN_RAW_SCHEMA = _struct([
     ("trip_type", S), ("congestion_surcharge", D),
 ])
 
-# Raw green trips after timestamp parsing.
-GREEN_PARSED_SCHEMA = _struct([
-    (f.name, TS if f.name.endswith("_datetime") else f.dataType) for f in GREEN_RAW_SCHEMA.fields
-])
-
 YELLOW_SCHEMA = _struct([
     ("vendor", S), ("tpep_pickup_datetime", TS), ("tpep_dropoff_datetime", TS),
     ("passenger_count", D), ("trip_distance", D), ("pu_location", S), ("do_location", S),
@@ -76,6 +71,3 @@ GREEN_CLEAN_SCHEMA = _struct(
 GAZETTEER_SCHEMA = _struct([("location", S), ("latitude", D), ("longitude", D)])
 
 AUDIT_LOOKUP_SCHEMA = _struct([("column_name", S), ("original_value", S), ("imputed_value", S)])
-
-LABEL_LOOKUP_SCHEMA = _struct([("column_name", S), ("original_value", S),
-                               ("label_after_encoding", D)])

@@ -31,7 +31,7 @@ from tripwash.functions.dates import in_window, month_window
 from tripwash.operators import clean
 from tripwash.plans.green_clean import DROPOFF, PICKUP
 from tripwash.plans.green_raw_jobs import IN_PERIOD_ROWS_SQL, PARSED_TIMESTAMPS_SQL
-from tripwash.plans.periods import dominant_month
+from tripwash.plans.periods import DEFAULT_PERIOD
 from tripwash.session import fresh_work_dir
 from tripwash.sources import fs
 from tripwash.sources.schemas import GREEN_RAW_SCHEMA
@@ -88,6 +88,8 @@ def start_trip_ingest(stream: DataFrame, period: tuple[int, int], output_dir: st
     start, end = month_window(*period)
     schema = stream.schema
     stage_dir = f"{checkpoint_dir}/batch_distinct"
+    if not available_now:  # the second query watches the folder from the start
+        fs.make_folder(spark, stage_dir)
     first = start_batch_distinct(stream.where(in_window(F.col(PICKUP), start, end)), stage_dir,
                                  f"{checkpoint_dir}/batch_distinct_progress", available_now)
     if available_now:
@@ -125,6 +127,8 @@ def start_daily_counts(stream: DataFrame, increments_dir: str, checkpoint_dir: s
     spark = stream.sparkSession
     schema = stream.schema
     stage_dir = f"{checkpoint_dir}/batch_distinct"
+    if not available_now:
+        fs.make_folder(spark, stage_dir)
     first = start_batch_distinct(stream, stage_dir, f"{checkpoint_dir}/batch_distinct_progress",
                                  available_now)
     if available_now:
@@ -147,14 +151,10 @@ def daily_counts_table(spark: SparkSession, increments_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def streaming_trip_ingest(spark: SparkSession, base_dir: str,
-                          period: tuple[int, int] | None = None) -> DataFrame:
+                          period: tuple[int, int] = DEFAULT_PERIOD) -> DataFrame:
     """Ingest the green trip files of ``base_dir`` as a stream and return
     the resulting table."""
     stream = trip_stream(spark, base_dir, glob="green_trips.parquet")
-    if period is None:
-        batch = clean.parse_timestamps(normalize_names(
-            spark.read.schema(GREEN_RAW_SCHEMA).parquet(f"{base_dir}/green_trips.parquet")), [PICKUP])
-        period = dominant_month(batch, PICKUP)
     run_dir = fresh_work_dir(spark, "stream_ingest")
     query = start_trip_ingest(stream, period, f"{run_dir}/trips", f"{run_dir}/checkpoint")
     query.awaitTermination()
