@@ -41,13 +41,14 @@ def difference_cover(r: int) -> tuple[int, np.ndarray]:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Ascending positions as byte planes of their differences, which
-    compress well."""
-    return np.diff(values, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Ascending positions as compressed byte planes of their differences."""
+    planes = np.diff(values, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return len(values).to_bytes(4, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(4, -1).T
+    n = int.from_bytes(data[:4], "little")
+    planes = np.frombuffer(pa.decompress(data[4:], 4 * n, "zstd", asbytes=True), np.uint8).reshape(4, -1).T
     return np.cumsum(np.ascontiguousarray(planes).view("<u4").ravel(), dtype=np.int64)
 
 
@@ -74,7 +75,7 @@ class _Block:
 
 def _blocks(df: DataFrame, text: str, key: str) -> DataFrame:
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd", compression_level=6)
+        codec = pa.Codec("zstd", compression_level=9)
         number = TaskContext.get().partitionId() << 33
         for batch in slices(batches, text):
             texts = Texts(batch.column(text))
@@ -106,7 +107,8 @@ def _copies(blocks: DataFrame) -> DataFrame:
 
 def _deal(block: int, positions: np.ndarray, names: np.ndarray, ranges: int, width: int) -> Iterator[dict]:
     """Rows that carry names to their ranges.  A name that occurs again
-    within the block is settled here and sent once, however frequent it is."""
+    within the block is settled here and sent once, however frequent it is.
+    The range already tells the upper bits, so the lower ``width`` bytes go."""
     order = np.argsort(names)
     same = np.zeros(len(names) + 1, bool)
     same[1:-1] = names[order][1:] == names[order][:-1]
@@ -122,7 +124,7 @@ def _deal(block: int, positions: np.ndarray, names: np.ndarray, ranges: int, wid
     for k in np.flatnonzero(np.diff(cuts)):
         own = slice(cuts[k], cuts[k + 1])
         yield {"part": int(k), "block": block, "positions": _pack(positions[own]),
-               "names": names[own].view(np.uint8).reshape(-1, 8)[:, 8 - width:].tobytes()}
+               "names": names[own].view(np.uint8).reshape(-1, 8)[:, :width].tobytes()}
 
 
 _DEALT = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("positions", pa.binary()), ("names", pa.binary())])
@@ -136,7 +138,7 @@ def _repeated(dealt: DataFrame, width: int) -> DataFrame:
         raw = table.column("names").to_pylist()
         counts = np.array([len(x) // width for x in raw])
         full = np.zeros((counts.sum(), 8), np.uint8)
-        full[:, 8 - width:] = np.frombuffer(b"".join(raw), np.uint8).reshape(-1, width)
+        full[:, :width] = np.frombuffer(b"".join(raw), np.uint8).reshape(-1, width)
         names = full.ravel().view(np.uint64)
         order = np.argsort(names)
         names = names[order]
@@ -147,7 +149,7 @@ def _repeated(dealt: DataFrame, width: int) -> DataFrame:
         at, found = 0, []
         for block, positions, n in zip(blocks.tolist(), packed, counts.tolist()):
             if not n:
-                found.append((block, positions, len(positions) // 4))
+                found.append((block, positions, int.from_bytes(positions[:4], "little")))
             elif again[at:at + n].any():
                 kept = _unpack(positions)[again[at:at + n]]
                 found.append((block, _pack(kept), len(kept)))
@@ -209,7 +211,7 @@ def remove_repeats(df: DataFrame, text: str = "text", key: str = "doc_id", lengt
                 np.subtract.at(change, last[some] + 1, 1)
                 at = np.flatnonzero((np.cumsum(change[:-1]) > 0) & ~block.whole(row["later"] or []))
                 names = Fingerprints(block.data).of(at, at + length)
-                yield pa.RecordBatch.from_pylist(list(_deal(block.id, at, names, remaining_ranges, 8)), _DEALT)
+                yield pa.RecordBatch.from_pylist(list(_deal(block.id, at, names, remaining_ranges, 7)), _DEALT)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -243,7 +245,7 @@ def remove_repeats(df: DataFrame, text: str = "text", key: str = "doc_id", lengt
     remaining_ranges = ranges_for(min(total, 2 * matched * modulus / len(residues)))
     copies = written(_copies(blocks), "copied_texts")
     search = sampled.join(copies, "block", "left")
-    repeated = _repeated(blocks.drop("prints").join(search, "block").mapInArrow(deal_remaining, packed), 8)
+    repeated = _repeated(blocks.drop("prints").join(search, "block").mapInArrow(deal_remaining, packed), 7)
     kind = df.schema[key].dataType.simpleString()
     return blocks.drop("prints").join(repeated.join(copies, "block", "full"), "block", "left").mapInArrow(
         remove, f"`{key}` {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
