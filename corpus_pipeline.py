@@ -22,8 +22,9 @@ def _with_length(docs: DataFrame) -> DataFrame:
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be recognised: those without
     text or without any letter."""
-    found = language.identify_languages(docs, language.fit_languages(docs), keep=tuple(docs.columns))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    rows = docs.select("text", F.struct(*docs.columns).alias("row"))  # any column names may occur in it
+    found = language.identify_languages(rows, language.fit_languages(docs), keep=("row",))
+    return found.where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

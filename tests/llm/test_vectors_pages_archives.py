@@ -79,6 +79,7 @@ def test_audit_locates_damage(spark):
 
 def test_pipeline_stages(spark):
     docs = table(spark, made_up_texts(n=40)).withColumn("lang", F.lit("xx"))
+    docs = docs.withColumns({name: F.lit("own") for name in ("score", "lang_pred", "size", "print", "component_id", "first")})
     columns = docs.columns
     for name, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs.count(), stage(spark, docs, "")
