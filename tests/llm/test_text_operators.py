@@ -173,6 +173,15 @@ def test_pattern_spans_equal_the_plain_patterns():
                                                           if all(int(p) <= 255 for p in m[0].split("."))]
 
 
+def test_field_searches_between_pattern_spans():
+    # made-up numbers and addresses; the first number has more zeros than Python converts
+    assert personal.pattern_spans("0" * 5000 + "1.2.3.4") == [("ip", 0, 5007)]
+    text = " ".join(f"ann{k}@host.example 10.0.0.{k} (407) 555-77{k}" for k in range(10, 100))
+    base, spans = personal.personal_spans(text, personal.trained_field())
+    assert len(base) == 180 and set(base) <= set(spans)
+    assert [text[s:e] for kind, s, e in spans if kind == "phone"] == [f"(407) 555-77{k}" for k in range(10, 100)]
+
+
 def test_personal_data_is_found_and_removed(spark):
     # made-up numbers and addresses
     text = "é mail ann@host.example.com or (407) 555-7710, card 4111 1111 1111 1111, from 10.0.0.255 on 2029-12-05"

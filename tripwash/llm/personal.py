@@ -61,7 +61,7 @@ def pattern_spans(text: str) -> list[Span]:
     spans = list(_emails(text))
     if _DIGIT.search(text):
         spans += [("ip", *m.span()) for m in _IP.finditer(text)
-                  if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+                  if all(len(d := p.lstrip("0")) <= 3 and int(d or 0) <= 255 for p in m[0].split("."))]
         spans += [("card", *m.span()) for m in _CARD.finditer(text)
                   if 13 <= m.end() - m.start() and 13 <= len(d := digits_of(m[0])) <= 19 and passes_luhn(d)]
         spans += [("phone", *m.span()) for m in _PHONE.finditer(text) if 9 <= len(digits_of(m[0])) <= 15]
@@ -195,16 +195,17 @@ def trained_field(lines: int = 400, seed: int = 11) -> SpanField:
 
 
 def personal_spans(text: str, field: SpanField) -> tuple[list[Span], list[Span]]:
-    """The spans found by pattern, and these with what the field adds where
-    no pattern matched; both by kind and start."""
+    """The spans found by pattern, and these with what the field adds between
+    them; both by kind and start."""
     base = pattern_spans(text)
-    taken, added = sorted((start, end) for _, start, end in base), []
-    for candidate in _CANDIDATE.finditer(text) if "at" in text or _DIGIT.search(text) else ():
-        low, high = candidate.span()
-        if any(start < high and end > low for start, end in taken):
-            continue
-        low, high = max(0, low - 1), min(len(text), high + 1)  # with what stands beside it
-        added += [(kind, low + start, low + end) for kind, start, end in field.best(text[low:high])]
+    added, free = [], 0
+    searched = "at" in text or _DIGIT.search(text)
+    for start, end in [*sorted(span[1:] for span in base), (len(text), len(text))] if searched else ():
+        for candidate in _CANDIDATE.finditer(text, free, start) if free < start else ():
+            low, high = candidate.span()
+            low, high = max(free, low - 1), min(start, high + 1)  # with what stands beside it
+            added += [(kind, low + first, low + last) for kind, first, last in field.best(text[low:high])]
+        free = max(free, end)
     order = {kind: k for k, kind in enumerate(KINDS)}
     return base, sorted(base + added, key=lambda s: (order[s[0]], s[1]))
 
