@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import duck_for
-from tripwash.plans import green_clean, quality, storage
+from tripwash.plans import green_clean, green_raw_jobs, quality, storage, yellow_clean
 from tripwash.plans.green_raw_jobs import keep_period
-from tripwash.sources.schemas import GREEN_CLEAN_SCHEMA
+from tripwash.sources import files
+from tripwash.sources.schemas import AUDIT_LOOKUP_SCHEMA, GREEN_CLEAN_SCHEMA
 from tripwash.streaming import ingest
 
 
@@ -72,18 +73,81 @@ def test_reject_split_accounts_for_every_row(spark, sf):
 
 def test_data_quality_report_matches_sql_counts(spark, sf):
     got = {r.check: r.row_count for r in quality.data_quality_report(spark, sf).collect()}
+    parts = ("fare_amount + coalesce(extra, 0) + mta_tax + tip_amount + tolls_amount + coalesce(ehail_fee, 0) "
+             "+ improvement_surcharge + coalesce(congestion_surcharge, 0)")
+    measures = ", ".join(f"coalesce({m}, 0)" for m in green_raw_jobs.GREEN_MEASURES)
+    conditions = {
+        "negative_rows": f"least({measures}) < 0", "misspelt_payment": "payment_type = 'Uknown'",
+        "passengers_333": "passenger_count = 333",
+        "out_of_period": "coalesce(lpep_pickup_datetime NOT LIKE '2029-12-%', true)",
+        "same_location": "pu_location = do_location", "null_payment_type": "payment_type IS NULL",
+        "null_passenger_count": "passenger_count IS NULL", "null_store_and_fwd_flag": "store_and_fwd_flag IS NULL",
+        "null_extra": "extra IS NULL",
+        "total_mismatch": f"NOT coalesce(abs(total_amount - ({parts})) < 1e-5, false)"}
+    counts = ", ".join(f"count(*) FILTER (WHERE {condition})" for condition in conditions.values())
     con = duck_for(sf)
-    assert got["rows"] == con.execute("SELECT count(*) FROM green_trips").fetchone()[0]
-    assert got["exact_duplicates"] == got["rows"] - con.execute(
-        "SELECT count(*) FROM (SELECT DISTINCT * FROM green_trips)").fetchone()[0]
-    assert got["misspelt_payment"] == con.execute(
-        "SELECT count(*) FROM (SELECT DISTINCT * FROM green_trips) WHERE payment_type = 'Uknown'").fetchone()[0]
-
-
-def test_publish_twice_equals_publish_once(spark, sf):
-    first = storage.green_publish_tables(spark, sf)
+    rows = con.execute("SELECT count(*) FROM green_trips").fetchone()[0]
+    distinct, *rest = con.execute(f"SELECT count(*), {counts} FROM (SELECT DISTINCT * FROM green_trips)").fetchone()
+    assert got == {"rows": rows, "exact_duplicates": rows - distinct, **dict(zip(conditions, rest))}
+
+
+def test_steps_save_their_audit_rows(spark, sf, scratch, cleaning):
+    saved = []
+    for job in [green_raw_jobs.impute_constant, green_raw_jobs.impute_mode, green_raw_jobs.equal_width_bins,
+                green_raw_jobs.map_encode]:
+        job(spark, sf, f"{scratch}/audit_{job.__name__}")
+        saved += files.read_csv(spark, f"{scratch}/audit_{job.__name__}", AUDIT_LOOKUP_SCHEMA).collect()
+    assert sorted(saved) == sorted(cleaning[0].audit_lookup().collect())
+
+
+def test_lookups_are_written_beside_the_csv_trips(spark, sf, scratch, cleaning):
+    storage.sink_csv(spark, sf, f"{scratch}/csv")
+    lookup = files.read_csv(spark, f"{scratch}/csv/audit_lookup", AUDIT_LOOKUP_SCHEMA)
+    assert sorted(lookup.collect()) == sorted(cleaning[0].audit_lookup().collect())
+    labels = yellow_clean.label_lookup(spark, sf)
+    assert sorted(files.read_csv(spark, f"{scratch}/csv/label_lookup", labels.schema).collect()) == sorted(labels.collect())
+
+
+def test_fitted_parameters_hold_modes_edges_and_groups(spark, sf):
+    saved = {(r.step, r.parameter, r.group_key): r for r in green_clean.fit_parameters(spark, sf).collect()}
+    assert saved["impute_mode", "payment_type", None].text_value in ("Cash", "Credit card")
+    low, high = (saved["bins_trip_distance", name, None].value for name in ("min", "max"))
+    assert saved["bins_trip_distance", "edge_2", None].value == pytest.approx(low + 2 * (high - low) / 5)
+    groups = {group for step, parameter, group in saved if (step, parameter) == ("repair_extra", "median")}
+    assert "Standard rate|Cash" in groups
+
+
+def test_second_runs_find_the_first_ones_output(spark, sf, data_root, scratch):
+    other = f"{data_root}/sf0.001"  # a second run over other tables must change nothing
+    for job in (storage.sink_parquet, storage.reuse_stage_output):
+        rows = job(spark, sf, f"{scratch}/{job.__name__}").count()
+        assert job(spark, other, f"{scratch}/{job.__name__}").count() == rows
+    name = f"zones_{os.path.basename(scratch).replace('-', '_')}"
+    rows = storage.sink_table_if_absent(spark, sf, name).count()
+    assert storage.sink_table_if_absent(spark, other, name).count() == rows
+    first = storage.green_publish_tables(spark, sf, name)
     n = first.count()
     assert sorted(r["index"] for r in first.select("index").collect()) == list(range(n))
+    assert storage.green_publish_tables(spark, other, name).count() == n
+    rows = ingest.streaming_trip_ingest(spark, sf, run_dir=f"{scratch}/stream").count()
+    assert ingest.streaming_trip_ingest(spark, sf, run_dir=f"{scratch}/stream").count() == rows
+
+
+def test_resumed_cleaning_equals_an_unbroken_one(spark, sf, cleaning):
+    resumed = green_clean.green_clean_resume(spark, sf)
+    assert resumed.drop("trip_index").exceptAll(cleaning[1].drop("trip_index")).count() == 0
+    assert resumed.count() == cleaning[1].count()
+
+
+def test_yellow_clean_batch_codes_the_basic_clean_rows(spark, sf):
+    coded = yellow_clean.yellow_clean_batch(spark, sf)
+    plain = yellow_clean.yellow_basic_clean(spark, sf)
+    assert coded.columns == plain.columns and coded.count() == plain.count()
+    texts = [c for c, kind in plain.dtypes if kind == "string"]
+    assert texts and all(dict(coded.dtypes)[c] == "double" for c in texts)
+    for c in texts:  # code 0 is the most frequent value
+        top = plain.groupBy(c).count().agg(F.max("count")).first()[0]
+        assert coded.where(F.col(c) == 0).count() == top
 
 
 def test_streaming_ingest_survives_restart_and_split_arrivals(spark, sf, scratch):

@@ -28,6 +28,11 @@ def fit_range(df: DataFrame, column: str) -> tuple[float | None, float | None]:
     return fit_ranges(df, [column])[column]
 
 
+def inner_edges(lo: float | None, hi: float | None, bins: int) -> list[float]:
+    """The edges between ``bins`` equal-width bins over ``[lo, hi]``."""
+    return [] if lo is None else [lo + i * ((hi - lo) / bins) for i in range(1, bins)]
+
+
 def equal_width_bin(x: Column, lo: float | None, hi: float | None, bins: int) -> Column:
     """Right-closed equal-width bin 0..bins-1 over ``[lo, hi]``: the number
     of interior edges ``lo + i*(hi-lo)/bins`` (i = 1..bins-1) strictly below
@@ -37,10 +42,9 @@ def equal_width_bin(x: Column, lo: float | None, hi: float | None, bins: int) ->
         return F.lit(None).cast("int")
     if lo == hi:
         return F.when(x.isNotNull(), F.lit(bins // 2))
-    step = (hi - lo) / bins
     expr = F.lit(0)
-    for i in range(1, bins):
-        expr = expr + (x > F.lit(lo + i * step)).cast("int")
+    for edge in inner_edges(lo, hi, bins):
+        expr = expr + (x > F.lit(edge)).cast("int")
     return F.when(x.isNotNull(), expr).cast("int")
 
 

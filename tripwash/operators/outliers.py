@@ -18,7 +18,7 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, St
 
 from tripwash.functions.columns import col, quoted
 from tripwash.functions.numbers import round_half_even, round_half_even_value
-from tripwash.operators.stats import (Bounds, bounds_from, join_small, moment_aggs, one_row,
+from tripwash.operators.stats import (Bounds, bounds_from, join_table, moment_aggs, one_row,
                                       outside, small_table, strictly_within, within)
 
 
@@ -94,8 +94,8 @@ def group_outside(x: Column, k: float) -> Column:
 def detect_sigma_by_group(df: DataFrame, column: str, keys: list[str], k: float = 3.0) -> DataFrame:
     """Outliers of ``column`` judged within each group; only groups with
     outliers, with their share of all the group's rows."""
-    stats, _ = small_table(group_sigma_stats(df, column, keys))
-    joined = join_small(df.select(*[col(c) for c in keys + [column]]), stats, keys, "inner")
+    stats, is_local = small_table(group_sigma_stats(df, column, keys))
+    joined = join_table(df.select(*[col(c) for c in keys + [column]]), stats, is_local, keys, "inner")
     flagged = F.coalesce(group_outside(col(column), k), F.lit(False))
     per_group = joined.groupBy(*keys).agg(F.count_if(flagged).alias("outliers"),
                                           F.count(F.lit(1)).alias("rows"))
@@ -181,8 +181,8 @@ def repair_group_median(df: DataFrame, column: str, keys: list[str],
                         k: float) -> tuple[DataFrame, DataFrame]:
     """Values outside their own group's k-sigma bounds become the group's
     median (outliers included in it).  Bounds never cross groups."""
-    stats, _ = small_table(group_sigma_stats(df, column, keys))
-    joined = join_small(df, stats, keys, "left")
+    stats, is_local = small_table(group_sigma_stats(df, column, keys))
+    joined = join_table(df, stats, is_local, keys, "left")
     x = col(column)
     fixed = F.when(F.coalesce(group_outside(x, k), F.lit(False)), F.col("__median")).otherwise(x)
     out = joined.select([fixed.alias(c) if c == column else joined[quoted(c)] for c in df.columns])
@@ -200,8 +200,8 @@ def repair_group_trimmed_mean(df: DataFrame, column: str, group: str, k: float,
              .agg(F.avg(F.when(within(x, b), x)).alias("__raw_mean"))
              .where(F.col("__raw_mean").isNotNull())
              .select(group, round_half_even(F.col("__raw_mean"), digits).alias("__group_mean")))
-    means, _ = small_table(means)
-    joined = join_small(df, means, [group], "left")
+    means, is_local = small_table(means)
+    joined = join_table(df, means, is_local, [group], "left")
     fixed = F.when(x.isNull() | outside(x, b), F.col("__group_mean")).otherwise(x)
     out = joined.select([fixed.alias(c) if c == column else joined[quoted(c)] for c in df.columns])
     return out, means, b

@@ -62,14 +62,15 @@ def outside(c: Column, b: Bounds) -> Column:
 
 
 def within(c: Column, b: Bounds) -> Column:
-    """``lower <= c <= upper``; every non-null value when inactive."""
-    if b.lower is None:
+    """``lower <= c <= upper``; every non-null value when inactive (equal
+    values can differ from their mean in the last bit)."""
+    if not b.active:
         return c.isNotNull()
     return c.between(F.lit(b.lower), F.lit(b.upper))
 
 
 def strictly_within(c: Column, b: Bounds) -> Column:
-    if b.lower is None:
+    if not b.active:
         return c.isNotNull()
     return (c > F.lit(b.lower)) & (c < F.lit(b.upper))
 

@@ -62,7 +62,8 @@ STAGES = ("base", "repaired", "gazetteer_version", "trips")
 
 PARAMETER_SCHEMA = StructType([
     StructField("step", StringType()), StructField("parameter", StringType()),
-    StructField("group_key", StringType()), StructField("value", DoubleType())])
+    StructField("group_key", StringType()), StructField("value", DoubleType()),
+    StructField("text_value", StringType())])
 
 
 @dataclass
@@ -76,22 +77,27 @@ class GreenCleaning:
     run_dir: str
     period: tuple[int, int] = DEFAULT_PERIOD
     parameters: list[tuple] = field(default_factory=list)
+    group_parameters: list[DataFrame] = field(default_factory=list)
 
     # ------------------------------------------------------------ helpers
     def _stage(self, name: str, compute) -> DataFrame:
         return files.reuse_stage_output(self.spark, f"{self.run_dir}/{name}", compute)
 
-    def _record(self, step: str, params: dict, group_key: str | None = None) -> None:
+    def _record(self, step: str, params: dict) -> None:
         for key, value in params.items():
-            if isinstance(value, (int, float)) and not isinstance(value, bool):
-                self.parameters.append((step, key, group_key, float(value)))
-            elif value is None:
-                self.parameters.append((step, key, group_key, None))
+            text = value if isinstance(value, str) else None
+            number = float(value) if value is not None and text is None else None
+            self.parameters.append((step, key, None, number, text))
 
     def _record_groups(self, step: str, stats: DataFrame, keys: list[str]) -> None:
-        for row in stats.collect():
-            gk = "|".join(str(row[k]) for k in keys)
-            self._record(step, {c.lstrip("_"): row[c] for c in stats.columns if c not in keys}, gk)
+        """One row per group and statistic; the group table stays a table."""
+        names = {c: c.lstrip("_") for c in stats.columns if c not in keys}
+        self.group_parameters.append(
+            stats.select(F.concat_ws("|", *keys).alias("group_key"),
+                         *[F.col(c).cast("double").alias(name) for c, name in names.items()])
+            .unpivot(["group_key"], list(names.values()), "parameter", "value")
+            .select(F.lit(step).alias("step"), "parameter", "group_key", "value",
+                    F.lit(None).cast("string").alias("text_value")))
 
     # ------------------------------------------------------------ stages
     def base(self) -> DataFrame:
@@ -142,7 +148,7 @@ class GreenCleaning:
         tip_b, dist_b, toll_b = (bounds_from(a, "tip", 3), bounds_from(a, "dist", 5),
                                  bounds_from(a, "toll", 3))
         tax_median, toll_mode = a["tax_median"], a["toll_mode"]
-        self._record("impute_mode", {k: v for k, v in modes.items() if isinstance(v, float)})
+        self._record("impute_mode", modes)
         self._record_groups("impute_extra_median", medians, GROUP_KEYS)
 
         # Fills: group-median extra (else 0), then modes.
@@ -220,7 +226,9 @@ class GreenCleaning:
         for column, labels in [("trip_distance", DISTANCE_BIN_LABELS), ("total_amount", TOTAL_BIN_LABELS)]:
             lo, hi = ranges[column]
             df = df.withColumn(f"{column}_range", encode.equal_width_bin(col(column), lo, hi, len(labels)))
-            self._record(f"bins_{column}", {"min": lo, "max": hi})
+            edges = encode.inner_edges(lo, hi, len(labels))
+            self._record(f"bins_{column}", {"min": lo, "max": hi,
+                                            **{f"edge_{i}": edge for i, edge in enumerate(edges, 1)}})
         df = df.withColumns({"week_number": iso_week(col(PICKUP)),
                              "date_range": iso_week_range(col(PICKUP))})
         df, _ = encode.map_encode(df, "store_and_fwd_flag", FLAG_CODES)
@@ -251,7 +259,10 @@ class GreenCleaning:
         return audit_lookup_from(self.base(), getattr(self, "fitted_modes", None))
 
     def parameter_table(self) -> DataFrame:
-        return self.spark.createDataFrame(self.parameters, PARAMETER_SCHEMA)
+        table = self.spark.createDataFrame(self.parameters, PARAMETER_SCHEMA)
+        for groups in self.group_parameters:
+            table = table.unionByName(groups)
+        return table
 
     def run(self, stop_after: str | None = None, save_csv: bool = True) -> DataFrame:
         """Run (or resume) every stage up to ``stop_after`` and save the
@@ -287,6 +298,12 @@ def audit_lookup_from(base: DataFrame, fitted: dict | None = None) -> DataFrame:
     return base.sparkSession.createDataFrame(rows, AUDIT_LOOKUP_SCHEMA)
 
 
+def save_audit_rows(spark: SparkSession, rows: list[tuple], target: str | None = None) -> None:
+    """Save (column, original value, new value) records of one step as CSV,
+    in a new folder unless ``target`` names one."""
+    files.write_csv(spark.createDataFrame(rows, AUDIT_LOOKUP_SCHEMA), target or fresh_work_dir(spark, "audit_rows"))
+
+
 def green_cleaning(spark: SparkSession, base_dir: str, run_dir: str | None = None,
                    period: tuple[int, int] = DEFAULT_PERIOD) -> GreenCleaning:
     """Set up a cleaning run over the tables of ``base_dir``."""
@@ -322,8 +339,8 @@ def audit_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fit_parameters(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every statistic the cleaning fits, as (step, parameter, group, value):
-    modes, bounds, replacement values, both regression lines and bin ranges,
+    """Every statistic the cleaning fits, as (step, parameter, group, value,
+    text value): modes, bounds, replacement values, both regression lines and bin edges,
     plus the per-group medians and inlier means; saved beside the run."""
     cleaning = green_cleaning(spark, base_dir)
     cleaning.run(save_csv=False)

@@ -16,7 +16,7 @@ from tripwash.functions.columns import col, double_columns
 from tripwash.functions.dates import iso_week, iso_week_range, month_window
 from tripwash.operators import clean, encode, impute, outliers, profile
 from tripwash.plans.green_clean import (DISTANCE_BIN_LABELS, DROPOFF, FLAG_CODES, GROUP_KEYS, PICKUP,
-                                        TOTAL_BIN_LABELS)
+                                        TOTAL_BIN_LABELS, save_audit_rows)
 from tripwash.operators.stats import within
 from tripwash.plans.periods import DEFAULT_PERIOD
 from tripwash.sources.schemas import (GREEN_MEASURES, GREEN_RAW_SCHEMA, PAYMENT_TYPES, RATE_TYPES, TOTAL_PARTS,
@@ -135,9 +135,12 @@ SELECT fare_amount, extra, mta_tax, tip_amount, tolls_amount, ehail_fee, improve
 
 # ---------------------------------------------------------------- encodings
 
-def map_encode(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Store-and-forward flag coded N -> 0, Y -> 1, anything else null."""
-    return encode.map_encode(green_raw(spark, base_dir), "store_and_fwd_flag", FLAG_CODES)[0]
+def map_encode(spark: SparkSession, base_dir: str, audit_dir: str | None = None) -> DataFrame:
+    """Store-and-forward flag coded N -> 0, Y -> 1, anything else null; the
+    codes are saved as audit rows."""
+    df, codes = encode.map_encode(green_raw(spark, base_dir), "store_and_fwd_flag", FLAG_CODES)
+    save_audit_rows(spark, codes, audit_dir)
+    return df
 
 
 FLAG_CODES_SQL = """SELECT * REPLACE (CAST(CASE store_and_fwd_flag WHEN 'N' THEN 0 WHEN 'Y' THEN 1
@@ -181,10 +184,12 @@ SELECT t.pu_location, t.do_location, p.code AS pu_location_labels, q.code AS do_
 FROM green_trips t LEFT JOIN d p ON t.pu_location = p.v LEFT JOIN d q ON t.do_location = q.v"""
 
 
-def equal_width_bins(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distance and total in five equal-width right-closed bins."""
-    df, _, _ = encode.equal_width_bins(green_raw(spark, base_dir), "trip_distance", DISTANCE_BIN_LABELS)
-    df, _, _ = encode.equal_width_bins(df, "total_amount", TOTAL_BIN_LABELS)
+def equal_width_bins(spark: SparkSession, base_dir: str, audit_dir: str | None = None) -> DataFrame:
+    """Distance and total in five equal-width right-closed bins; the bin
+    labels are saved as audit rows."""
+    df, distance_labels, _ = encode.equal_width_bins(green_raw(spark, base_dir), "trip_distance", DISTANCE_BIN_LABELS)
+    df, total_labels, _ = encode.equal_width_bins(df, "total_amount", TOTAL_BIN_LABELS)
+    save_audit_rows(spark, distance_labels + total_labels, audit_dir)
     return df
 
 
@@ -221,9 +226,12 @@ WEEK_DATE_RANGE_SQL = ("SELECT lpep_pickup_datetime, [CAST(date_trunc('week', lp
 
 # ---------------------------------------------------------------- imputation
 
-def impute_constant(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Missing congestion surcharge and e-hail fee filled with 0."""
-    return impute.fill_constant(green_raw(spark, base_dir), {"congestion_surcharge": 0.0, "ehail_fee": 0.0})
+def impute_constant(spark: SparkSession, base_dir: str, audit_dir: str | None = None) -> DataFrame:
+    """Missing congestion surcharge and e-hail fee filled with 0; the fills
+    are saved as audit rows."""
+    fills = {"congestion_surcharge": 0.0, "ehail_fee": 0.0}
+    save_audit_rows(spark, [(c, "NaN", str(v)) for c, v in fills.items()], audit_dir)
+    return impute.fill_constant(green_raw(spark, base_dir), fills)
 
 
 CONSTANT_FILLS_SQL = """SELECT * REPLACE (coalesce(ehail_fee, 0.0) AS ehail_fee,
@@ -241,10 +249,14 @@ SELECT g.* REPLACE (coalesce(g.extra, m.med, 0.0) AS extra) FROM green_trips g
 LEFT JOIN m ON g.payment_type = m.payment_type AND g.rate_type = m.rate_type"""
 
 
-def impute_mode(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Missing payment type, passenger count and flag filled with modes."""
-    return impute.impute_mode(green_raw(spark, base_dir),
-                              ["payment_type", "passenger_count", "store_and_fwd_flag"])[0]
+def impute_mode(spark: SparkSession, base_dir: str, audit_dir: str | None = None) -> DataFrame:
+    """Missing payment type, passenger count and flag filled with modes; the
+    fills are saved as audit rows."""
+    df, fills = impute.impute_mode(green_raw(spark, base_dir),
+                                   ["payment_type", "passenger_count", "store_and_fwd_flag"])
+    save_audit_rows(spark, [(c, "None" if isinstance(v, str) else "NaN", str(v))
+                            for c, v in fills.items() if v is not None], audit_dir)
+    return df
 
 
 def _mode_sql(c: str) -> str:

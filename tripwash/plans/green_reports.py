@@ -80,8 +80,8 @@ def avg_fare_late_afternoon_report(df: DataFrame) -> DataFrame:
 
 def top_routes_report(df: DataFrame, n: int = 10) -> DataFrame:
     route = F.concat_ws(" to ", "pu_location", "do_location")
-    return (df.groupBy(route.alias("route")).agg(F.count(F.lit(1)).alias("trip_count"))
-            .orderBy(F.desc("trip_count"), F.asc("route")).limit(n))
+    return (df.groupBy("pu_location", "do_location").agg(F.count(F.lit(1)).alias("trip_count"))
+            .select(route.alias("route"), "trip_count").orderBy(F.desc("trip_count"), F.asc("route")).limit(n))
 
 
 def avg_tip_by_passengers_report(df: DataFrame) -> DataFrame:
@@ -301,13 +301,13 @@ def zone_trip_summary_report(df: DataFrame) -> DataFrame:
     """Per pickup zone: trips, share of all trips, and mean fare, tip,
     distance and total.  One grouped aggregate with map-side partial
     aggregation, so a zone holding a large share of the trips costs no more
-    than any other; the table total is one scalar read off the per-zone
-    result."""
+    than any other; the table total is a plain row count, which reads no
+    column."""
     per_zone = df.groupBy("pu_location").agg(
         F.count(F.lit(1)).alias("trips"), F.avg("fare_amount").alias("avg_fare"),
         F.avg("tip_amount").alias("avg_tip"), F.avg("trip_distance").alias("avg_distance"),
         F.avg("total_amount").alias("avg_total"))
-    total = per_zone.agg(F.sum("trips")).first()[0] or 0
+    total = df.count()
     return per_zone.select(
         "pu_location", "trips",
         (F.lit(100.0) * F.col("trips") / F.lit(total)).alias("trip_share_percent"),

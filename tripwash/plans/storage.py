@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tripwash.operators import clean
 from tripwash.operators.indexing import add_row_index
 from tripwash.plans.green_clean import audit_lookup_from, green_cleaning
+from tripwash.plans.yellow_clean import frequency_encode
 from tripwash.session import fresh_work_dir
 from tripwash.sources import files
 from tripwash.sources.schemas import GREEN_CLEAN_SCHEMA, GREEN_RAW_SCHEMA, YELLOW_SCHEMA
@@ -30,26 +31,30 @@ def scan_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "yellow_trips")
 
 
-def sink_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+def sink_csv(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """The cleaned green trips written as CSV (date_range as JSON text) and
-    read back with their types."""
-    target = fresh_work_dir(spark, "sink_csv")
-    files.write_csv(green_clean(spark, base_dir), target)
-    return files.read_csv(spark, target, files.csv_schema(GREEN_CLEAN_SCHEMA))
+    read back with their types; the audit lookup of the green cleaning and
+    the code table of the yellow trips are written beside them."""
+    target = target or fresh_work_dir(spark, "sink_csv")
+    files.write_csv(green_clean(spark, base_dir), f"{target}/trips")
+    files.write_csv(audit_lookup_from(green_cleaning(spark, base_dir).base()), f"{target}/audit_lookup")
+    files.write_csv(frequency_encode(yellow_raw(spark, base_dir))[1], f"{target}/label_lookup")
+    return files.read_csv(spark, f"{target}/trips", files.csv_schema(GREEN_CLEAN_SCHEMA))
 
 
-def sink_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
+def sink_parquet(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Yellow trips written as parquet unless the target exists; returns
-    what the target holds afterwards."""
-    target = fresh_work_dir(spark, "sink_parquet")
+    what the target holds afterwards.  Without a target, a new folder."""
+    target = target or fresh_work_dir(spark, "sink_parquet")
     files.write_parquet_if_absent(yellow_raw(spark, base_dir), target)
     return spark.read.schema(YELLOW_SCHEMA).parquet(target)
 
 
-def sink_table_if_absent(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The coordinate cache loaded into a new catalog table, created only
-    if absent; returns the table's rows after the run."""
-    name = f"zone_coordinates_{uuid.uuid4().hex[:12]}"
+def sink_table_if_absent(spark: SparkSession, base_dir: str, name: str | None = None) -> DataFrame:
+    """The coordinate cache loaded into a catalog table, created only if
+    absent; returns the table's rows after the run.  Without a name, a new
+    table."""
+    name = name or f"zone_coordinates_{uuid.uuid4().hex[:12]}"
     location = fresh_work_dir(spark, "tables") + f"/{name}"
     files.save_table_if_absent(read_table(spark, base_dir, "zone_coordinates"), name, location)
     return spark.table(name)
@@ -60,15 +65,14 @@ def row_index(spark: SparkSession, base_dir: str) -> DataFrame:
     return add_row_index(green_clean(spark, base_dir).select("trip_index"), ["trip_index"], "index")
 
 
-def reuse_stage_output(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The deduplication stage read from its saved copy when complete,
-    otherwise computed and saved; asked twice, the second answer is read."""
-    target = fresh_work_dir(spark, "stage") + "/dedup_rows"
+def reuse_stage_output(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The deduplication stage read from its saved copy below ``run_dir``
+    when complete, otherwise computed and saved."""
+    target = (run_dir or fresh_work_dir(spark, "stage")) + "/dedup_rows"
 
     def compute() -> DataFrame:
         return clean.dedup_rows(green_raw(spark, base_dir))
 
-    files.reuse_stage_output(spark, target, compute)
     return files.reuse_stage_output(spark, target, compute)
 
 
@@ -97,16 +101,17 @@ def publish_if_absent(spark: SparkSession, trips: DataFrame, lookup: DataFrame |
     return spark.table(trips_table)
 
 
-def green_publish_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Publish the cleaned trips and the audit lookup as tables; a second
-    run leaves both untouched."""
-    suffix = uuid.uuid4().hex[:12]
+def green_publish_tables(spark: SparkSession, base_dir: str, suffix: str | None = None) -> DataFrame:
+    """Publish the cleaned trips and the audit lookup as the tables
+    ``green_trips_<suffix>`` and ``green_lookup_<suffix>``; a second run
+    leaves both untouched.  Without a suffix, new tables."""
+    suffix = suffix or uuid.uuid4().hex[:12]
     root = fresh_work_dir(spark, "published")
-    lookup = audit_lookup_from(green_cleaning(spark, base_dir, run_dir=root + "/run").base())
-    trips = green_clean(spark, base_dir)
-    names = (f"green_trips_{suffix}", f"green_lookup_{suffix}")
-    publish_if_absent(spark, trips, lookup, *names, root)
-    return publish_if_absent(spark, trips, lookup, *names, root)
+    lookup = None
+    if not spark.catalog.tableExists(f"green_lookup_{suffix}"):
+        lookup = audit_lookup_from(green_cleaning(spark, base_dir, run_dir=root + "/run").base())
+    return publish_if_absent(spark, green_clean(spark, base_dir), lookup, f"green_trips_{suffix}",
+                             f"green_lookup_{suffix}", root)
 
 
 # ---------------------------------------------------------------- SQL statements of the results

@@ -151,20 +151,22 @@ def daily_counts_table(spark: SparkSession, increments_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def streaming_trip_ingest(spark: SparkSession, base_dir: str,
-                          period: tuple[int, int] = DEFAULT_PERIOD) -> DataFrame:
+                          period: tuple[int, int] = DEFAULT_PERIOD, run_dir: str | None = None) -> DataFrame:
     """Ingest the green trip files of ``base_dir`` as a stream and return
-    the resulting table."""
+    the resulting table; with the ``run_dir`` of an earlier run, only files
+    that arrived since are read."""
     stream = trip_stream(spark, base_dir, glob="green_trips.parquet")
-    run_dir = fresh_work_dir(spark, "stream_ingest")
+    run_dir = run_dir or fresh_work_dir(spark, "stream_ingest")
     query = start_trip_ingest(stream, period, f"{run_dir}/trips", f"{run_dir}/checkpoint")
     query.awaitTermination()
     return spark.read.schema(stream.schema).parquet(f"{run_dir}/trips")
 
 
-def streaming_daily_trip_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Trips per pickup date, kept current as green trip files arrive."""
+def streaming_daily_trip_counts(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Trips per pickup date, kept current as green trip files arrive; a
+    ``run_dir`` continues an earlier run."""
     stream = trip_stream(spark, base_dir, glob="green_trips.parquet")
-    run_dir = fresh_work_dir(spark, "stream_daily")
+    run_dir = run_dir or fresh_work_dir(spark, "stream_daily")
     query = start_daily_counts(stream, f"{run_dir}/increments", f"{run_dir}/checkpoint")
     query.awaitTermination()
     return daily_counts_table(spark, f"{run_dir}/increments")
