@@ -22,9 +22,10 @@ def _with_length(docs: DataFrame) -> DataFrame:
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be recognised: those without
     text or without any letter."""
-    rows = docs.select("text", F.struct(*docs.columns).alias("row"))  # any column names may occur in it
-    found = language.identify_languages(rows, language.fit_languages(docs), keep=("row",))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
+    plain = docs.toDF(*(f"column_{k}" for k in range(len(docs.columns))))  # any column names may occur in docs
+    found = language.identify_languages(plain, language.fit_languages(docs), f"column_{docs.columns.index('text')}",
+                                        keep=tuple(plain.columns))
+    return found.where(F.col("lang_pred") != language.UNKNOWN).select(plain.columns).toDF(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
