@@ -215,6 +215,15 @@ def test_packing_keeps_every_id_once(spark, texts):
         assert at <= 1024
 
 
+def test_long_white_space_is_encoded_like_any_other():
+    from tokenizers import Tokenizer
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encode = packing.load_tokenizer(packing.read_ranks())
+    for text in (" " * 2_000_000, "a" + " " * 10_000 + "b" + " " * 10_001 + "c", "x\n" + "\n" * 1_500_000 + "7",
+                 " " * 20_000 + "\x1c" + "\t" * 20_000):
+        assert encode(text) == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_empty_tables(spark):
     docs = table(spark, ["x"]).where("false")
     for result in (similarity.similar_documents(docs), substrings.remove_repeats(docs), quality.quality_cascade(docs),

@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -27,20 +28,34 @@ from tripwash.llm.texts import slices
 END_OF_DOCUMENT = 0
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
+SPACE = r"[^\S\x1c-\x1f]"  # what \s means in the split pattern; Python's own \s has four characters more
+LONG_SPACE = re.compile(rf"(?<!{SPACE}){SPACE}{{10000,}}(?={SPACE}|\Z)")
 PIECES = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
 @lru_cache
-def load_tokenizer(ranks: bytes):
+def load_tokenizer(ranks: bytes) -> Callable[[str], list[int]]:
     """A byte-level BPE encoder from the contents of a rank file.
 
-    Strings that look like special tokens are encoded as ordinary text.
+    Strings that look like special tokens are encoded as ordinary text.  The
+    split pattern's lookahead overflows on very long runs of white space, so
+    these are cut out, where the pattern would cut them, and encoded alone.
     """
     import tiktoken
 
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, special_tokens={},
-                             mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
+    vocabulary = {base64.b64decode(token): int(rank) for token, rank in pairs}
+    words, spaces = (tiktoken.Encoding("corpus", pat_str=pattern, special_tokens={}, mergeable_ranks=vocabulary)
+                     for pattern in (SPLIT_PATTERN, r"\s+"))
+
+    def encode(text: str) -> list[int]:
+        ids, done = [], 0
+        for run in LONG_SPACE.finditer(text) if len(text) >= 10000 else ():
+            ids += words.encode_ordinary(text[done:run.start()]) + spaces.encode_ordinary(run[0])
+            done = run.end()
+        return ids + words.encode_ordinary(text[done:])
+
+    return encode
 
 
 def cut_lengths(n: int, capacity: int = 1024, waste: int = 16) -> list[int]:
@@ -112,7 +127,7 @@ def pack_documents(df: DataFrame, ranks: bytes, text: str = "text", key: str = "
     shared = df.sparkSession.sparkContext.broadcast(ranks)  # a vocabulary file, about 1 MB
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_tokenizer(shared.value).encode_ordinary
+        encode = load_tokenizer(shared.value)
         packer = HarmonicPacker(TaskContext.get().partitionId() << 33, capacity)
         schema = pa.schema([pa.field(key, pa.null())])
 
