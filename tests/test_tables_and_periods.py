@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tripwash.operators import enrich, profile
+from tripwash.operators import clean, enrich, profile
 from tripwash.plans import green_raw_jobs, quality, yellow_jobs
 from tripwash.sources import files
 from tripwash.sources.tables import green_raw
@@ -79,6 +79,19 @@ def test_duplicates_of_rows_and_keys(spark, data_root):
     assert found["yellow_trips", "trip key"] == yellow.count() - yellow.select(*yellow_jobs.TRIP_KEY).distinct().count()
 
 
+def test_a_stream_reads_each_file_by_its_own_headers(spark, data_root, folder):
+    df = trips(spark, data_root).where("lpep_pickup_datetime LIKE '2029-12-%'").distinct()
+    late = df.withColumn("vendor", F.lit("another"))
+    df.write.parquet(f"{folder}/arriving")
+    late.toDF(*[c.replace("_", " ").title() for c in df.columns]).write.mode("append").parquet(f"{folder}/arriving")
+    ingest.start_trip_ingest(ingest.trip_stream(spark, f"{folder}/arriving"), (2029, 12), f"{folder}/trips",
+                             f"{folder}/state").awaitTermination()
+    got = spark.read.parquet(f"{folder}/trips")
+    expected = clean.parse_timestamps(df.unionByName(late), [ingest.PICKUP, ingest.DROPOFF]).distinct()
+    assert got.columns == df.columns
+    assert got.exceptAll(expected).count() == 0 == expected.exceptAll(got).count()
+
+
 def test_a_running_stream_takes_in_new_files(spark, data_root, folder):
     df = trips(spark, data_root).where("lpep_pickup_datetime LIKE '2029-12-%'").distinct()
     source, out = f"{folder}/arriving", f"{folder}/trips"

@@ -1,6 +1,6 @@
 """Continuous ingest of raw green trip files.
 
-Both jobs read arriving parquet files as a file stream (declared schema,
+Both jobs read arriving parquet files as a file stream (declared types,
 optional file-name glob), parse the timestamps and drop exact repeats
 *across the whole stream* with ``dropDuplicates``, whose seen-row state lives
 in the state store (RocksDB when the session is built with
@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tripwash.functions.columns import quoted
 from tripwash.functions.dates import in_window, month_window
 from tripwash.operators import clean
 from tripwash.plans.green_clean import DROPOFF, PICKUP
@@ -35,18 +36,27 @@ from tripwash.plans.periods import DEFAULT_PERIOD
 from tripwash.session import fresh_work_dir
 from tripwash.sources import fs
 from tripwash.sources.schemas import GREEN_RAW_SCHEMA
-from tripwash.sources.tables import normalize_names
 
 
 def trip_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw green trip files arriving in ``source_dir`` as a parsed stream."""
-    reader = spark.readStream.schema(GREEN_RAW_SCHEMA)
+    """Raw green trip files arriving in ``source_dir`` as a parsed stream.
+
+    Each file may name its columns as "Passenger Count" or "passenger_count",
+    in any case: both spellings are read, and the one that a file lacks is
+    null there.
+    """
+    spaced = {f.name: f.name.replace("_", " ") for f in GREEN_RAW_SCHEMA if "_" in f.name}
+    reader = spark.readStream.schema(StructType([
+        *GREEN_RAW_SCHEMA.fields,
+        *(StructField(spaced[f.name], f.dataType) for f in GREEN_RAW_SCHEMA if f.name in spaced)]))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = normalize_names(reader.parquet(source_dir))
+    raw = reader.parquet(source_dir).select([
+        F.coalesce(f.name, quoted(spaced[f.name])).alias(f.name) if f.name in spaced else f.name
+        for f in GREEN_RAW_SCHEMA])
     return clean.parse_timestamps(raw, [PICKUP, DROPOFF])
 
 
