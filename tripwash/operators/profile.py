@@ -106,28 +106,35 @@ def describe_categorical(df: DataFrame, columns: list[str]) -> DataFrame:
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson r of every ordered pair over rows where both are present.
 
-    The upper triangle of pairs is laid out long -- each row yields one
-    ``(pair, x, y)`` entry per pair -- and aggregated with one grouped
-    co-moment aggregate, so the plan stays small and code-generated however
-    many columns there are.  The lower triangle mirrors it, the diagonal is
-    exactly 1 where defined, and r is clamped to [-1, 1].  Null when fewer
-    than two pairs exist or a side is constant.
+    One plain aggregate finds the columns that vary; the others correlate
+    with nothing.  The pairs of different varying columns are laid out long
+    -- each row yields one ``(pair, x, y)`` entry per pair -- and aggregated
+    with one grouped co-moment aggregate, so the plan stays small and
+    code-generated however many columns there are.  Each pair is computed
+    once for both orders, the diagonal is exactly 1 where defined, and r is
+    clamped to [-1, 1].  Null when fewer than two pairs exist or a side is
+    constant.
     """
-    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
-    entries = F.array(*[F.struct(F.lit(k).alias("p"), col(columns[i]).alias("x"),
-                                 col(columns[j]).alias("y")) for k, (i, j) in enumerate(pairs)])
-    stats = (df.select(F.inline(entries)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-             .groupBy("p")
-             .agg(F.regr_count("y", "x").alias("n"), F.regr_sxx("y", "x").alias("sxx"),
-                  F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy")))
-    by_pair = {pairs[r["p"]]: r for r in stats.collect()}
+    ends = one_row(df.agg(*[f(col(c)).alias(f"{name}{i}") for i, c in enumerate(columns)
+                            for name, f in (("lo", F.min), ("hi", F.max))]))
+    varying = [i for i in range(len(columns)) if ends[f"lo{i}"] is not None and ends[f"lo{i}"] < ends[f"hi{i}"]]
+    pairs = [(i, j) for i in varying for j in varying if i < j]
+    by_pair = {}
+    if pairs:
+        entries = F.array(*[F.struct(F.lit(k).alias("p"), col(columns[i]).alias("x"),
+                                     col(columns[j]).alias("y")) for k, (i, j) in enumerate(pairs)])
+        stats = (df.select(F.inline(entries)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+                 .groupBy("p")
+                 .agg(F.regr_count("y", "x").alias("n"), F.regr_sxx("y", "x").alias("sxx"),
+                      F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy")))
+        by_pair = {pairs[r["p"]]: r for r in stats.collect()}
     rows = []
     for i, a in enumerate(columns):
         for j, b in enumerate(columns):
             st = by_pair.get((min(i, j), max(i, j)))
-            r = None
+            r = 1.0 if i == j and i in varying else None
             if st is not None and st["n"] >= 2 and st["sxx"] and st["syy"] and st["sxx"] > 0 and st["syy"] > 0:
-                r = 1.0 if i == j else max(-1.0, min(1.0, st["sxy"] / (st["sxx"] * st["syy"]) ** 0.5))
+                r = max(-1.0, min(1.0, st["sxy"] / (st["sxx"] * st["syy"]) ** 0.5))
             rows.append((a, b, r))
     return _long_form(df.sparkSession, rows, StructType([
         StructField("column_a", StringType()), StructField("column_b", StringType()),
