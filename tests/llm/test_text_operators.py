@@ -182,6 +182,15 @@ def test_field_searches_between_pattern_spans():
     assert [text[s:e] for kind, s, e in spans if kind == "phone"] == [f"(407) 555-77{k}" for k in range(10, 100)]
 
 
+def test_every_number_of_a_long_row_is_found():
+    # made-up numbers; the cards are one test number over and over
+    phones, cards = [f"555-123-{k}" for k in range(4567, 4607)], ["4111 1111 1111 1111"] * 40
+    for kind, row in (("phone", phones), ("card", cards)):
+        text = " ".join(row)
+        base, spans = personal.personal_spans(text, personal.trained_field())
+        assert not base and [(k, text[s:e]) for k, s, e in spans] == [(kind, number) for number in row]
+
+
 def test_personal_data_is_found_and_removed(spark):
     # made-up numbers and addresses
     text = "é mail ann@host.example.com or (407) 555-7710, card 4111 1111 1111 1111, from 10.0.0.255 on 2029-12-05"

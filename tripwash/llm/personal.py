@@ -71,34 +71,32 @@ def pattern_spans(text: str) -> list[Span]:
 # ---- the random field ----
 
 _TOKEN = re.compile(r"[0-9]+|[^\W\d_]+|\s+|.", re.S)
-_CANDIDATE = re.compile(r"(?<![0-9])[(+]?[0-9][0-9 ().\-]{5,60}[0-9]|"
+_CANDIDATE = re.compile(r"(?<![0-9])[(+]?[0-9][0-9 ().\-]{5,}[0-9]|"
                         r"[A-Za-z0-9._-]{1,64} ?[\[(]at[\])] ?[A-Za-z0-9-]{1,64}(?: ?(?:[\[(]dot[\])]|\.) ?[A-Za-z0-9-]{1,64}){1,4}")
 
 
-def _features(tokens: list[str], start: int, end: int, kind: str) -> list[str]:
+def _looks(tokens: list[str], start: int, end: int) -> list[str]:
     """What a candidate span looks like as a whole."""
-    if kind == "none":
-        return ["none", f"none:{'digit' if tokens[start][0].isdigit() else 'other'}"]
     span, digits = "".join(tokens[start:end]), digits_of("".join(tokens[start:end]))
     groups = "-".join(str(len(t)) for t in tokens[start:end] if t[0].isdigit())
     marks = "".join(sorted({t for t in tokens[start:end] if not t.isalnum()}))
     before, after = tokens[start - 1] if start else " ", tokens[end] if end < len(tokens) else " "
-    parts = [f"digits:{len(digits)}", f"groups:{groups}", f"marks:{marks}", f"open:{span[0] in '(+'}",
-             f"spelled:{'at' in tokens[start:end]}", f"beside:{before.isspace()}{after.isalnum()}{before in '.-/(['}",
-             f"luhn:{len(digits) > 12 and passes_luhn(digits)}"]
-    return [kind, *(f"{kind}:{part}" for part in parts)]
+    return [f"digits:{len(digits)}", f"groups:{groups}", f"marks:{marks}", f"open:{span[0] in '(+'}",
+            f"spelled:{'at' in tokens[start:end]}", f"beside:{before.isspace()}{after.isalnum()}{before in '.-/(['}",
+            f"luhn:{len(digits) > 12 and passes_luhn(digits)}"]
 
 
-def _segments(tokens: list[str]) -> list[tuple[int, int, str]]:
-    """All candidate spans; entities begin and end with more than a space."""
-    found = []
+def _segments(tokens: list[str]) -> Iterator[tuple[tuple[int, int, str], list[str]]]:
+    """All candidate spans in order of their ends, with their features;
+    entities begin and end with more than a space."""
     for end in range(1, len(tokens) + 1):
-        found.append((end - 1, end, "none"))
+        yield (end - 1, end, "none"), ["none", f"none:{'digit' if tokens[end - 1][0].isdigit() else 'other'}"]
         if tokens[end - 1].isalnum():
-            found += [(start, end, kind) for start in range(max(0, end - MAX_TOKENS), end)
-                      if not tokens[start].isspace() and (tokens[start].isalnum() or tokens[start] in "(+")
-                      for kind in KINDS]
-    return found
+            for start in range(max(0, end - MAX_TOKENS), end):
+                if not tokens[start].isspace() and (tokens[start].isalnum() or tokens[start] in "(+"):
+                    looks = _looks(tokens, start, end)
+                    for kind in KINDS:
+                        yield (start, end, kind), [kind, *(f"{kind}:{look}" for look in looks)]
 
 
 def _example(rng: random.Random) -> tuple[str, str, str, str]:
@@ -144,10 +142,10 @@ class SpanField:
             tokens = _TOKEN.findall(before + entity + after)
             first = len(_TOKEN.findall(before))
             last = first + len(_TOKEN.findall(entity))
-            segments = _segments(tokens)
+            segments, features = zip(*_segments(tokens))
             gold = {(first, last, kind)} if kind != "none" else set()
             gold |= {(k, k + 1, "none") for k in range(len(tokens)) if kind == "none" or not first <= k < last}
-            prepared.append((len(tokens), segments, [_features(tokens, *s) for s in segments],
+            prepared.append((len(tokens), segments, features,
                              np.array([s in gold for s in segments], float)))
         for step in range(rounds):
             for n, segments, features, gold in prepared:
@@ -170,13 +168,14 @@ class SpanField:
         return np.exp(forward[starts] + scores + backward[ends] - forward[n])
 
     def best(self, text: str) -> list[Span]:
-        """The most likely spans of a piece of text."""
+        """The most likely spans of a piece of text; memory grows with its
+        tokens, not with the candidate spans."""
         tokens = _TOKEN.findall(text)
         at = np.concatenate([[0], np.cumsum([len(t) for t in tokens])]).tolist()
-        segments = _segments(tokens)
-        scores = self._scores([_features(tokens, *s) for s in segments])
+        get = self.weights.get
         best, back = [0.0] + [-np.inf] * len(tokens), [None] * (len(tokens) + 1)
-        for segment, score in zip(segments, scores):
+        for segment, features in _segments(tokens):
+            score = sum(get(f, 0.0) for f in features)
             if best[segment[0]] + score > best[segment[1]]:
                 best[segment[1]], back[segment[1]] = best[segment[0]] + score, segment
         spans, end = [], len(tokens)
