@@ -21,9 +21,17 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be recognised: those without
-    text or without any letter."""
+    text or without any letter.
+
+    Languages are learnt from the labels in ``lang``.  Where no text has one,
+    there is nothing to tell languages apart by, and every document with a
+    letter stays.
+    """
+    model = language.fit_languages(docs)
+    if not model:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     plain = docs.toDF(*(f"column_{k}" for k in range(len(docs.columns))))  # any column names may occur in docs
-    found = language.identify_languages(plain, language.fit_languages(docs), f"column_{docs.columns.index('text')}",
+    found = language.identify_languages(plain, model, f"column_{docs.columns.index('text')}",
                                         keep=tuple(plain.columns))
     return found.where(F.col("lang_pred") != language.UNKNOWN).select(plain.columns).toDF(*docs.columns)
 

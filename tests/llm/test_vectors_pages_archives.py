@@ -88,3 +88,9 @@ def test_pipeline_stages(spark):
             assert docs.count() <= before - 20
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, "")
     assert packed.agg(F.countDistinct("doc_id")).first()[0] == docs.select("doc_id").distinct().count()
+
+
+def test_unlabelled_documents_with_letters_stay(spark):
+    docs = table(spark, ["some words", "été", None, "", "12 ... !"]).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1]
