@@ -233,6 +233,16 @@ def test_long_white_space_is_encoded_like_any_other():
         assert encode(text) == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_added_tokens_in_texts_have_their_own_id():
+    from tokenizers import Tokenizer
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encode = packing.load_tokenizer(packing.read_ranks())
+    for text in ("one<|endoftext|>two", "<|endoftext|>", "a  <|endoftext|><|endoftext|>  b <|endoftext|", "<|endoftext|> é\n",
+                 "a" + " " * 20_000 + "<|endoftext|>" + " " * 20_000 + "b"):
+        ids = encode(text)
+        assert 50256 in ids and ids == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_empty_tables(spark):
     docs = table(spark, ["x"]).where("false")
     for result in (similarity.similar_documents(docs), substrings.remove_repeats(docs), quality.quality_cascade(docs),

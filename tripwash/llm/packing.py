@@ -12,6 +12,7 @@ one sequence.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -35,26 +36,38 @@ PIECES = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id
 
 @lru_cache
 def load_tokenizer(ranks: bytes) -> Callable[[str], list[int]]:
-    """A byte-level BPE encoder from the contents of a rank file.
+    """A byte-level BPE encoder from what ``read_ranks`` returns.
 
-    Strings that look like special tokens are encoded as ordinary text.  The
-    split pattern's lookahead overflows on very long runs of white space, so
-    these are cut out, where the pattern would cut them, and encoded alone.
+    Added tokens get their own id wherever a text holds them, and what stands
+    between them is encoded piece by piece.  The split pattern's lookahead
+    overflows on very long runs of white space, so these are cut out, where
+    the pattern would cut them, and encoded alone.
     """
     import tiktoken
 
-    pairs = (line.split() for line in ranks.splitlines() if line)
-    vocabulary = {base64.b64decode(token): int(rank) for token, rank in pairs}
+    vocabulary, added = {}, {}
+    for token, rank, *mark in (line.split() for line in ranks.splitlines() if line):
+        (added if mark else vocabulary)[base64.b64decode(token)] = int(rank)
+    added = {token.decode(): rank for token, rank in added.items()}
+    between = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True)))})") if added else None
     words, spaces = (tiktoken.Encoding("corpus", pat_str=pattern, special_tokens={}, mergeable_ranks=vocabulary)
                      for pattern in (SPLIT_PATTERN, r"\s+"))
 
-    def encode(text: str) -> list[int]:
+    def encode_plain(text: str) -> list[int]:
         ids, done = [], 0
         for run in LONG_SPACE.finditer(text) if len(text) >= 10000 else ():
             ids += words.encode_ordinary(text[done:run.start()]) + spaces.encode_ordinary(run[0])
             done = run.end()
         return ids + words.encode_ordinary(text[done:])
 
+    def encode(text: str) -> list[int]:
+        if not any(token in text for token in added):
+            return encode_plain(text)
+        ids = []
+        for piece in between.split(text):
+            ids += [added[piece]] if piece in added else encode_plain(piece)
+        return ids
+
     return encode
 
 
@@ -157,9 +170,13 @@ def pack_documents(df: DataFrame, ranks: bytes, text: str = "text", key: str = "
 
 
 def read_ranks(folder: str | None = None) -> bytes:
-    """The byte-level BPE ranks from ``folder``, by default TOKENIZER_DIR."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        return file.read()
+    """The byte-level BPE ranks from ``folder``, by default TOKENIZER_DIR,
+    followed by the vocabulary's added tokens in lines with a third word."""
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    with open(f"{path}.tiktoken", "rb") as ranks, open(f"{path}.json", encoding="utf-8") as described:
+        added = [b"%s %d added" % (base64.b64encode(token["content"].encode()), token["id"])
+                 for token in json.load(described)["added_tokens"]]
+        return b"\n".join([ranks.read().rstrip(b"\n"), *added, b""])
 
 
 def document_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
