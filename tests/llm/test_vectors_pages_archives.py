@@ -41,6 +41,19 @@ def test_article_without_furniture():
     assert html.page_lines(PAGE) == (["A & B", "first bold line more", "second é"], True)
 
 
+@pytest.mark.parametrize("markup, lines", [
+    ('<a href="/hidden-gems">text</a><h2 title="The hidden valley">head</h2>', ["text", "head"]),
+    ('<p class="ad">buy<p>next</p><p>more</p>', ["next", "more"]),
+    ("<ul><li class=ad>buy<li>own</ul>after", ["own", "after"]),
+    ('<div><span class="ad">buy</div>rest', ["rest"]),
+    ("<table><tr><td class=ad>buy<td>own<tr class=ad><td>buy<tr><td>last</table>end", ["own", "last", "end"]),
+    ('<div class="layout with-sidebar">words</div><div class="cookie-notice">we use cookies</div>', ["words"])])
+def test_only_furniture_is_left_out(markup, lines):
+    assert html.page_lines(f"<body>{markup}</body>") == (lines, False)
+    page = f"<body><article>{markup}</article>outside</body>"
+    assert html.page_lines(page) == (lines, True) and html.page_blocks(page)[0] == [*lines, "outside"]
+
+
 def test_template_lines_are_found_by_comparing_neighbours(spark):
     page = "<body><div>Site name</div><div>{}</div><div>Read also</div></body>"
     rows = [(k, f"http://h.example/a/{k}", page.format(f"own words {k}")) for k in range(200)]
