@@ -54,6 +54,19 @@ def test_only_furniture_is_left_out(markup, lines):
     assert html.page_lines(page) == (lines, True) and html.page_blocks(page)[0] == [*lines, "outside"]
 
 
+def test_pages_are_compared_with_different_pages_of_their_kind(spark):
+    plain = "<body><div>Site name</div><div>{}</div></body>"
+    article = "<body><div>Site name</div><div>note {}</div><article>Site name<p>story {}</article></body>"
+    rows = [("a/1?x=1", plain.format("one")), ("a/1?x=2", plain.format("one")), ("a/1?x=3", plain.format("one")),
+            ("a/2", article.format(2, 2)), ("a/3", plain.format("three")), ("a/4", article.format(4, 4)),
+            ("a/5?x=1", plain.format("five")), ("a/5?x=2", plain.format("five"))]
+    df = spark.createDataFrame([(k, f"http://h.example/{u}", p) for k, (u, p) in enumerate(rows)]
+                               + [(8, "http://alone.example/", article.format(8, 8))], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html.main_text(df).collect()}
+    assert [got[k] for k in range(9)] == ["one", "one", "one", "note 2\nSite name\nstory 2", "three",
+                                          "note 4\nSite name\nstory 4", "five", "five", "Site name\nstory 8"]
+
+
 def test_template_lines_are_found_by_comparing_neighbours(spark):
     page = "<body><div>Site name</div><div>{}</div><div>Read also</div></body>"
     rows = [(k, f"http://h.example/a/{k}", page.format(f"own words {k}")) for k in range(200)]
