@@ -14,6 +14,7 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, St
                                StructType)
 
 from tripwash.functions.columns import as_text, col, double_columns, quoted
+from tripwash.operators.quantiles import exact_quantiles
 from tripwash.operators.stats import join_small, one_row
 from tripwash.session import ensure_checkpoint_dir
 
@@ -49,24 +50,24 @@ def schema_profile(df: DataFrame) -> DataFrame:
 def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
     """count, mean, sample deviation, min, exact interpolated quartiles, max.
 
-    The quartiles are exact (``percentile``), whose state is a map of
-    distinct value -> count; for very high-cardinality columns use
-    :func:`approx_quantiles` instead.
+    Quartiles are found by rank over counted values, so no task holds all
+    distinct values of a column.
     """
     aggs = []
     for i, c in enumerate(columns):
         x = col(c)
-        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"),
-                 F.stddev_samp(x).alias(f"std{i}"), F.min(x).alias(f"min{i}"),
-                 F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
-                 F.max(x).alias(f"max{i}")]
+        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"std{i}"),
+                 F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}")]
     row = one_row(df.agg(*aggs))
+    long_form = df.select([col(c).cast("double").alias(c) for c in columns]).unpivot(
+        [], [quoted(c) for c in columns], "column_name", "value")
+    quartiles = {r["column_name"]: (r["q25"], r["q50"], r["q75"]) for r in exact_quantiles(
+        long_form, ["column_name"], "value", {"q25": 0.25, "q50": 0.5, "q75": 0.75}).collect()}
     rows = []
     for i, c in enumerate(columns):
-        q = row[f"q{i}"] or [None, None, None]
         n = int(row[f"n{i}"])
         rows.append((c, n, row[f"mean{i}"], row[f"std{i}"] if n > 1 else None, row[f"min{i}"],
-                     q[0], q[1], q[2], row[f"max{i}"]))
+                     *quartiles.get(c, (None, None, None)), row[f"max{i}"]))
     fields = [StructField("column_name", StringType()), StructField("count", LongType())] + [
         StructField(n, DoubleType()) for n in ["mean", "std", "min", "q25", "q50", "q75", "max"]]
     return _long_form(df.sparkSession, rows, StructType(fields))

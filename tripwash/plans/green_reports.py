@@ -351,3 +351,23 @@ TIP_SHARE_BY_HOUR_SQL = """SELECT hour(lpep_pickup_datetime) AS pickup_hour, """
   100.0 * sum(CASE WHEN fare_amount > 0 AND tip_amount IS NOT NULL THEN tip_amount END)
         / sum(CASE WHEN fare_amount > 0 AND tip_amount IS NOT NULL THEN fare_amount END) AS tip_share_percent
 FROM green_trips_clean GROUP BY 1, 2"""
+
+
+def green_weekly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trips and revenue per week of the month.  Week 1 is days 1 to 7; the
+    short last week is made comparable by its trips per calendar day."""
+    pickup = F.col(PICKUP)
+    week = F.ceil(F.dayofmonth(pickup) / F.lit(7)).cast("int")
+    days = F.least(F.lit(7), F.dayofmonth(F.last_day(F.make_date("pickup_year", "pickup_month", F.lit(1))))
+                   - (F.col("week_of_month") - 1) * 7)
+    weeks = green_clean(spark, base_dir).groupBy(
+        F.year(pickup).alias("pickup_year"), F.month(pickup).alias("pickup_month"), week.alias("week_of_month")).agg(
+        F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
+    return weeks.select("pickup_year", "pickup_month", "week_of_month", "trips",
+                        (F.col("trips") / days).alias("trips_per_day"), "revenue")
+
+
+WEEKLY_SUMMARY_SQL = """WITH w AS (SELECT lpep_pickup_datetime AS t, (day(t) + 6) // 7 AS week_of_month,
+  least(7, day(last_day(t)) - 7 * (week_of_month - 1)) AS days, total_amount FROM green_trips_clean)
+SELECT year(t) AS pickup_year, month(t) AS pickup_month, week_of_month, count(*) AS trips,
+  count(*) / any_value(days) AS trips_per_day, sum(total_amount) AS revenue FROM w GROUP BY 1, 2, 3"""
