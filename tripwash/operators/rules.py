@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from tripwash.functions.columns import col
 
 
-def quarantine(df: DataFrame, broken: dict[str, Column], target: str) -> DataFrame:
+def quarantine(df: DataFrame, broken: dict[str, Column], target: str, columns: list[str] | None = None) -> DataFrame:
     """(rule, violations) for every rule, those nobody breaks included.
 
     ``broken`` gives each rule's condition for a row that breaks it; null counts as kept.
-    Every such row is written to ``target`` once per broken rule, with the rule's name in
-    ``rule``.  All rules are judged in one pass, and only offending rows are written.
+    Every such row (or its ``columns``) is written to ``target`` once per broken rule,
+    with the rule's name in ``rule``.  All rules are judged in one pass, and only offending rows are written.
     """
     names = F.filter(F.array(*[F.when(condition, F.lit(name)) for name, condition in broken.items()]),
                      lambda name: name.isNotNull())
     (df.withColumn("__rules", names).where(F.size("__rules") > 0)
-     .select(F.explode("__rules").alias("rule"), *[col(c) for c in df.columns]).write.parquet(target))
+     .select(F.explode("__rules").alias("rule"), *[col(c) for c in columns or df.columns]).write.parquet(target))
     spark = df.sparkSession
     found = spark.read.parquet(target).groupBy("rule").agg(F.count("*").alias("violations"))
     return (spark.createDataFrame([(name,) for name in broken], "rule string").join(found, "rule", "left")

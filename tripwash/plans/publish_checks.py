@@ -54,7 +54,7 @@ def check_trips(df: DataFrame, target: str, period: tuple[int, int] = DEFAULT_PE
         marked = conflicts.select(F.col("text").alias(text), F.col("code").alias(code), F.lit(True).alias(f"__conflict_{k}"))
         df = df.join(marked, [text, code], "left")
     broken = publish_rules(period) | {"label_conflict": F.coalesce("__conflict_0", "__conflict_1", F.lit(False))}
-    return quarantine(df.select(*[col(c) for c in columns], "__conflict_0", "__conflict_1"), broken, target)
+    return quarantine(df, broken, target, columns)
 
 
 def green_publish_checks(spark: SparkSession, base_dir: str, period: tuple[int, int] = DEFAULT_PERIOD,

@@ -14,6 +14,8 @@ from tripwash.sources import fs
 # spaces around a text belong to it, in both directions
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"',
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# a text may hold line breaks, so a file is read as a whole and written files stay small
+ROWS_PER_CSV_FILE = 1_000_000
 
 
 def csv_ready(df: DataFrame) -> DataFrame:
@@ -37,13 +39,13 @@ def csv_schema(schema: StructType) -> StructType:
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write CSV with a header row and no index column; fields holding commas
     or quotes are quoted, nulls are empty fields."""
-    csv_ready(df).write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    (csv_ready(df).write.mode(mode).options(**CSV_OPTIONS).option("maxRecordsPerFile", ROWS_PER_CSV_FILE).csv(path))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
     """Read CSV with a header and a declared schema; never infers types and
     fails on a malformed record instead of nulling it."""
-    return (spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST")
+    return (spark.read.options(**CSV_OPTIONS, mode="FAILFAST", multiLine="true")
             .schema(schema).csv(path))
 
 

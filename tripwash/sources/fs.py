@@ -30,3 +30,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a fully committed Spark write."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def files_below(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
+    """All files below a folder whose name ends with ``suffix``, in order of
+    their path; hidden files and those in hidden folders are left out."""
+    fs, folder = _resolve(spark, path)
+    prefix, found, listing = fs.getFileStatus(folder).getPath().toString(), [], fs.listFiles(folder, True)
+    while listing.hasNext():
+        file = listing.next().getPath().toString()
+        inner = file[len(prefix):].split("/")
+        if file.endswith(suffix) and not any(part.startswith(("_", ".")) for part in inner if part):
+            found.append(file)
+    return sorted(found)
