@@ -54,6 +54,46 @@ def test_only_furniture_is_left_out(markup, lines):
     assert html.page_lines(page) == (lines, True) and html.page_blocks(page)[0] == [*lines, "outside"]
 
 
+@pytest.mark.parametrize("name, furniture", [
+    ("comment-list", True), ("site-footer", True), ("cookie_notice", True), ("ad", True), ("main-navigation", True),
+    ("with-sidebar", False), ("post-content", False), ("shadow", False), ("list", False), ("related-work", False)])
+def test_class_names_of_furniture(name, furniture):
+    page = f'<body><article>story<div class="{name}">words</div></article></body>'
+    assert html.page_lines(page)[0] == (["story"] if furniture else ["story", "words"])
+
+
+def test_empty_tables_give_no_rows(spark):
+    assert html.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+    assert vectors.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_vectors_of_other_dimensions_are_compared_among_themselves(spark):
+    rng = np.random.default_rng(1)
+    rows = [[float(x) for x in rng.standard_normal(3 + k % 3)] for k in range(60)]
+    rows += [[2 * x for x in v] for v in rows]
+    got = vectors.similar_vectors(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>"))
+    unit = [np.array(v) / np.linalg.norm(v) for v in rows]
+    true = [sum(len(a) == len(b) and a @ b >= 0.9 for b in unit) - 1 for a in unit]
+    found = [r.n_links for r in got.orderBy("vec_id").collect()]
+    assert all(f <= t for f, t in zip(found, true)) and sum(found) >= 0.97 * sum(true) and min(found) >= 1
+
+
+def test_buckets_grow_slower_than_the_table_and_keep_similar_pairs():
+    rng = np.random.default_rng(9)
+    a, noise = rng.standard_normal((2, 3000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    noise -= (noise * a).sum(1, keepdims=True) * a
+    noise /= np.linalg.norm(noise, axis=1, keepdims=True)
+    b = 0.9 * a + np.sqrt(1 - 0.81) * noise  # every pair has a cosine of exactly 0.9
+    compared = []
+    for size in (2_000, 100_000, 10_000_000):
+        shape = vectors.hashing_shape(size)
+        one, other = (vectors.bucket_ids(x[:800], shape) for x in (a, b))
+        assert (one == other).any(1).mean() > 0.98
+        compared.append(sum((one[:, None, k] == one[None, :, k]).mean() - 1 / 800 for k in range(one.shape[1])))
+    assert compared[0] > 2 * compared[1] > 4 * compared[2]
+
+
 def test_pages_are_compared_with_different_pages_of_their_kind(spark):
     plain = "<body><div>Site name</div><div>{}</div></body>"
     article = "<body><div>Site name</div><div>note {}</div><article>Site name<p>story {}</article></body>"
@@ -63,8 +103,8 @@ def test_pages_are_compared_with_different_pages_of_their_kind(spark):
     df = spark.createDataFrame([(k, f"http://h.example/{u}", p) for k, (u, p) in enumerate(rows)]
                                + [(8, "http://alone.example/", article.format(8, 8))], "page_id long, url string, html string")
     got = {r.page_id: r.text for r in html.main_text(df).collect()}
-    assert [got[k] for k in range(9)] == ["one", "one", "one", "note 2\nSite name\nstory 2", "three",
-                                          "note 4\nSite name\nstory 4", "five", "five", "Site name\nstory 8"]
+    assert [got[k] for k in range(9)] == ["one", "one", "one", "Site name\nstory 2", "three", "Site name\nstory 4",
+                                          "five", "five", "Site name\nstory 8"]
 
 
 def test_template_lines_are_found_by_comparing_neighbours(spark):
@@ -100,6 +140,9 @@ def test_audit_locates_damage(spark):
              for r in fixity.audit_replicas(make(rows), make(other)).collect()}
     assert found == {("file1", 35_000): (False, True), other[10][:2]: (False, False), ("file9", 0): (True, False)}
     assert fixity.audit_replicas(make(rows), make(rows[::-1])).count() == 0
+    again = fixity.audit_replicas(make(rows + [rows[3], ("a", 5, b"x"), ("a", 5, b"y")]), make([*rows, ("a", 5, b"z")])).collect()
+    shape = sorted((r.archive, r.offset, r.first_hash is None, r.second_hash is None) for r in again)
+    assert shape == [("a", 5, False, False), ("a", 5, False, True), (*rows[3][:2], False, True)]
     assert fixity.audit_replicas(make([]), make([])).count() == 0
 
 

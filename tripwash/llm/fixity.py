@@ -8,7 +8,7 @@ the ranges that differ, down to the damaged, missing or moved records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwash.llm.texts import written
@@ -45,7 +45,7 @@ def audit_replicas(first: DataFrame, second: DataFrame) -> DataFrame:
     """(archive, offset, first_hash, second_hash) of every record that the
     two replicas do not share; a hash is null where the record is missing.
 
-    Replicas that agree, and empty ones, give no rows.
+    A record held more often by one replica gives a row for every further copy.  Replicas that agree, and empty ones, give no rows.
     """
     trees = merkle_levels(first), merkle_levels(second)
     height = max(map(len, trees))
@@ -59,13 +59,20 @@ def audit_replicas(first: DataFrame, second: DataFrame) -> DataFrame:
             sides = [side.join(suspects, side["archive"].eqNullSafe(suspects["a"])
                                & F.shiftright(side["node"], shift).eqNullSafe(suspects["n"]), "left_semi")
                      for side in sides]
+        if level == 0:  # copies of a record count, wherever they stand
+            sides = [side.groupBy("archive", "node", "hash").agg(F.count("*").alias("copies")) for side in sides]
         a, b = sides[0].alias("a"), sides[1].alias("b")
         same = "a.archive <=> b.archive AND a.node <=> b.node" + (" AND a.hash = b.hash" if level == 0 else "")
-        differing = (a.join(b, F.expr(same), "full").where("NOT (a.hash <=> b.hash)")
-                     .select(F.coalesce("a.archive", "b.archive").alias("archive"),
-                             F.coalesce("a.node", "b.node").alias("node"),
-                             F.col("a.hash").alias("first_hash"), F.col("b.hash").alias("second_hash")))
-        suspects = written(differing, "merkle_differences").select(
-            F.col("archive").alias("a"), F.col("node").alias("n"), "first_hash", "second_hash")
-    return (suspects.groupBy(F.col("a").alias("archive"), F.col("n").alias("offset"))
-            .agg(F.max("first_hash").alias("first_hash"), F.max("second_hash").alias("second_hash")))
+        both = a.join(b, F.expr(same), "full")
+        ends = [F.coalesce("a.archive", "b.archive").alias("archive"), F.coalesce("a.node", "b.node").alias("node")]
+        if level:
+            suspects = written(both.where("NOT (a.hash <=> b.hash)").select(*ends), "merkle_differences") \
+                .select(F.col("archive").alias("a"), F.col("node").alias("n"))
+    more = F.coalesce("a.copies", F.lit(0)) - F.coalesce("b.copies", F.lit(0))
+    surplus = (both.select(*ends, F.coalesce("a.hash", "b.hash").alias("hash"), more.alias("more")).where("more <> 0")
+               .withColumn("first", F.col("more") > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), F.abs("more")))))
+    # a record that differs stands in both replicas: put the unmatched hashes of an offset side by side
+    place = F.row_number().over(Window.partitionBy("archive", "node", "first").orderBy("hash"))
+    return (surplus.withColumn("place", place).groupBy("archive", F.col("node").alias("offset"), "place")
+            .agg(F.max(F.when(F.col("first"), F.col("hash"))).alias("first_hash"),
+                 F.max(F.when(~F.col("first"), F.col("hash"))).alias("second_hash")).drop("place"))

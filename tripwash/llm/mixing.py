@@ -99,16 +99,16 @@ def mix_sources(df: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), max
                     *([row] if row else [])))
 
 
-def repeat_texts(mixed: DataFrame, row: str = "row", text: str = "text") -> DataFrame:
-    """The documents of a mix made with ``row``, as often as it takes them:
-    one row per whole repetition, and for a fractional one a row with the
-    document's leading words."""
-    pieces = F.split(F.col(f"{row}.{text}"), r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    left = F.col("taken") - F.col("repetition") * F.col("size")
-    return (mixed.where("taken > 0")
-            .withColumn("repetition", F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1)))
-            .withColumn(row, F.when(left >= F.col("size"), F.col(row)).otherwise(F.col(row).withField(
-                text, F.array_join(F.slice(pieces, F.lit(1), left.cast("int")), ""))))
+def repeat_texts(mixed: DataFrame, row: str = "row", seed: int = 7) -> DataFrame:
+    """The documents of a mix made with ``row``, as often as it takes them.
+
+    Documents are never cut.  Where the mix takes a part of one, a seeded draw
+    takes the whole document with that probability.  This concerns only the one bucket per
+    source in which its fractional epoch ends, so sources stay close to their targets.
+    """
+    chance = F.pmod(F.xxhash64(F.lit(seed), F.col(row)), F.lit(1 << 20)) / F.lit(float(1 << 20))
+    return (mixed.where("taken > 0").withColumn("times", F.floor(F.col("taken") / F.col("size") + chance).cast("int"))
+            .where("times > 0").withColumn("times", F.explode(F.sequence(F.lit(1), F.col("times"))))
             .select(f"{row}.*"))
 
 

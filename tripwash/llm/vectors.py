@@ -9,6 +9,8 @@ every pair that meets is compared exactly.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +19,11 @@ from pyspark.sql import functions as F
 from tripwash.llm.components import connected_components
 from tripwash.llm.texts import scramble, written
 
-TABLES = 28
-DIRECTIONS = 8
 STEP = 2.0
+# chance that two unit vectors agree on one direction at this step: at cosine 0.9, and unrelated ones
+NEAR_AGREE, FAR_AGREE = 0.822, 0.486
+BUCKET_SIZE = 30
+MISSED = 0.0015
 BUCKET_PART = 1_000
 ROWS_PER_TASK = 40_000
 
@@ -31,14 +35,26 @@ def unit_vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return flat / np.sqrt((flat ** 2).sum(1, keepdims=True))
 
 
-def bucket_ids(unit: np.ndarray, seed: int = 3) -> np.ndarray:
+def hashing_shape(vectors: int) -> tuple[int, int]:
+    """(directions a table, tables) for a number of vectors.
+
+    More directions keep buckets of unrelated vectors at about ``BUCKET_SIZE``
+    however many there are, so the share of compared pairs falls as the table grows;
+    more tables make up for the similar pairs that a single table then misses.
+    """
+    directions = max(8, round(math.log(max(vectors, 1) / BUCKET_SIZE) / -math.log(FAR_AGREE)))
+    return directions, math.ceil(math.log(MISSED) / math.log1p(-NEAR_AGREE ** directions))
+
+
+def bucket_ids(unit: np.ndarray, shape: tuple[int, int], seed: int = 3) -> np.ndarray:
     """The bucket of each vector in every table."""
+    per_table, tables = shape
     rng = np.random.default_rng(seed)
-    directions = rng.standard_normal((unit.shape[1], TABLES * DIRECTIONS))
-    steps = np.floor((unit @ directions) / STEP + rng.random(TABLES * DIRECTIONS)).astype(np.int64)
-    ids = np.full((len(unit), TABLES), unit.shape[1], np.uint64)
-    for k in range(DIRECTIONS):
-        ids = scramble(ids * np.uint64(31) + steps[:, k::DIRECTIONS].astype(np.uint64))
+    directions = rng.standard_normal((unit.shape[1], tables * per_table))
+    steps = np.floor((unit @ directions) / STEP + rng.random(tables * per_table)).astype(np.int64)
+    ids = np.full((len(unit), tables), unit.shape[1], np.uint64)
+    for k in range(per_table):
+        ids = scramble(ids * np.uint64(31) + steps[:, k::per_table].astype(np.uint64))
     return ids.view(np.int64)
 
 
@@ -60,21 +76,23 @@ def similar_vectors(df: DataFrame, column: str = "embedding", key: str = "vec_id
     distinct = written(rows.where("print IS NOT NULL").groupBy("print")
                        .agg(F.first("vector").alias("vector"), F.count("*").alias("copies")), "vectors")
 
+    shape = hashing_shape(distinct.count())
+
     def hash_batch(batches):
         for batch in batches:
             size = np.array([len(v) for v in batch.column("vector").to_numpy(zero_copy_only=False)])
             for n in np.unique(size):
                 part = batch.take(pa.array(np.flatnonzero(size == n)))
-                ids = bucket_ids(unit_vectors(part.column("vector")))
+                ids = bucket_ids(unit_vectors(part.column("vector")), shape)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(part.column("print").to_numpy(), TABLES)),
-                     pa.array(np.tile(np.arange(TABLES, dtype=np.int32), part.num_rows)), pa.array(ids.ravel())],
+                    [pa.array(np.repeat(part.column("print").to_numpy(), shape[1])),
+                     pa.array(np.tile(np.arange(shape[1], dtype=np.int32), part.num_rows)), pa.array(ids.ravel())],
                     ["print", "table", "bucket"])
 
     placed = written(distinct.select("print", "vector").mapInArrow(hash_batch, "print long, table int, bucket long"),
                      "vector_buckets")
-    sizes = (placed.groupBy("table", "bucket").agg(F.count("*").alias("members")).where("members > 1")
-             .withColumn("parts", F.ceil(F.col("members") / BUCKET_PART).cast("int")))
+    sizes = written(placed.groupBy("table", "bucket").agg(F.count("*").alias("members")).where("members > 1")
+                    .withColumn("parts", F.ceil(F.col("members") / BUCKET_PART).cast("int")), "bucket_sizes")
     part = F.pmod(F.xxhash64("print", F.lit(1)), F.col("parts")).cast("int")
     # a large bucket is compared part against part, each pair of parts in a task of its own
     meeting = (placed.join(sizes, ["table", "bucket"]).withColumn("part", part)
@@ -99,7 +117,7 @@ def similar_vectors(df: DataFrame, column: str = "embedding", key: str = "vec_id
             pairs.append(np.stack([i, j])[:, (i < j) | (low[start] != high[start])])
         i, j = np.concatenate(pairs, axis=1)
         if len(i):  # a pair counts in the first table where it meets
-            ids = bucket_ids(unit)
+            ids = bucket_ids(unit, shape)
             first = np.concatenate([(ids[i[k:k + 65536]] == ids[j[k:k + 65536]]).argmax(1)
                                     for k in range(0, len(i), 65536)]) == at[i]
             i, j = i[first], j[first]
@@ -117,9 +135,9 @@ def similar_vectors(df: DataFrame, column: str = "embedding", key: str = "vec_id
             root = least
         return pa.table({"print": prints[found], "links": links[found].astype(np.int64), "root": prints[root[found]]})
 
-    chunks = placed.count() // ROWS_PER_TASK + 1
+    chunks = (sizes.agg(F.sum(F.col("members") * F.col("parts"))).first()[0] or 0) // ROWS_PER_TASK + 1
     chunk = F.pmod(F.xxhash64("table", "bucket", "low", "high"), F.lit(chunks))
-    found = written(meeting.join(distinct, "print").groupBy(chunk.alias("chunk"))
+    found = written(meeting.join(distinct, "print").groupBy(chunk.alias("chunk"), F.size("vector"))
                     .applyInArrow(compare, "print long, links long, root long"), "vector_links")
     components = connected_components(found.select(F.col("print").alias("a"), F.col("root").alias("b")))
     linked = (distinct.select("print", "copies")
