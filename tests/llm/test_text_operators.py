@@ -5,7 +5,6 @@ import hashlib
 import os
 import random
 import re
-from collections import Counter
 import zlib
 
 import numpy as np
@@ -159,7 +158,7 @@ def test_mix_meets_its_targets(spark, texts):
     assert sorted((r.doc_id, r.taken) for r in again.collect()) == sorted((r.doc_id, r.taken) for r in rows)
     repeated = mixing.repeat_texts(again)
     assert repeated.columns == docs.columns
-    copies = Counter(r.doc_id for r in repeated.collect())
+    copies = collections.Counter(r.doc_id for r in repeated.collect())
     assert {tuple(r) for r in repeated.collect()} <= {tuple(r) for r in docs.collect()}  # no text is cut
     assert all(r.size and r.taken // r.size <= copies[r.doc_id] <= -(-r.taken // r.size) or not copies[r.doc_id] for r in rows)
 
