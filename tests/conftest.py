@@ -5,7 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["green_trips", "yellow_trips", "green_trips_clean", "zone_coordinates", "zone_candidates"]
+TABLES = ["green_trips", "green_records", "yellow_trips", "green_trips_clean", "zone_coordinates", "zone_candidates"]
 
 
 @pytest.fixture(scope="session")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tripwash.operators import outliers
 from tripwash.operators.quantiles import exact_quantiles
-from tripwash.plans import fares, green_refunds, publish_checks
+from tripwash.plans import fares, green_refunds, next_month, publish_checks
 from tripwash.plans.green_deliveries import green_delivery
 from tripwash.sources import files
 from tripwash.sources.tables import green_clean, green_raw
@@ -99,3 +99,13 @@ def test_fare_estimates_beat_the_distance_line(spark, data_root, scratch, folder
     plain = [abs(r.fare_amount - line.slope * r.trip_distance - line.intercept) for r in trips.where(later).collect()]
     errors = [abs(r.estimated_fare - r.fare_amount) for r in got]
     assert len(errors) == len(plain) and np.isfinite(errors).all() and np.mean(errors) < 0.9 * np.mean(plain)
+
+
+def test_new_places_and_categories_are_recorded(spark, data_root, scratch):
+    base = f"{data_root}/sf0.01"
+    next_month.green_encode_arrivals(spark, base, f"{scratch}/encoded")
+    codes = [r.code for r in spark.read.parquet(f"{scratch}/encoded/dictionary").collect()]
+    published = {r[0] for c in next_month.PLACES for r in green_clean(spark, base).select(f"{c}_labels").collect()}
+    assert published < set(codes) and len(codes) == len(set(codes))
+    unknown = spark.read.parquet(f"{scratch}/encoded/unpublished").collect()
+    assert [(r.column_name, r.category) for r in unknown] == [("payment_type", "Mobile wallet")] and unknown[0].records > 0

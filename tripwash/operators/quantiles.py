@@ -1,18 +1,16 @@
-"""Exact quantiles of one column within groups, however large a group is.
+"""Exact quantiles and distances of distributions, however large a group is.
 
-Equal values are counted first.  The counts are dealt over tasks by ranges
-of (group, value), so a large group spreads over many of them; each
-task adds up its own counts, and small per-task totals say how many values of the group
-lie before.  No task ever holds all distinct values of a group.
+Equal values are counted first; running totals of the counts then tell every
+value's ranks.  No task ever holds all distinct values of a group.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwash.functions.columns import col
-from tripwash.session import fresh_work_dir
+from tripwash.operators.running import running_totals
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, quantiles: dict[str, float]) -> DataFrame:
@@ -22,34 +20,41 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, quantiles: dict[
     0, linear between neighbours.  Null values are ignored, null keys form a group of their
     own, and groups without values are absent.
     """
-    spark = df.sparkSession
     names = [f"__key_{k}" for k in range(len(keys))]
     counts = (df.select(*[col(key).alias(name) for key, name in zip(keys, names)], col(value).alias("__value"))
-              .where("__value IS NOT NULL").groupBy(*names, "__value").agg(F.count("*").alias("__count")))
-    target = fresh_work_dir(spark, "value_counts")
-    dealt = counts.repartitionByRange(*names, "__value").withColumn("__part", F.spark_partition_id())
-    dealt.write.parquet(target)
-    placed = spark.read.schema(dealt.schema).parquet(target)
-
-    # one row per group and task that holds some of it
-    whole = Window.partitionBy(*names)
-    parts = (placed.groupBy(*names, "__part").agg(F.sum("__count").alias("__size"))
-             .select(*[F.col(name).alias(f"{name}_of_part") for name in [*names, "__part"]],
-                     F.sum("__size").over(whole).alias("n"),
-                     (F.sum("__size").over(whole.orderBy("__part")) - F.col("__size")).alias("__before")))
-    last = F.sum("__count").over(Window.partitionBy(*names, "__part").orderBy("__value"))
-    same = [F.col(name).eqNullSafe(F.col(f"{name}_of_part")) for name in [*names, "__part"]]
-    ranked = (placed.withColumn("__last", last).join(parts, same)
-              .select(*names, "__value", "n", "__count", (F.col("__before") + F.col("__last")).alias("__end")))
+              .where("__value IS NOT NULL").groupBy(*names, "__value").agg(F.count("*").alias("__n")))
+    ranked = running_totals(counts, names, "__value", ["__n"])
 
     def at(rank: str) -> str:
         """The value that holds a 0-based rank."""
-        return f"max(CASE WHEN __end - __count <= {rank} AND {rank} < __end THEN __value END)"
+        return f"max(CASE WHEN __n_so_far - __n <= {rank} AND {rank} < __n_so_far THEN __value END)"
 
-    found = [F.expr(f"{at(f'{edge}({p!r}D * (n - 1))')}").alias(f"__{edge}_{name}")
+    found = [F.expr(at(f"{edge}({p!r}D * (__n_total - 1))")).alias(f"__{edge}_{name}")
              for name, p in quantiles.items() for edge in ("floor", "ceil")]
-    result = ranked.groupBy(*names).agg(F.max("n").alias("n"), *found)
-    share = {name: F.lit(p) * (F.col("n") - 1) - F.floor(F.lit(p) * (F.col("n") - 1)) for name, p in quantiles.items()}
+    result = ranked.groupBy(*names).agg(F.max("__n_total").alias("n"), *found)
+    position = {name: F.lit(p) * (F.col("n") - 1) for name, p in quantiles.items()}
     return result.select(*[F.col(name).alias(key) for key, name in zip(keys, names)], "n", *[
-        (F.col(f"__floor_{name}") + share[name] * (F.col(f"__ceil_{name}") - F.col(f"__floor_{name}"))).alias(name)
-        for name in quantiles])
+        (F.col(f"__floor_{name}") + (at_ - F.floor(at_)) * (F.col(f"__ceil_{name}") - F.col(f"__floor_{name}"))).alias(name)
+        for name, at_ in position.items()])
+
+
+def distribution_distances(df: DataFrame, keys: list[str], value: str, second: str, ordered: bool) -> DataFrame:
+    """``keys`` and ``distance`` between the values of rows where ``second`` is
+    false and those where it is true, from 0 (equal shares) to 1.
+
+    For ``ordered`` values it is the largest difference between the shares of values up to
+    some point (Kolmogorov-Smirnov); for others, half the sum of the differences
+    between the shares of single values.  Null values are ignored; the distance is
+    null where one side has no value.
+    """
+    sides = {"__a": ~col(second), "__b": col(second)}
+    counts = (df.where(col(value).isNotNull()).groupBy(*[col(k) for k in keys], col(value).alias("__value"))
+              .agg(*[F.count_if(side).alias(name) for name, side in sides.items()]))
+    if ordered:
+        ranked = running_totals(counts, keys, "__value", list(sides))
+        gap = F.max(F.abs(F.try_divide("__a_so_far", "__a_total") - F.try_divide("__b_so_far", "__b_total")))
+    else:
+        totals = counts.groupBy(*keys).agg(*[F.sum(name).alias(f"{name}_total") for name in sides])
+        ranked = counts.join(totals, keys)
+        gap = F.sum(F.abs(F.try_divide("__a", "__a_total") - F.try_divide("__b", "__b_total"))) / 2
+    return ranked.groupBy(*keys).agg(gap.alias("distance"))

@@ -7,21 +7,21 @@ from pyspark.sql import functions as F
 
 from tripwash.functions.columns import col
 from tripwash.functions.dates import in_window, month_window, parse_timestamp, timestamp_literal
+from tripwash.operators.running import running_totals
 from tripwash.plans import green_clean, yellow_clean
 from tripwash.plans.periods import DEFAULT_PERIOD
 from tripwash.sources.tables import green_raw, yellow_raw
 
 
-def begun_trips(spark: SparkSession, base_dir: str, period: tuple[int, int]) -> DataFrame:
-    """(fleet, pickup, pu_location, dropoff, do_location, trip_distance): each
-    trip of the month once, however often it was sent, corrected or refunded."""
+def trips_once(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(fleet, pickup, pu_location, dropoff, do_location, trip_distance), not
+    yet distinct: how often a trip was sent, corrected or refunded must not count."""
     fleets = [("green", green_raw(spark, base_dir), green_clean.PICKUP, green_clean.DROPOFF, parse_timestamp),
               ("yellow", yellow_raw(spark, base_dir), yellow_clean.PICKUP, yellow_clean.DROPOFF, lambda x: x)]
     green, yellow = [df.select(F.lit(fleet).alias("fleet"), time(col(pickup)).alias("pickup"), "pu_location",
                                time(col(dropoff)).alias("dropoff"), "do_location", "trip_distance")
                      for fleet, df, pickup, dropoff, time in fleets]
-    return (green.unionByName(yellow)
-            .where(in_window(F.col("pickup"), *month_window(*period)) & F.col("pu_location").isNotNull()).distinct())
+    return green.unionByName(yellow)
 
 
 def zone_hourly_demand(spark: SparkSession, base_dir: str, period: tuple[int, int] = DEFAULT_PERIOD) -> DataFrame:
@@ -33,7 +33,8 @@ def zone_hourly_demand(spark: SparkSession, base_dir: str, period: tuple[int, in
     """
     start, end = month_window(*period)
     hours = int((end - start).total_seconds()) // 3600
-    counted = (begun_trips(spark, base_dir, period)
+    begun = in_window(F.col("pickup"), start, end) & F.col("pu_location").isNotNull()
+    counted = (trips_once(spark, base_dir).where(begun).distinct()
                .groupBy("pu_location", F.date_trunc("hour", "pickup").cast("timestamp_ntz").alias("pickup_hour"))
                .agg(F.count("*").alias("trips")))
     # every place brings its own quiet hours; the sum then fills the grid
@@ -60,3 +61,47 @@ grid AS (SELECT p.pu_location, h.pickup_hour, coalesce(n.trips, 0) AS trips FROM
 SELECT g.pu_location, g.pickup_hour, g.trips, d.trips AS trips_day_before, w.trips AS trips_week_before FROM grid g
 LEFT JOIN grid d ON d.pu_location = g.pu_location AND d.pickup_hour = g.pickup_hour - INTERVAL 24 HOUR
 LEFT JOIN grid w ON w.pu_location = g.pu_location AND w.pickup_hour = g.pickup_hour - INTERVAL 168 HOUR"""
+
+
+def fleet_in_use(spark: SparkSession, base_dir: str, period: tuple[int, int] = DEFAULT_PERIOD) -> DataFrame:
+    """The most taxis of each fleet that carried passengers at once, and the
+    time all of them were busy, for every hour of the month.
+
+    A pickup adds a busy taxi and a dropoff frees it.  The running total of these
+    changes is the number in use; each hour begins with a change of 0, so that
+    quiet hours have a row.
+    """
+    start, end = month_window(*period)
+    hours = int((end - start).total_seconds()) // 3600
+    trips = trips_once(spark, base_dir).where("dropoff > pickup").distinct()
+    changes = trips.select("fleet", F.explode(F.array(
+        F.struct(F.col("pickup").alias("at"), F.lit(1).alias("change")),
+        F.struct(F.col("dropoff").alias("at"), F.lit(-1).alias("change")))).alias("x")).select("fleet", "x.*")
+    marks = (spark.range(hours).select(F.explode(F.array(F.lit("green"), F.lit("yellow"))).alias("fleet"),
+                                       (timestamp_literal(start) + F.make_dt_interval(hours=F.col("id").cast("int"))).alias("at"),
+                                       F.lit(0).alias("change")))
+    moments = (changes.where(F.col("at") < timestamp_literal(end)).unionByName(marks)
+               .groupBy("fleet", "at").agg(F.sum("change").alias("change")))
+    in_use = running_totals(moments, ["fleet"], "at", ["change"]).where(F.col("at") >= timestamp_literal(start))
+    hour = F.date_trunc("hour", "at").cast("timestamp_ntz")
+    left = F.lit(1.0) - F.timestamp_diff("SECOND", hour, F.col("at")) / F.lit(3600.0)
+    return (in_use.groupBy("fleet", hour.alias("hour_start"))
+            .agg(F.max("change_so_far").alias("peak_taxis"),
+                 (F.min_by(F.col("change_so_far") - F.col("change"), "at") + F.sum(F.col("change") * left)).alias("busy_hours")))
+
+
+FLEET_IN_USE_SQL = """WITH trips AS (
+  SELECT DISTINCT 'green' AS fleet, strptime(lpep_pickup_datetime, '%Y-%m-%d %H:%M:%S') AS p, pu_location,
+    strptime(lpep_dropoff_datetime, '%Y-%m-%d %H:%M:%S') AS d, do_location, trip_distance FROM green_trips
+  UNION ALL SELECT DISTINCT 'yellow', tpep_pickup_datetime, pu_location, tpep_dropoff_datetime, do_location,
+    trip_distance FROM yellow_trips),
+t AS (SELECT fleet, p, d FROM trips WHERE d > p),
+hours AS (SELECT fleet, unnest(generate_series(TIMESTAMP '2029-12-01', TIMESTAMP '2029-12-31 23:00:00', INTERVAL 1 HOUR)) AS h
+  FROM (VALUES ('green'), ('yellow')) f(fleet)),
+e AS (SELECT fleet, p AS moment, 1 AS c FROM t UNION ALL SELECT fleet, d, -1 FROM t UNION ALL SELECT fleet, h, 0 FROM hours),
+level AS (SELECT fleet, moment, sum(sum(c)) OVER (PARTITION BY fleet ORDER BY moment) AS n FROM e GROUP BY fleet, moment),
+busy AS (SELECT h.fleet, h.h, sum(epoch(least(d, h.h + INTERVAL 1 HOUR)) - epoch(greatest(p, h.h))) / 3600 AS busy
+  FROM hours h JOIN t ON t.fleet = h.fleet AND t.p < h.h + INTERVAL 1 HOUR AND t.d > h.h GROUP BY ALL)
+SELECT h.fleet, h.h AS hour_start, max(n)::bigint AS peak_taxis, coalesce(any_value(busy), 0)::double AS busy_hours FROM hours h
+JOIN level l ON l.fleet = h.fleet AND date_trunc('hour', l.moment) = h.h LEFT JOIN busy b ON b.fleet = h.fleet AND b.h = h.h
+GROUP BY h.fleet, h.h"""

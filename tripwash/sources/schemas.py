@@ -34,6 +34,9 @@ GREEN_RAW_SCHEMA = _struct([
     ("trip_type", S), ("congestion_surcharge", D),
 ])
 
+# Raw green trip records in order of arrival: corrections and refunds follow as records of their own.
+GREEN_RECORDS_SCHEMA = StructType([StructField("record_id", L), StructField("file_name", S), *GREEN_RAW_SCHEMA.fields])
+
 YELLOW_SCHEMA = _struct([
     ("vendor", S), ("tpep_pickup_datetime", TS), ("tpep_dropoff_datetime", TS),
     ("passenger_count", D), ("trip_distance", D), ("pu_location", S), ("do_location", S),

@@ -15,10 +15,11 @@ from pyspark.sql.types import (ArrayType, DataType, DoubleType, FloatType, Integ
 
 from tripwash.functions.columns import normalized_name, quoted
 from tripwash.sources.schemas import (GAZETTEER_SCHEMA, GREEN_CLEAN_SCHEMA, GREEN_RAW_SCHEMA,
-                                      YELLOW_SCHEMA)
+                                      GREEN_RECORDS_SCHEMA, YELLOW_SCHEMA)
 
 DECLARED = {
     "green_trips": GREEN_RAW_SCHEMA,
+    "green_records": GREEN_RECORDS_SCHEMA,
     "yellow_trips": YELLOW_SCHEMA,
     "green_trips_clean": GREEN_CLEAN_SCHEMA,
     "zone_coordinates": GAZETTEER_SCHEMA,
