@@ -1,17 +1,21 @@
 """Deliveries, quantiles of busy groups, planted rule violations and fare
 estimates."""
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from tests.conftest import duck_for
 from tripwash.operators import outliers
 from tripwash.operators.quantiles import exact_quantiles
-from tripwash.plans import fares, green_refunds, next_month, publish_checks
+from tripwash.plans import demand, fares, green_refunds, next_month, publish_checks
 from tripwash.plans.green_deliveries import green_delivery
 from tripwash.sources import files
-from tripwash.sources.tables import green_clean, green_raw
+from tripwash.sources.tables import green_clean, green_raw, read_table
+from tripwash.streaming import corrections
 
 
 def raw_headers(df, first):
@@ -109,3 +113,27 @@ def test_new_places_and_categories_are_recorded(spark, data_root, scratch):
     assert published < set(codes) and len(codes) == len(set(codes))
     unknown = spark.read.parquet(f"{scratch}/encoded/unpublished").collect()
     assert [(r.column_name, r.category) for r in unknown] == [("payment_type", "Mobile wallet")] and unknown[0].records > 0
+
+
+def test_forecast_beats_the_mean_and_last_week(spark, data_root):
+    base = f"{data_root}/sf0.01"
+    rows = demand.zone_demand_forecast(spark, base).collect()
+    grid = {(r.pu_location, r.pickup_hour): r.trips for r in demand.zone_hourly_demand(spark, base).collect()}
+    start, places = min(r.pickup_hour for r in rows), {r.pu_location for r in rows}
+    mean = {p: np.mean([n for (q, h), n in grid.items() if q == p and h < start]) for p in places}
+    errors = [np.mean([(r.trips - guess(r)) ** 2 for r in rows]) for guess in (
+        lambda r: r.forecast, lambda r: mean[r.pu_location], lambda r: grid[r.pu_location, r.pickup_hour - dt.timedelta(7)])]
+    assert errors[0] < min(errors[1:]) and all(r.forecast >= 0 for r in rows) and len(rows) == 168 * len(places)
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_corrections_do_not_depend_on_the_order_of_arrival(spark, data_root, scratch, order):
+    base, folder, run = f"{data_root}/odd", f"{scratch}/records_{order}", f"{scratch}/corrections_{order}"
+    records = read_table(spark, base, "green_records")
+    for k in range(3):  # one more arrival at a time; the last one repeats the first
+        part = F.pmod(F.col("record_id") * order, F.lit(3)) == k
+        records.where(part).coalesce(1).write.mode("append").parquet(folder)
+        got = corrections.streaming_trip_corrections(spark, folder, run, "*.parquet", files_per_batch=1)
+    records.where(F.pmod(F.col("record_id"), F.lit(3)) == 0).coalesce(1).write.mode("append").parquet(folder)
+    got = corrections.streaming_trip_corrections(spark, folder, run, "*.parquet").collect()
+    assert_same_rows(got, duck_for(base).execute(corrections.CURRENT_TRIPS_SQL).fetchall())

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripwash.functions.columns import col
-from tripwash.functions.dates import in_window, month_window, parse_timestamp, timestamp_literal
+from tripwash.functions.dates import in_window, is_weekend, month_window, parse_timestamp, timestamp_literal
 from tripwash.operators.running import running_totals
 from tripwash.plans import green_clean, yellow_clean
 from tripwash.plans.periods import DEFAULT_PERIOD
+from tripwash.session import fresh_work_dir
 from tripwash.sources.tables import green_raw, yellow_raw
 
 
@@ -63,6 +66,29 @@ LEFT JOIN grid d ON d.pu_location = g.pu_location AND d.pickup_hour = g.pickup_h
 LEFT JOIN grid w ON w.pu_location = g.pu_location AND w.pickup_hour = g.pickup_hour - INTERVAL 168 HOUR"""
 
 
+def zone_demand_forecast(spark: SparkSession, base_dir: str, period: tuple[int, int] = DEFAULT_PERIOD,
+                         cutoff: dt.datetime = dt.datetime(2029, 12, 25)) -> DataFrame:
+    """Expected trips per pickup place and hour from ``cutoff`` to the month's
+    end, beside those that began.
+
+    Single places are too quiet to show the course of a day, so it is taken from all places
+    together: a place's mean trips per hour are scaled by how busy that hour of a weekday or
+    weekend day is everywhere.  Only trips before the cutoff are used.
+    """
+    target = fresh_work_dir(spark, "hourly_demand")
+    zone_hourly_demand(spark, base_dir, period).select("pu_location", "pickup_hour", "trips").write.parquet(target)
+    demand, hour = spark.read.parquet(target), F.col("pickup_hour")
+    kind = [is_weekend(hour).alias("weekend"), F.hour(hour).alias("hour")]
+    past = demand.where(hour < timestamp_literal(cutoff))
+    places = past.groupBy("pu_location").agg(F.avg("trips").alias("mean"), F.sum("trips").alias("seen")).where("seen > 0")
+    overall = past.agg(F.avg("trips")).first()[0]
+    course = past.groupBy(*kind).agg(F.avg("trips").alias("busy"))  # 48 rows
+    return (demand.where(hour >= timestamp_literal(cutoff)).select("*", *kind)
+            .join(places, "pu_location").join(course, ["weekend", "hour"], "left")
+            .select("pu_location", "pickup_hour", "trips",
+                    (F.col("mean") * F.coalesce(F.try_divide("busy", F.lit(overall)), F.lit(1.0))).alias("forecast")))
+
+
 def fleet_in_use(spark: SparkSession, base_dir: str, period: tuple[int, int] = DEFAULT_PERIOD) -> DataFrame:
     """The most taxis of each fleet that carried passengers at once, and the
     time all of them were busy, for every hour of the month.
