@@ -193,6 +193,29 @@ def test_every_number_of_a_long_row_is_found():
         assert not base and [(k, text[s:e]) for k, s, e in spans] == [(kind, number) for number in row]
 
 
+def test_field_adds_few_wrong_spans_and_misses_few():
+    # made-up numbers and addresses, drawn with another seed than the field is trained with
+    field, rng = personal.trained_field(), random.Random(99)
+    right = wrong = missed = 0
+    for _ in range(1000):
+        text, expected = personal.made_up_line(rng)
+        expected, found = set(expected), set(personal.personal_spans(text, field)[1])
+        right, wrong, missed = right + len(expected & found), wrong + len(found - expected), missed + len(expected - found)
+    assert right / (right + wrong) > 0.95 and right / (right + missed) > 0.95
+
+
+@pytest.mark.parametrize("text, kind, span", [  # made-up numbers in sentences that the field was not trained on
+    ("London 020 7946 0958 daily", "phone", "020 7946 0958"), ("Ring Bob on 07700 900123 tonight", "phone", "07700 900123"),
+    ("Tel.: 01 42 68 53 00", "phone", "01 42 68 53 00"), ("Office 415 555 0134", "phone", "415 555 0134"),
+    ("ann [at] uni [dot] edu", "email", "ann [at] uni [dot] edu"),
+    ("order 123 456 7890 shipped", None, None), ("my order is 555 123 4567", None, None),
+    ("https://doi.org/10.1000/182.555.1234", None, None), ("population 12 345 678 in 2020", None, None),
+    ("2029-12-05 14:30", None, None), ("coordinates 40.7128 -74.0060", None, None), ("born 05.12.1984", None, None)])
+def test_numbers_are_judged_by_form_and_words_before(text, kind, span):
+    found = personal.personal_spans(text, personal.trained_field())[1]
+    assert [(k, text[s:e]) for k, s, e in found] == ([(kind, span)] if kind else [])
+
+
 def test_personal_data_is_found_and_removed(spark):
     # made-up numbers and addresses
     text = "é mail ann@host.example.com or (407) 555-7710, card 4111 1111 1111 1111, from 10.0.0.255 on 2029-12-05"

@@ -13,6 +13,7 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from tripwash.llm.texts import slices
 
 KINDS = ("email", "ip", "card", "phone")
+FIELD_KINDS = ("email", "card", "phone")  # the pattern of IP addresses misses none
 MAX_TOKENS = 15
 
 _LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -73,20 +75,43 @@ def pattern_spans(text: str) -> list[Span]:
 _TOKEN = re.compile(r"[0-9]+|[^\W\d_]+|\s+|.", re.S)
 _CANDIDATE = re.compile(r"(?<![0-9])[(+]?[0-9][0-9 ().\-]{5,}[0-9]|"
                         r"[A-Za-z0-9._-]{1,64} ?[\[(]at[\])] ?[A-Za-z0-9-]{1,64}(?: ?(?:[\[(]dot[\])]|\.) ?[A-Za-z0-9-]{1,64}){1,4}")
+_WORD = re.compile(r"[^\W\d_]+")
+CONTEXT = 40  # characters before a candidate in which its last two words are looked up
 
 
-def _looks(tokens: list[str], start: int, end: int) -> list[str]:
-    """What a candidate span looks like as a whole."""
-    span, digits = "".join(tokens[start:end]), digits_of("".join(tokens[start:end]))
-    groups = "-".join(str(len(t)) for t in tokens[start:end] if t[0].isdigit())
+@dataclass(frozen=True)
+class Window:
+    """A candidate with the characters beside it, and the words before it."""
+
+    start: int
+    text: str
+    words: tuple[str, ...]
+
+
+def _windows(text: str, start: int, end: int) -> Iterator[Window]:
+    """The places between two positions that may hold personal data."""
+    for candidate in _CANDIDATE.finditer(text, start, end):
+        low, high = candidate.span()
+        line = text[max(start, low - CONTEXT):low].rpartition("\n")[2]
+        low, high = max(start, low - 1), min(end, high + 1)
+        yield Window(low, text[low:high], tuple(w.lower() for w in _WORD.findall(line)[-2:]))
+
+
+def _looks(tokens: list[str], start: int, end: int, words: tuple[str, ...]) -> list[str]:
+    """What a candidate span looks like as a whole; the words before the
+    window speak for a span at its beginning only."""
+    span, numbers = "".join(tokens[start:end]), [t for t in tokens[start:end] if t[0].isdigit()]
+    digits, groups = digits_of(span), "-".join(str(len(t)) for t in numbers)
+    lead = (numbers[0][0] if numbers[0][0] in "01" else "other") if numbers else "none"
     marks = "".join(sorted({t for t in tokens[start:end] if not t.isalnum()}))
     before, after = tokens[start - 1] if start else " ", tokens[end] if end < len(tokens) else " "
-    return [f"digits:{len(digits)}", f"groups:{groups}", f"marks:{marks}", f"open:{span[0] in '(+'}",
-            f"spelled:{'at' in tokens[start:end]}", f"beside:{before.isspace()}{after.isalnum()}{before in '.-/(['}",
-            f"luhn:{len(digits) > 12 and passes_luhn(digits)}"]
+    return [f"digits:{len(digits)}", f"groups:{groups}", f"lead:{lead}:{groups}", f"marks:{marks}",
+            f"open:{span[0] in '(+'}", f"spelled:{'at' in tokens[start:end]}",
+            f"beside:{before.isspace()}{before.isalnum()}{after.isalnum()}{before in '.-/(['}",
+            f"luhn:{len(digits) > 12 and passes_luhn(digits)}", *(f"word:{w}" for w in words if start <= 1)]
 
 
-def _segments(tokens: list[str]) -> Iterator[tuple[tuple[int, int, str], list[str]]]:
+def _segments(tokens: list[str], words: tuple[str, ...]) -> Iterator[tuple[tuple[int, int, str], list[str]]]:
     """All candidate spans in order of their ends, with their features;
     entities begin and end with more than a space."""
     for end in range(1, len(tokens) + 1):
@@ -94,35 +119,92 @@ def _segments(tokens: list[str]) -> Iterator[tuple[tuple[int, int, str], list[st
         if tokens[end - 1].isalnum():
             for start in range(max(0, end - MAX_TOKENS), end):
                 if not tokens[start].isspace() and (tokens[start].isalnum() or tokens[start] in "(+"):
-                    looks = _looks(tokens, start, end)
-                    for kind in KINDS:
+                    looks = _looks(tokens, start, end, words)
+                    for kind in FIELD_KINDS:
                         yield (start, end, kind), [kind, *(f"{kind}:{look}" for look in looks)]
 
 
-def _example(rng: random.Random) -> tuple[str, str, str, str]:
-    """A made-up line: text before, entity (or look-alike), text after, type."""
-    def number(n: int) -> str:
-        return "".join(rng.choice("0123456789") for _ in range(n))
+# What made-up training lines say before each kind of entity, and before numbers that are none.
+_LEADS = {
+    "phone": ["call", "phone:", "phone number", "tel", "tel.", "mobile", "fax", "ring me at", "reach us on"],
+    "email": ["mail", "write to", "contact", "address:"], "card": ["card", "paid with", "card number"],
+    "none": ["order", "order number", "invoice", "ticket no.", "ref", "isbn", "case", "item", "part number", "serial",
+             "tracking", "id", "version", "total of", "account", "code", "table", "dated"]}
+_NEUTRAL = ["", "", "see", "or", "and", "is", "the", "at", "on", "for"]
+
+
+def _entity(rng: random.Random) -> tuple[str, str]:
+    """A made-up entity or look-alike, and its type."""
+    def number(pattern: str) -> str:
+        """Every 9 becomes any digit, every 8 one above 1."""
+        return "".join(rng.choice({"9": "0123456789", "8": "23456789"}.get(c, c)) for c in pattern)
 
     def card() -> str:
-        body = number(15)
+        body = number("9" * 15)
         return next(body + c for c in "0123456789" if passes_luhn(body + c))
 
-    a, b, c, full = number(3), number(3), number(4), card()
-    octets = [str(rng.randrange(256)) for _ in range(4)]
+    full = card()
     name, host = rng.choice(["ann", "li.wei", "sales", "jo-b"]), rng.choice(["mail", "corp", "uni"])
     entity, kind = rng.choice([
-        (f"({a}) {b}-{c}", "phone"), (f"{a}-{b}-{c}", "phone"), (f"{a}.{b}.{c}", "phone"),
-        (f"({a}) {b} {c}", "phone"), (f"+1 ({a}) {b}-{c}", "phone"), (f"1-{a}-{b}-{c}", "phone"),
-        (" ".join(full[k:k + 4] for k in range(0, 16, 4)), "card"), (full, "card"),
-        (".".join(octets), "ip"), (f"{name} [at] {host} [dot] com", "email"), (f"{name}(at){host}.org", "email"),
-        (f"20{number(2)}-0{rng.randint(1, 9)}-1{number(1)}", "none"), (f"{number(4)}-{number(4)}", "none"),
-        (f"{rng.randint(1, 9)}.{number(1)}.{number(2)} {number(4)}", "none"), (number(rng.randint(6, 18)), "none"),
-        (f"{number(2)}.{number(3)}.{number(3)}", "none"), (f"978-{number(1)}-{number(4)}-{number(4)}-1", "none"),
-        (f"{number(4)} {number(4)} {number(3)}", "none"), (f"{a} {b} {number(3)} {number(3)}", "none")])
-    if kind == "none" and passes_luhn(digits_of(entity)) and len(digits_of(entity)) > 12:
+        *((number(shape), "phone") for shape in (
+            "(899) 999-9999", "899-999-9999", "899.999.9999", "(899) 999 9999", "899 999 9999", "+1 (899) 999-9999",
+            "1-899-999-9999", "089 9999 9999", "0899 999 9999", "08999 999999", "01 99 99 99 99", "089 9999999", "089 999999")),
+        *((" ".join(full[k:k + 4] for k in range(0, 16, 4)), "card"), (full, "card")) * 2,
+        ("-".join(full[k:k + 4] for k in range(0, 16, 4)), "card"),
+        (f"{name} [at] {host} [dot] com", "email"), (f"{name}(at){host}.org", "email"),
+        *((number(shape), "none") for shape in (
+            "2099-01-19", "2099-01-19 19", "09.19.2099", "9999-9999", "8.9.99 9999", "99.999.999", "978-9-9999-9999-1",
+            "9999 9999 999", "999 999 999 999", "199 999 9999", "10.9999/999.999.9999", "10.9999/899.999.9999",
+            "/899-999-9999", "9999 9999 9999 9999", "89 99 99 99 99", "8.99999999", "89 999 999", "899999-999",
+            "89 99 99 99 99 99", "99.9999 -99.9999", "999.999.999.999", "f99999999c", "b9999999999999e", "a999999999 9",
+            "9" * rng.randint(6, 18), "9" * rng.randint(6, 18)))])
+    if kind == "none" and _CARD.fullmatch(entity) and 12 < len(digits_of(entity)) < 20 and passes_luhn(digits_of(entity)):
         kind = "card"
-    return rng.choice(["", "call ", "see "]), entity, rng.choice(["", " or", ", so"]), kind
+    return entity, kind
+
+
+def made_up_line(rng: random.Random) -> tuple[str, list[Span]]:
+    """A made-up line and the personal data in it: one entity or look-alike,
+    or a row of numbers."""
+    entity, kind = _entity(rng)
+    row = [(entity, kind)]
+    while kind in ("phone", "card") and rng.random() < 0.3:
+        row += [other for other in [_entity(rng)] if other[1] == kind]
+    if kind == "phone" and len(row) == 1 and entity[0] not in "(+" and rng.random() < 0.4:
+        row = [(entity, "none")]  # an order number, say, that is grouped like a telephone number
+        before = rng.choice(_LEADS["none"])
+    else:
+        before = rng.choice(_LEADS[kind] if rng.random() < 0.5 else _NEUTRAL)
+    text, spans = before and f"{before} ", []
+    for k, (entity, kind) in enumerate(row):
+        text += " " * (k > 0)
+        spans += [(kind, len(text), len(text) + len(entity))] if kind != "none" else []
+        text += entity
+    return text + rng.choice(["", " or", ", so", "."]), spans
+
+
+@dataclass
+class _Lattice:
+    """All candidate spans of one training window as arrays."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    features: np.ndarray  # one row of weight numbers per span, filled up with 0
+    gold: np.ndarray
+
+    def __post_init__(self) -> None:
+        places = range(self.ends[-1] + 1)
+        self.ending = [np.flatnonzero(self.ends == place) for place in places]
+        self.starting = [np.flatnonzero(self.starts == place) for place in places]
+
+    def marginals(self, scores: np.ndarray) -> np.ndarray:
+        """The probability of each span over all ways to cut the window."""
+        forward, backward = np.zeros(len(self.ending)), np.zeros(len(self.ending))
+        for place, own in list(enumerate(self.ending))[1:]:
+            forward[place] = np.logaddexp.reduce(forward[self.starts[own]] + scores[own])
+        for place, own in list(enumerate(self.starting))[-2::-1]:
+            backward[place] = np.logaddexp.reduce(backward[self.ends[own]] + scores[own])
+        return np.exp(forward[self.starts] + scores + backward[self.ends] - forward[-1])
 
 
 class SpanField:
@@ -131,50 +213,42 @@ class SpanField:
     def __init__(self) -> None:
         self.weights: dict[str, float] = {}
 
-    def _scores(self, segments: list[list[str]]) -> np.ndarray:
-        get = self.weights.get
-        return np.array([sum(get(f, 0.0) for f in features) for features in segments])
-
-    def fit(self, lines: list[tuple[str, str, str, str]], rounds: int = 12, rate: float = 0.5) -> SpanField:
-        """Follow the gradient of the log-likelihood line by line."""
-        prepared = []
-        for before, entity, after, kind in lines:
-            tokens = _TOKEN.findall(before + entity + after)
-            first = len(_TOKEN.findall(before))
-            last = first + len(_TOKEN.findall(entity))
-            segments, features = zip(*_segments(tokens))
-            gold = {(first, last, kind)} if kind != "none" else set()
-            gold |= {(k, k + 1, "none") for k in range(len(tokens)) if kind == "none" or not first <= k < last}
-            prepared.append((len(tokens), segments, features,
-                             np.array([s in gold for s in segments], float)))
+    def fit(self, lines: list[tuple[str, list[Span]]], rounds: int = 8, rate: float = 0.5) -> SpanField:
+        """Follow the gradient of the log-likelihood window by window."""
+        numbers: dict[str, int] = {"": 0}
+        lattices = [self._lattice(window, spans, numbers)
+                    for text, spans in lines for window in _windows(text, 0, len(text))]
+        weights = np.zeros(len(numbers))
         for step in range(rounds):
-            for n, segments, features, gold in prepared:
-                surprise = gold - self._marginals(n, segments, self._scores(features))
-                for k in np.flatnonzero(np.abs(surprise) > 1e-3):
-                    for feature in features[k]:
-                        self.weights[feature] = (self.weights.get(feature, 0.0)
-                                                 + rate / (1 + step) * float(surprise[k]))
+            for lattice in lattices:
+                surprise = lattice.gold - lattice.marginals(weights[lattice.features].sum(axis=1))
+                np.add.at(weights, lattice.features, rate / (1 + step) ** 0.5 * surprise[:, None])
+                weights[0] = 0.0
+        self.weights = dict(zip(numbers, weights.tolist()))
         return self
 
     @staticmethod
-    def _marginals(n: int, segments: list[tuple[int, int, str]], scores: np.ndarray) -> np.ndarray:
-        forward, backward = np.full(n + 1, -np.inf), np.full(n + 1, -np.inf)
-        forward[0] = backward[n] = 0.0
-        for (start, end, _), score in zip(segments, scores):  # in order of their ends
-            forward[end] = np.logaddexp(forward[end], forward[start] + score)
-        for start, end, score in sorted(((s, e, x) for (s, e, _), x in zip(segments, scores)), key=lambda x: -x[0]):
-            backward[start] = np.logaddexp(backward[start], backward[end] + score)
-        starts, ends = np.array([s[0] for s in segments]), np.array([s[1] for s in segments])
-        return np.exp(forward[starts] + scores + backward[ends] - forward[n])
-
-    def best(self, text: str) -> list[Span]:
-        """The most likely spans of a piece of text; memory grows with its
-        tokens, not with the candidate spans."""
-        tokens = _TOKEN.findall(text)
+    def _lattice(window: Window, spans: list[Span], numbers: dict[str, int]) -> _Lattice:
+        tokens = _TOKEN.findall(window.text)
+        at = np.concatenate([[0], np.cumsum([len(t) for t in tokens])]) + window.start
+        segments, features = zip(*_segments(tokens, window.words))
+        rows = [[numbers.setdefault(f, len(numbers)) for f in names] for names in features]
+        width = max(map(len, rows))
+        inside = {k for k, place in enumerate(at) if any(first <= place < last for _, first, last in spans)}
+        gold = [start not in inside if kind == "none" else (kind, at[start], at[end]) in spans
+                for start, end, kind in segments]
+        return _Lattice(np.array([s[0] for s in segments]), np.array([s[1] for s in segments]),
+                        np.array([row + [0] * (width - len(row)) for row in rows], np.int32),
+                        np.array(gold, float))
+
+    def best(self, window: Window) -> list[Span]:
+        """The most likely spans of a window, counted from its start; memory
+        grows with its tokens, not with the candidate spans."""
+        tokens = _TOKEN.findall(window.text)
         at = np.concatenate([[0], np.cumsum([len(t) for t in tokens])]).tolist()
         get = self.weights.get
         best, back = [0.0] + [-np.inf] * len(tokens), [None] * (len(tokens) + 1)
-        for segment, features in _segments(tokens):
+        for segment, features in _segments(tokens, window.words):
             score = sum(get(f, 0.0) for f in features)
             if best[segment[0]] + score > best[segment[1]]:
                 best[segment[1]], back[segment[1]] = best[segment[0]] + score, segment
@@ -188,9 +262,9 @@ class SpanField:
 
 
 @lru_cache
-def trained_field(lines: int = 400, seed: int = 11) -> SpanField:
+def trained_field(lines: int = 1600, seed: int = 11) -> SpanField:
     rng = random.Random(seed)
-    return SpanField().fit([_example(rng) for _ in range(lines)])
+    return SpanField().fit([made_up_line(rng) for _ in range(lines)])
 
 
 def personal_spans(text: str, field: SpanField) -> tuple[list[Span], list[Span]]:
@@ -200,10 +274,8 @@ def personal_spans(text: str, field: SpanField) -> tuple[list[Span], list[Span]]
     added, free = [], 0
     searched = "at" in text or _DIGIT.search(text)
     for start, end in [*sorted(span[1:] for span in base), (len(text), len(text))] if searched else ():
-        for candidate in _CANDIDATE.finditer(text, free, start) if free < start else ():
-            low, high = candidate.span()
-            low, high = max(free, low - 1), min(start, high + 1)  # with what stands beside it
-            added += [(kind, low + first, low + last) for kind, first, last in field.best(text[low:high])]
+        for window in _windows(text, free, start) if free < start else ():
+            added += [(kind, window.start + first, window.start + last) for kind, first, last in field.best(window)]
         free = max(free, end)
     order = {kind: k for k, kind in enumerate(KINDS)}
     return base, sorted(base + added, key=lambda s: (order[s[0]], s[1]))
