@@ -8,9 +8,11 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tripwash.llm import language, mixing, packing, personal, quality, similarity, substrings
+from tripwash.llm.texts import Texts
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -120,8 +122,28 @@ def test_rule_order_does_not_change_the_verdict(spark, texts, monkeypatch):
     verdicts = []
     for names in (list(quality.RULES), list(quality.RULES)[::-1]):
         monkeypatch.setattr(quality, "rule_order", lambda *_, order=names: order)
-        verdicts.append({r.doc_id: r.kept for r in quality.quality_cascade(noisy).collect()})
-    assert verdicts[0] == verdicts[1] and not verdicts[0][len(texts)] and not verdicts[0][len(texts) + 1]
+        verdicts.append({r.doc_id: (r.kept, r.rejected_by) for r in quality.quality_cascade(noisy).collect()})
+    assert verdicts[0] == verdicts[1]
+    assert [verdicts[0][len(texts) + k] for k in range(2)] == [(False, "many_symbols"), (False, "mostly_capitals")]
+
+
+def test_rules_equal_plain_python(texts):
+    rng = random.Random(5)
+    made = ["\n".join(rng.choice(["- ", "* ", "\u2022 ", "", " "]) * (rng.random() < share)
+                      + " ".join(rng.choice(["a", "12", "é", "longerwordthanmost", "word", "\u2026"]) for _ in range(rng.randint(0, 3)))
+                      + rng.choice(["...", "\u2026 ", "", "."]) for _ in range(rng.randint(0, 9)))
+            for share in (0.2, 0.99) for _ in range(300)]
+    letter = re.compile("[A-Za-z\u00C0-\U0010FFFF]")
+    found = {name: rule(Texts(pa.array([*texts, *made, None, "-", ".."], pa.string()))) for name, rule in quality.RULES.items()}
+    for k, text in enumerate([*texts, *made, None, "-", ".."]):
+        words = WORD.findall(text or "")
+        lines = [line.strip(" \t\n\r\f\v") for line in (text or "").split("\n") if WORD.search(line)]
+        characters, enough = sum(map(len, words)), len(lines) >= quality.LEAST_LINES
+        assert found["odd_word_lengths"][k] == (not 3 * len(words) <= characters <= 10 * len(words))
+        assert found["many_wordless"][k] == (5 * sum(not letter.search(w) for w in words) > len(words))
+        assert found["bare_list"][k] == (enough and 10 * sum(x[0] in "-*\u2022" for x in lines) > 9 * len(lines))
+        assert found["cut_off_lines"][k] == (enough and 10 * sum(x.endswith(("...", "\u2026")) for x in lines) > 3 * len(lines))
+        assert found["repeated_lines"][k] == (enough and 2 * (len(lines) - len(set(lines))) > len(lines))
 
 
 def test_languages_of_held_out_documents(spark, data_root):

@@ -4,6 +4,9 @@ Every rule is a function from ``Texts`` to a mask of rejected texts.  A small
 sample tells what each rule costs and how much it rejects; the rules then run
 in order of rejections per second, each only over the texts that all earlier
 ones kept.  The order never changes the verdict, only its price.
+
+The rules hold for prose in any script that puts spaces between words.  Those
+on lines need ``LEAST_LINES`` lines, since one odd line says little.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _CAPITALS = np.isin(np.arange(256), np.arange(ord("A"), ord("Z") + 1))
 _LETTERS = _CAPITALS | np.isin(np.arange(256), np.arange(ord("a"), ord("z") + 1)) | (np.arange(256) >= 0xC0)
 _SHOUTS = np.isin(np.arange(256), list(b"!?"))
+_LATER_BYTES = (np.arange(256) & 0xC0) == 0x80  # all but the first byte of a code point
+LEAST_LINES = 4
 
 
 def _n_words(texts: Texts) -> np.ndarray:
@@ -50,8 +55,71 @@ def few_letters(texts: Texts) -> np.ndarray:
     return texts.count(_LETTERS[texts.data]) < 2 * _n_words(texts)
 
 
-RULES: dict[str, Rule] = {"many_symbols": many_symbols, "mostly_capitals": mostly_capitals,
-                          "mostly_shouting": mostly_shouting, "few_letters": few_letters}
+def odd_word_lengths(texts: Texts) -> np.ndarray:
+    """Words of fewer than three or more than ten characters on average."""
+    characters, n = texts.count(~SPACE[texts.data] & ~_LATER_BYTES[texts.data]), _n_words(texts)
+    return (characters < 3 * n) | (characters > 10 * n)
+
+
+def many_wordless(texts: Texts) -> np.ndarray:
+    """More than a fifth of the words hold no letter; every character beyond
+    U+00BF counts as one."""
+    starts, ends = texts.words()
+    letters = np.concatenate([[0], np.cumsum(_LETTERS[texts.data])])
+    owner = texts.text_of(starts)
+    return (5 * np.bincount(owner[letters[ends] == letters[starts]], minlength=texts.n)
+            > np.bincount(owner, minlength=texts.n))
+
+
+def _lines(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every line that holds a word, without the white
+    space around it."""
+    word_starts, word_ends = texts.words()
+    starts, ends = texts.runs(texts.data != ord("\n"))
+    first, after = np.searchsorted(word_starts, starts), np.searchsorted(word_starts, ends)
+    worded = after > first
+    return word_starts[first[worded]], word_ends[after[worded] - 1]
+
+
+def _share_of_lines(texts: Texts, starts: np.ndarray, marked: np.ndarray, percent: int) -> np.ndarray:
+    """Texts of enough lines of which more than ``percent`` are marked."""
+    owner = texts.text_of(starts)
+    n = np.bincount(owner, minlength=texts.n)
+    return (n >= LEAST_LINES) & (100 * np.bincount(owner[marked], minlength=texts.n) > percent * n)
+
+
+def _holds(texts: Texts, at: np.ndarray, mark: str) -> np.ndarray:
+    """Whether ``mark`` stands at each position."""
+    found = np.ones(len(at), bool)
+    for k, byte in enumerate(mark.encode()):
+        place = np.clip(at + k, 0, len(texts.data) - 1)
+        found &= (place == at + k) & (texts.data[place] == byte)
+    return found
+
+
+def bare_list(texts: Texts) -> np.ndarray:
+    """More than nine of ten lines begin with a list mark."""
+    starts, _ = _lines(texts)
+    return _share_of_lines(texts, starts, np.any([_holds(texts, starts, mark) for mark in "-*\u2022"], axis=0), 90)
+
+
+def cut_off_lines(texts: Texts) -> np.ndarray:
+    """More than three of ten lines end in an ellipsis, as in teasers."""
+    starts, ends = _lines(texts)
+    return _share_of_lines(texts, starts, _holds(texts, ends - 3, "...") | _holds(texts, ends - 3, "\u2026"), 30)
+
+
+def repeated_lines(texts: Texts) -> np.ndarray:
+    """More than half of the lines equal an earlier one."""
+    starts, ends = _lines(texts)
+    salt = scramble(texts.text_of(starts).astype(np.uint64) + np.uint64(1))
+    return _share_of_lines(texts, starts, _occurs_again(Fingerprints(texts.data).of(starts, ends) ^ salt)[1], 50)
+
+
+RULES: dict[str, Rule] = {
+    "many_symbols": many_symbols, "mostly_capitals": mostly_capitals, "mostly_shouting": mostly_shouting,
+    "few_letters": few_letters, "odd_word_lengths": odd_word_lengths, "many_wordless": many_wordless,
+    "bare_list": bare_list, "cut_off_lines": cut_off_lines, "repeated_lines": repeated_lines}
 
 
 def measure(texts: Texts) -> dict[str, np.ndarray]:
@@ -126,12 +194,18 @@ def quality_cascade(df: DataFrame, column: str = "text", key: str = "doc_id",
 
     ``base_failed`` marks texts of fewer than ``min_words`` words or with
     more than ``max_repeat_percent`` repeated words; the cascade judges the
-    others, and ``rejected_by`` names the rule that stopped a text.  A null
-    or empty text has no words and fails; an empty table gives no rows;
+    others, and ``rejected_by`` names the first of ``rules`` that rejects a
+    text, whichever of them ran first.  A null or empty text has no words
+    and fails; an empty table gives no rows;
     repeated rows are judged one by one; other columns are ignored.
     """
     rules = RULES if rules is None else rules
-    order = rule_order(df, column, rules, sample_rows)
+    order, declared = rule_order(df, column, rules, sample_rows), list(rules)
+    untried_after = {name: {by for by in declared[k + 1:] if order.index(by) < order.index(name)}
+                     for k, name in enumerate(declared)}
+
+    def chosen(batch: pa.RecordBatch, rows: np.ndarray) -> Texts:
+        return Texts(batch.column(column).take(pa.array(rows)))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, column):
@@ -143,9 +217,13 @@ def quality_cascade(df: DataFrame, column: str = "text", key: str = "doc_id",
             for name in order:
                 if not len(alive):
                     break
-                rejected = rules[name](Texts(batch.column(column).take(pa.array(alive))))
+                rejected = rules[name](chosen(batch, alive))
                 stopped_by[alive[rejected]] = name
                 alive = alive[~rejected]
+            for name in rules:  # only rejected texts meet the rules that come before the one that stopped them
+                untried = np.flatnonzero([by in untried_after[name] for by in stopped_by])
+                if len(untried):
+                    stopped_by[untried[rules[name](chosen(batch, untried))]] = name
             kept = np.zeros(texts.n, bool)
             kept[alive] = True
             yield pa.RecordBatch.from_arrays(
