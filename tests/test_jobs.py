@@ -177,6 +177,16 @@ def test_streaming_daily_counts_are_exact(spark, sf):
     assert got == dict(con.execute(DAILY_DISTINCT_TRIPS_SQL).fetchall())
 
 
+def test_streaming_daily_counts_read_a_table_of_many_files(spark, sf, scratch):
+    whole, parts = spark.read.parquet(f"{sf}/green_trips.parquet"), f"{scratch}/daily_parts"
+    whole.repartition(3).write.parquet(f"{parts}/green_trips.parquet")
+    whole.limit(0).write.parquet(f"{scratch}/daily_none/green_trips.parquet")
+    got = ingest.streaming_daily_trip_counts(spark, parts)
+    assert sorted(got.collect()) == sorted(ingest.streaming_daily_trip_counts(spark, sf).collect()) != []
+    none = ingest.streaming_daily_trip_counts(spark, f"{scratch}/daily_none")
+    assert none.dtypes == got.dtypes and none.count() == 0
+
+
 def test_test_data_folder_comes_from_the_environment():
     assert os.environ["TEST_DATA_DIR"]
 

@@ -21,6 +21,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _resolve(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder, and those above it, unless it exists."""
     fs, p = _resolve(spark, path)

@@ -60,6 +60,15 @@ def trip_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
     return clean.parse_timestamps(raw, [PICKUP, DROPOFF])
 
 
+def trip_table_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The green trip table of ``base_dir`` as a stream, whether it is one
+    file or a folder of files."""
+    name = "green_trips.parquet"
+    if fs.is_folder(spark, f"{base_dir}/{name}"):
+        return trip_stream(spark, f"{base_dir}/{name}")
+    return trip_stream(spark, base_dir, glob=name)
+
+
 def _write_batch_distinct(stage_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         # Rewriting this batch's own partition makes a replay idempotent.
@@ -153,8 +162,12 @@ def start_daily_counts(stream: DataFrame, increments_dir: str, checkpoint_dir: s
 
 
 def daily_counts_table(spark: SparkSession, increments_dir: str) -> DataFrame:
-    """The up-to-date result: increments summed per pickup date."""
-    return (spark.read.parquet(increments_dir).groupBy("pickup_date")
+    """The up-to-date result: increments summed per pickup date; no rows
+    before the first trip arrived."""
+    columns = "pickup_date date, trip_count long"
+    if not fs.exists(spark, increments_dir):
+        return spark.createDataFrame([], columns)
+    return (spark.read.schema(columns).parquet(increments_dir).groupBy("pickup_date")
             .agg(F.sum("trip_count").cast("bigint").alias("trip_count")))
 
 
@@ -175,7 +188,7 @@ def streaming_trip_ingest(spark: SparkSession, base_dir: str,
 def streaming_daily_trip_counts(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """Trips per pickup date, kept current as green trip files arrive; a
     ``run_dir`` continues an earlier run."""
-    stream = trip_stream(spark, base_dir, glob="green_trips.parquet")
+    stream = trip_table_stream(spark, base_dir)
     run_dir = run_dir or fresh_work_dir(spark, "stream_daily")
     query = start_daily_counts(stream, f"{run_dir}/increments", f"{run_dir}/checkpoint")
     query.awaitTermination()
