@@ -187,6 +187,17 @@ def test_streaming_daily_counts_read_a_table_of_many_files(spark, sf, scratch):
     assert none.dtypes == got.dtypes and none.count() == 0
 
 
+def test_streaming_ingest_reads_a_table_of_many_files(spark, sf, scratch):
+    whole, parts, run = spark.read.parquet(f"{sf}/green_trips.parquet"), f"{scratch}/ingest_parts", f"{scratch}/ingest_run"
+    whole.limit(400).repartition(2).write.parquet(f"{parts}/green_trips.parquet")
+    assert ingest.streaming_trip_ingest(spark, parts, run_dir=run).count() > 0
+    whole.repartition(3).write.mode("append").parquet(f"{parts}/green_trips.parquet")  # files that arrive later
+    got, expected = ingest.streaming_trip_ingest(spark, parts, run_dir=run), keep_period(spark, sf).distinct()
+    assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
+    none = ingest.streaming_trip_ingest(spark, parts, period=(1999, 1))
+    assert none.dtypes == got.dtypes and none.count() == 0
+
+
 def test_test_data_folder_comes_from_the_environment():
     assert os.environ["TEST_DATA_DIR"]
 

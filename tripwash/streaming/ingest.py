@@ -178,10 +178,12 @@ def streaming_trip_ingest(spark: SparkSession, base_dir: str,
     """Ingest the green trip files of ``base_dir`` as a stream and return
     the resulting table; with the ``run_dir`` of an earlier run, only files
     that arrived since are read."""
-    stream = trip_stream(spark, base_dir, glob="green_trips.parquet")
+    stream = trip_table_stream(spark, base_dir)
     run_dir = run_dir or fresh_work_dir(spark, "stream_ingest")
     query = start_trip_ingest(stream, period, f"{run_dir}/trips", f"{run_dir}/checkpoint")
     query.awaitTermination()
+    if not fs.exists(spark, f"{run_dir}/trips"):  # no trip of the month has arrived yet
+        return spark.createDataFrame([], stream.schema)
     return spark.read.schema(stream.schema).parquet(f"{run_dir}/trips")
 
 
