@@ -117,6 +117,28 @@ def test_template_lines_are_found_by_comparing_neighbours(spark):
     assert got[902].n_chars == len("A & B\nfirst bold line more\nsecond é")
 
 
+def test_repeated_parts_of_an_article_are_template_text(spark):
+    # invented pages of one site, each with the same box and teaser
+    page = ('<body><article class="story"><div class="top"><h1>Weekly menu</h1></div><p>As ever, soup first.</p><p>Then {0}.</p>'
+            '<div class="keep-up"><b>Never miss a dish</b><div>Leave your address</div></div>'
+            '<div class="more"><p>As ever, bread.</p><p>And {0} again.</p></div></article>'
+            '<article><h2>Our cooks</h2></article></body>')
+    rows = [(k, f"http://h.example/menu/{k}", page.format(f"dish {k}")) for k in range(150)]
+    rows.append((900, "http://alone.example/menu", page.format("rice")))
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html.main_text(df).collect()}
+    own = "Weekly menu\nAs ever, soup first.\nThen {0}.\n{1}As ever, bread.\nAnd {0} again."
+    assert all(got[k] == own.format(f"dish {k}", "") for k in range(150))
+    assert got[900] == own.format("rice", "Never miss a dish\nLeave your address\n") + "\nOur cooks"
+
+
+def test_an_article_repeated_in_a_longer_one_is_kept(spark):
+    page = "<article><p>one</p><p>two</p>{}</article>"
+    rows = [(1, "http://h.example/1", page.format("")), (2, "http://h.example/2", page.format("<p>three</p>"))]
+    got = html.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [r.text for r in got] == ["one\ntwo", "one\ntwo\nthree"]
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     rng = np.random.default_rng(5)
     for _ in range(200):

@@ -1,11 +1,12 @@
 """Main text of web pages.
 
-Where markup names the article, its lines are the main text, without menus,
-notices and other furniture that markup names too.  They are the author's own
-words even where another page quotes them.  On other pages furniture is what a
-page shares with its nearest relative: different pages of a host are put in order of
-their URL path, the lines of neighbours are aligned by their longest common
-subsequence, and shared lines are template text.
+Furniture is what a page shares with its nearest relative: different pages of a
+host are put in order of their URL path, the lines of neighbours are aligned by
+their longest common subsequence, and shared lines are template text.
+
+Markup that names the article, or menus, notices and other furniture, is believed.
+Authors repeat passages, so in an article a shared line is template text only if
+it stands in a part of its own, such as a teaser or a box, that shows nothing new.
 """
 
 from __future__ import annotations
@@ -41,6 +42,9 @@ _PLACE_NAMES = set("area bar block bottom box container content form global inne
                    "outer page post primary right secondary section site thread top widget wrap wrapper".split())
 _FURNITURE_ROLES = set("navigation banner contentinfo complementary search form dialog alert menu".split())
 
+# elements that set a part of an article off from the rest; all but an article need a class or an id for it
+_PARTS = set("article div section".split())
+
 # which open elements a start tag ends when their own end tags were left out, and the elements that shield them
 _CELLS = {"table", "td", "th", "caption"}
 _IN_ROW = {"td", "th", "caption", "colgroup"}
@@ -61,22 +65,34 @@ _IN_HEAD = set("base link meta".split()) | _RAW
 
 class _Open:
     """The open elements around a place in a page, with the positions of each
-    name, so that no tag needs a walk over them."""
+    name, so that no tag needs a walk over them, and the number of the part that
+    each belongs to.  Part 0 is the page."""
 
     def __init__(self) -> None:
         self.names: list[str] = []
         self.places: dict[str, list[int]] = {}
+        self.parts = [0]
+        self.outer = [0]  # the part around each part
 
     def last(self, names: set[str]) -> int:
         return max((self.places[name][-1] for name in names if self.places.get(name)), default=-1)
 
-    def push(self, name: str) -> None:
+    def push(self, name: str, attributes: str = "") -> None:
         self.places.setdefault(name, []).append(len(self.names))
         self.names.append(name)
+        part = self.parts[-1]
+        if name == "h1":
+            part = 0  # a headline belongs to the page, even if others have the same
+        elif name == "article" or name in _PARTS and any(
+                attribute.lower() in ("class", "id") for attribute, _ in _ATTRIBUTE.findall(attributes)):
+            self.outer.append(part)
+            part = len(self.outer) - 1
+        self.parts.append(part)
 
     def cut(self, size: int) -> None:
         while len(self.names) > size:
             self.places[self.names.pop()].pop()
+            self.parts.pop()
 
     def before_start(self, tag: str) -> None:
         """End what the start of ``tag`` ends without an end tag."""
@@ -114,20 +130,36 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def page_blocks(page: str) -> tuple[list[str], list[bool]]:
-    """The text blocks outside recognisable furniture, and which of them stand
-    in an explicit article (or, on a page without one, in a main element)."""
+def _extents(parts: list[int], outer: list[int]) -> np.ndarray:
+    """For every line the first line of its part and the one after its last,
+    parts inside it included."""
+    first, end = [len(parts)] * len(outer), [0] * len(outer)
+    for line, part in enumerate(parts):
+        first[part], end[part] = min(first[part], line), line + 1
+    for part in range(len(outer) - 1, 0, -1):  # a part is numbered after the one around it
+        around = outer[part]
+        first[around], end[around] = min(first[around], first[part]), max(end[around], end[part])
+    return np.array([(first[part], end[part]) for part in parts], np.int32).reshape(-1, 2)
+
+
+def page_blocks(page: str) -> tuple[list[str], list[bool], np.ndarray]:
+    """The text blocks outside recognisable furniture, which of them stand
+    in an explicit article (or, on a page without one, in a main element), and
+    the extent of the part that each stands in."""
     lines: list[str] = []
     places: list[str] = []
+    parts: list[int] = []
     block: list[str] = []
     inside = {"article": 0, "main": 0}
     around, skipped, floor = _Open(), "", 0  # a skipped element is the one at position ``floor``
+    part = 0  # of the block that is being read
 
     def close() -> None:
         text = " ".join(html.unescape("".join(block)).split())
         block.clear()
         if text:
             lines.append(text)
+            parts.append(part)
             places.append("article" if inside["article"] else "main" if inside["main"] else "body")
 
     position, end = 0, len(page)
@@ -170,17 +202,27 @@ def page_blocks(page: str) -> tuple[list[str], list[bool]]:
             close()
             skipped, floor = tag, len(around.names)
         if not closing and tag not in _VOID and (tag not in _INLINE or skipped):
-            around.push(tag)
+            around.push(tag, markup[3])
+        part = around.parts[-1]
     close()
     best = next((place for place in ("article", "main") if place in places), None)
-    return lines, [place == best for place in places]
+    return lines, [place == best for place in places], _extents(parts, around.outer)
+
+
+def _article_lines(page: str) -> tuple[list[str], np.ndarray | None]:
+    """The text blocks that markup leaves, and the extents of their parts if
+    they come from an explicit article (or main element)."""
+    lines, own, extents = page_blocks(page)
+    if not any(own):
+        return lines, None
+    return [line for line, kept in zip(lines, own) if kept], np.cumsum([0, *own], dtype=np.int32)[extents[own]]
 
 
 def page_lines(page: str) -> tuple[list[str], bool]:
-    """The text blocks that markup alone makes the main text, and whether they
-    come from an explicit article (or main element)."""
-    lines, own = page_blocks(page)
-    return ([line for line, kept in zip(lines, own) if kept], True) if any(own) else (lines, False)
+    """The text blocks that markup leaves, and whether they come from an
+    explicit article (or main element)."""
+    lines, extents = _article_lines(page)
+    return lines, extents is not None
 
 
 def _row_lengths(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -212,6 +254,18 @@ def common_lines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.concatenate([common_lines(a[:half], b[:cut]), common_lines(a[half:], b[cut:])])
 
 
+def template_lines(shared: np.ndarray, extents: np.ndarray | None) -> np.ndarray:
+    """Which of the lines shared with a relative are template text: all of
+    them, but in an article those alone whose whole part is shared.  An article
+    that a longer one repeats in full is kept."""
+    if extents is None:
+        return shared
+    if shared.all():
+        return np.zeros(len(shared), bool)
+    new = np.concatenate([[0], np.cumsum(~shared)])
+    return new[extents[:, 0]] == new[extents[:, 1]]
+
+
 def _pack(lines: list[str]) -> bytes:
     """Lines as compressed bytes; no line holds a line break."""
     data = "\n".join(lines).encode()
@@ -235,41 +289,47 @@ def _fingerprint(text: str, size: int = 8) -> bytes:
 def main_text(df: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
     """(key, url, text, n_chars) of every page.
 
-    A null or empty page has empty text.  A page with an explicit article (or
-    main element) gives the lines of it, whatever other pages hold.  All lines
-    of a page without one are compared with its nearest relative: the different
-    pages of the host without an article stand in order of their paths, copies
-    counting once, and of its two neighbours the one with more of the path in
-    common is taken.  Lines that it shows in the same order are template text
-    and are deleted.  A page without any relative keeps its lines.  Pages
-    without a URL count as one host.
+    A null or empty page has empty text.  All lines of a page are compared with
+    its nearest relative: the different pages of the host stand in order of their
+    paths, those with an explicit article (or main element) apart from those
+    without, copies counting once, and of its two neighbours the one with more of
+    the path in common is taken.  Lines that it shows in the same order are
+    template text and are deleted.  A page with an article gives lines of the
+    article only, and loses shared ones only where a whole part of it, an inner
+    article or a division or section with a class or id, is shared.
+    A page without any relative keeps its lines.  Pages without a URL count as one
+    host.
     Repeated rows each get their text; an empty table gives no rows.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, page):
-            packed, codes, prints = [], [], []
+            packed, codes, extents, prints = [], [], [], []
             for value in batch.column(page).to_pylist():
-                lines, own = page_lines(value or "")
+                lines, parts = _article_lines(value or "")
                 packed.append(_pack(lines))
-                compared = lines and not own
-                codes.append(b"".join(map(_fingerprint, lines)) if compared else None)
-                prints.append(_fingerprint("\n".join(lines), 16) if compared else None)
+                codes.append(b"".join(map(_fingerprint, lines)) if lines else None)
+                extents.append(None if parts is None else parts.tobytes())
+                prints.append(_fingerprint("\n".join(lines), 16) if lines else None)
             yield pa.RecordBatch.from_arrays([batch.column(key), batch.column(url),
-                                              *(pa.array(x, pa.binary()) for x in (packed, codes, prints))],
-                                             [key, url, "lines", "codes", "print"])
+                                              *(pa.array(x, pa.binary()) for x in (packed, codes, extents, prints))],
+                                             [key, url, "lines", "codes", "extents", "print"])
 
     def compare(table: pa.Table) -> pa.Table:
         rows = table.sort_by("place").to_pylist()
         codes = [np.frombuffer(row["codes"], np.uint64) for row in rows]
         found = []
         for k, row in enumerate(rows):
-            near = [n for n in (k - 1, k + 1) if 0 <= n < len(rows) and rows[n]["host"] == row["host"]]
+            near = [n for n in (k - 1, k + 1) if 0 <= n < len(rows)
+                    and (rows[n]["host"], rows[n]["article"]) == (row["host"], row["article"])]
             if near and row["place"] // RUN == row["run"]:
                 relative = max(near, key=lambda n: _path_in_common(rows[n]["path"], row["path"]))
-                found.append((row["host"], row["print"], common_lines(codes[k], codes[relative]).tobytes()))
-        return pa.table([pa.array(x, kind) for x, kind in zip(zip(*found) if found else ([], [], []),
-                                                              (pa.string(), pa.binary(), pa.binary()))],
-                        ["host", "print", "template"])
+                extents = np.frombuffer(row["extents"], np.int32).reshape(-1, 2) if row["article"] else None
+                template = template_lines(common_lines(codes[k], codes[relative]), extents)
+                if template.any():
+                    found.append((row["host"], row["article"], row["print"], template.tobytes()))
+        return pa.table([pa.array(x, kind) for x, kind in zip(zip(*found) if found else ([], [], [], []),
+                                                              (pa.string(), pa.bool_(), pa.binary(), pa.binary()))],
+                        ["host", "article", "print", "template"])
 
     def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "lines"):
@@ -283,19 +343,21 @@ def main_text(df: DataFrame, key: str = "page_id", url: str = "url", page: str =
     kinds = {name: df.schema[name].dataType.simpleString() for name in (key, url)}
     passed = f"`{key}` {kinds[key]}, `{url}` {kinds[url]}"
     address = F.regexp_replace(F.coalesce(F.lower(F.col(url)), F.lit("")), r"^[a-z]+://|[?#].*$", "")
-    pages = written(df.select(key, url, page).mapInArrow(read, f"{passed}, lines binary, codes binary, print binary")
-                    .withColumns({"host": F.substring_index(address, "/", 1), "path": address}), "page_lines")
-    compared = pages.where(F.col("print").isNotNull())
-    different = compared.groupBy("host", "print").agg(F.min("path").alias("path"), F.first("codes").alias("codes"))
-    ordered = add_row_index(different, ["host", "path", "print"], "place")
+    pages = written(df.select(key, url, page)
+                    .mapInArrow(read, f"{passed}, lines binary, codes binary, extents binary, print binary")
+                    .withColumns({"host": F.substring_index(address, "/", 1), "path": address,
+                                  "article": F.col("extents").isNotNull()}), "page_lines")
+    alike = ["host", "article", "print"]
+    different = pages.where(F.col("print").isNotNull()).groupBy(alike).agg(
+        F.min("path").alias("path"), F.first("codes").alias("codes"), F.min("extents").alias("extents"))
+    ordered = add_row_index(different, ["host", "article", "path", "print"], "place")
     # runs of pages that stand together, each with one more page at either end
     shift = F.explode(F.array_distinct(F.transform(F.array(F.lit(-1), F.lit(0), F.lit(1)),
                                                    lambda x: F.floor((F.col("place") + x) / RUN))))
-    template = ordered.withColumn("run", shift).groupBy("run").applyInArrow(
-        compare, "host string, print binary, template binary")
-    columns = [key, url, "lines", "template"]
-    return (pages.where(F.col("print").isNull()).withColumn("template", F.lit(None).cast("binary")).select(columns)
-            .unionAll(compared.join(template, ["host", "print"], "left").select(columns))
+    # written first, so that the texts need no shuffle where few pages hold template text
+    template = written(ordered.withColumn("run", shift).groupBy("run").applyInArrow(
+        compare, "host string, article boolean, print binary, template binary"), "page_templates")
+    return (pages.join(template, alike, "left").select(key, url, "lines", "template")
             .mapInArrow(show, f"{passed}, text string")
             .withColumn("n_chars", F.length("text").cast("long")))
 
